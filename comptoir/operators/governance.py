@@ -13,6 +13,10 @@ from comptoir.functions.expressions import conform, month_start, ratio
 from comptoir.sources.schema import CUSTOMERS
 from comptoir.sources.tables import load_tables
 
+#: Users whose view the row-filter reports show when no user is given (entries of the entitlement tables).
+DEFAULT_STORE_MANAGER = "manager43@enseigne.example"
+DEFAULT_REGIONAL_MANAGER = "analyst00@enseigne.example"
+
 ORDER_ROW_COLUMNS = (
     "order_id bigint, customer_id bigint, store_id bigint, order_date timestamp_ntz, status string, "
     "total_amount decimal(12,2)"
@@ -60,7 +64,7 @@ def store_manager_scope(spark: SparkSession, source, user: str) -> tuple[DataFra
     return conform(orders, ORDER_ROW_COLUMNS), lines
 
 
-def rows_for_store_manager(spark: SparkSession, source, user: str = "manager1@example.com") -> DataFrame:
+def rows_for_store_manager(spark: SparkSession, source, user: str = DEFAULT_STORE_MANAGER) -> DataFrame:
     """The orders a store manager may see; :func:`store_manager_scope` also gives their lines."""
     return store_manager_scope(spark, source, user)[0]
 
@@ -77,7 +81,7 @@ def regional_manager_scope(spark: SparkSession, source, user: str) -> tuple[Data
     return stores, conform(orders, ORDER_ROW_COLUMNS), lines
 
 
-def rows_for_regional_manager(spark: SparkSession, source, user: str = "regional1@example.com") -> DataFrame:
+def rows_for_regional_manager(spark: SparkSession, source, user: str = DEFAULT_REGIONAL_MANAGER) -> DataFrame:
     """The orders a regional manager may see; :func:`regional_manager_scope` also gives stores and lines."""
     return regional_manager_scope(spark, source, user)[1]
 

@@ -253,3 +253,72 @@ def customer_brief(spark: SparkSession, source) -> DataFrame:
         ),
     )
     return conform(out, BRIEF_COLUMNS)
+
+
+TABLE_FUNCTIONS = {
+    "top_customers": (top_customers,
+                      "rank INT, customer_id BIGINT, customer_name STRING, email STRING, order_count BIGINT, "
+                      "total_spent DECIMAL(22,2), avg_basket DECIMAL(22,2), tier STRING, advice STRING"),
+    "top_products": (top_products,
+                     "rank INT, product_id BIGINT, product_name STRING, brand STRING, category_name STRING, "
+                     "units_sold BIGINT, gross_revenue DECIMAL(22,2), performance STRING, action STRING"),
+    "store_ranking": (store_ranking,
+                      "rank INT, store_id BIGINT, store_name STRING, city STRING, region STRING, order_count BIGINT, "
+                      "revenue DECIMAL(22,2), avg_basket DECIMAL(22,2), performance STRING, plan STRING"),
+    "executive_kpis": (executive_kpis,
+                       "domain STRING, kpi_name STRING, kpi_value DECIMAL(22,0), unit STRING, comment STRING, "
+                       "action STRING"),
+}
+
+
+def _sql_text(value) -> str:
+    return "NULL" if value is None else "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def register_sql_functions(spark: SparkSession, source) -> list[str]:
+    """Register the tables as views and the report operators as SQL functions.
+
+    ``top_customers()``, ``top_products()``, ``store_ranking()`` and
+    ``executive_kpis()`` are SQL table functions over views of the operators;
+    ``customer_brief(question)`` is a scalar function whose shared figures (one
+    row, computed once by Spark) are embedded in its body.
+    """
+    from comptoir.plans.views import register_views
+
+    t = load_tables(spark, source)
+    register_views(spark, t)
+    names = []
+    for name, (fn, cols) in TABLE_FUNCTIONS.items():
+        fn(spark, t).createOrReplaceTempView(f"{name}_rows")
+        spark.sql(
+            f"CREATE OR REPLACE TEMPORARY FUNCTION {name}() RETURNS TABLE ({cols}) RETURN SELECT * FROM {name}_rows"
+        )
+        names.append(name)
+    fig = brief_figures(t).first()
+    body = (
+        "concat_ws(char(10), 'Contexte clients', "
+        f"concat('Clients: ', {_sql_text(fig['total_customers'])}), "
+        f"concat('Commandes: ', {_sql_text(fig['total_orders'])}), "
+        f"concat('Chiffre d''affaires: ', {_sql_text(fig['total_revenue'])}, '€'), "
+        f"concat('Panier moyen: ', {_sql_text(fig['avg_basket'])}, '€'), "
+        f"'Top 5 clients:', {_sql_text(fig['top5'])}, "
+        f"concat('Clients > 10 000€: ', {_sql_text(fig['premium_count'])}), "
+        f"concat('Clients 5 000-10 000€: ', {_sql_text(fig['gold_count'])}), "
+        "concat('Question: ', coalesce(question, '')))"
+    )
+    spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION customer_brief(question STRING) RETURNS STRING RETURN {body}")
+    names.append("customer_brief")
+    return names
+
+
+def sql_table_functions(spark: SparkSession, source) -> DataFrame:
+    """Register the SQL functions and call each once in SQL: (function_name, rows_returned)."""
+    register_sql_functions(spark, source)
+    parts = [
+        f"SELECT '{name}' AS function_name, count(*) AS rows_returned FROM {name}()" for name in TABLE_FUNCTIONS
+    ]
+    parts.append(
+        "SELECT 'customer_brief' AS function_name, count(*) AS rows_returned "
+        "FROM (SELECT customer_brief('Quels sont nos meilleurs clients ?') AS brief)"
+    )
+    return conform(spark.sql(" UNION ALL ".join(parts)), "function_name string, rows_returned bigint")

@@ -75,6 +75,11 @@ def refresh_recent_months(
         target = mt.create_month_table(spark, work_dir(spark, "recent_months"))
     for as_of in runs:
         refresh_recent_months_once(spark, t, target, as_of, days)
+    return read_monthly_sales_or_empty(spark, target)
+
+
+def read_monthly_sales_or_empty(spark: SparkSession, target: str) -> DataFrame:
+    """The month-and-store sales table at ``target`` (empty when it has no month yet)."""
     if not mt.months_in(spark, target):
         return spark.createDataFrame([], RECENT_MONTHS_COLUMNS)
     return conform(mt.read_months(spark, target), RECENT_MONTHS_COLUMNS)
@@ -126,9 +131,10 @@ def refresh_segment_revenue(
 
 def _month_digest(df: DataFrame, cols: list[str]) -> DataFrame:
     """Row count and an order-independent content digest per month."""
-    h = F.xxhash64(*[F.col(c) for c in cols]).cast("decimal(20,0)")
+    h1 = F.xxhash64(*[F.col(c) for c in cols]).cast("decimal(20,0)")
+    h2 = F.xxhash64(F.lit("second digest"), *[F.col(c) for c in cols]).cast("decimal(20,0)")
     return df.groupBy(F.col(mt.MONTH_COL).cast("date").alias(mt.MONTH_COL)).agg(
-        F.count(F.lit(1)).alias("n"), F.sum(h).alias("digest"), F.sum(h * h).alias("digest2")
+        F.count(F.lit(1)).alias("n"), F.sum(h1).alias("digest"), F.sum(h2).alias("digest2")
     )
 
 

@@ -420,3 +420,116 @@ def dormant_stock(spark: SparkSession, source, as_of: str = DEFAULT_AS_OF, days:
         "product_id bigint, product_name string, stock_quantity int, cost decimal(10,2), "
         "stock_value decimal(21,2), last_sale_date timestamp_ntz",
     )
+
+
+def sales_analysis(spark: SparkSession, source, period: str = "month") -> DataFrame:
+    """Live orders, customers, revenue and average order per day, week (Monday), month or year."""
+    from comptoir.functions.expressions import period_start
+
+    if period not in ("day", "week", "month", "year"):
+        raise ValueError("period must be day, week, month or year")
+    t = load_tables(spark, source)
+    o = t.live_orders("customer_id", "order_date", "total_amount")
+    agg = o.groupBy(period_start("order_date", period).alias("period_start")).agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.count_distinct("customer_id").alias("customers"),
+        F.sum("total_amount").alias("revenue"),
+    )
+    return conform(
+        agg.withColumn("avg_order_value", ratio("revenue", "orders")),
+        "period_start date, orders bigint, customers bigint, revenue decimal(22,2), avg_order_value double",
+    )
+
+
+#: Customer shown by the lookup when no id or email is given (the shared counter account).
+DEFAULT_LOOKUP_CUSTOMER = 1_000_000
+
+
+def customer_lookup(
+    spark: SparkSession, source, customer_id: int | None = None, email: str | None = None
+) -> DataFrame:
+    """One customer's details and full purchase history, by id or by email.
+
+    The email matches after trimming and lower-casing both sides, so several
+    customers can match. The customer filter runs first; only the matching
+    customers' orders are read into the join.
+    """
+    t = load_tables(spark, source)
+    c = t.customers
+    if email is not None:
+        c = c.where(F.lower(F.trim(F.col("email"))) == F.lit(email.strip().lower()))
+    else:
+        cid = DEFAULT_LOOKUP_CUSTOMER if customer_id is None else int(customer_id)
+        c = c.where(F.col("customer_id") == F.lit(cid))
+    c = c.select("customer_id", full_name().alias("customer_name"), "email", "customer_segment", "city")
+    o = t.order_cols("customer_id", "order_date", "status", "total_amount").join(
+        c.select("customer_id"), "customer_id", "left_semi"
+    )
+    totals = o.groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("total_orders"), F.sum("total_amount").alias("total_spent")
+    )
+    out = (
+        c.join(totals, "customer_id", "left")
+        .withColumn("total_orders", F.coalesce("total_orders", F.lit(0)))
+        .join(o, "customer_id", "left")
+    )
+    return conform(
+        out,
+        "customer_id bigint, customer_name string, email string, customer_segment string, city string, "
+        "total_orders bigint, total_spent decimal(22,2), order_id bigint, order_date timestamp_ntz, "
+        "status string, total_amount decimal(12,2)",
+    )
+
+
+def product_performance(
+    spark: SparkSession, source, product_ids: list[int] | None = None, category: str | None = None,
+    brand: str | None = None,
+) -> DataFrame:
+    """Product sales rows under optional product-id, category and brand filters, and-ed together."""
+    ps = product_sales(spark, source)
+    if product_ids is not None:
+        ps = ps.where(F.col("product_id").isin([int(i) for i in product_ids]))
+    if category is not None:
+        ps = ps.where(F.col("category_name") == F.lit(category))
+    if brand is not None:
+        ps = ps.where(F.col("brand") == F.lit(brand))
+    return conform(
+        ps,
+        "product_id bigint, product_name string, category_name string, brand string, total_orders bigint, "
+        "total_quantity_sold bigint, total_revenue decimal(22,2), avg_selling_price double, "
+        "total_profit decimal(24,2), profit_margin_pct double, unique_customers bigint",
+    )
+
+
+def store_comparison(
+    spark: SparkSession, source, store_ids: list[int] | None = None, region: str | None = None,
+    store_type: str | None = None,
+) -> DataFrame:
+    """Selected stores with performance, rank by revenue within the selection and gap to its mean.
+
+    The selection has at most one row per store (a fixed-size table), so the
+    ranking and mean windows run over that small set.
+    """
+    t = load_tables(spark, source)
+    s = t.stores.select("store_id", F.col("name").alias("store_name"), "region", "store_type")
+    if store_ids is not None:
+        s = s.where(F.col("store_id").isin([int(i) for i in store_ids]))
+    if region is not None:
+        s = s.where(F.col("region") == F.lit(region))
+    if store_type is not None:
+        s = s.where(F.col("store_type") == F.lit(store_type))
+    per = t.order_cols("store_id", "total_amount").groupBy("store_id").agg(
+        F.count(F.lit(1)).alias("total_orders"),
+        F.sum("total_amount").alias("revenue"),
+        mean("total_amount").alias("avg_order_value"),
+    )
+    j = s.join(per, "store_id", "left").withColumn("total_orders", F.coalesce("total_orders", F.lit(0)))
+    every = Window.partitionBy(F.lit(1))
+    out = j.withColumn(
+        "rank", F.row_number().over(Window.orderBy(F.col("revenue").desc_nulls_last(), F.col("store_id").asc()))
+    ).withColumn("gap_to_mean", F.col("revenue").cast("double") - F.avg(F.col("revenue").cast("double")).over(every))
+    return conform(
+        out,
+        "store_id bigint, store_name string, region string, store_type string, total_orders bigint, "
+        "revenue decimal(22,2), avg_order_value double, rank int, gap_to_mean double",
+    )

@@ -473,3 +473,147 @@ def register_views(spark: SparkSession, source) -> list[str]:
         fn(spark, t).createOrReplaceTempView(name)
         names.append(name)
     return names
+
+
+# Reference SQL (DuckDB) for the tests: each states what its view returns.
+_DEDUP = """
+WITH o AS (SELECT DISTINCT * FROM retail_orders),
+l AS (SELECT DISTINCT *, round(quantity * unit_price * (100 - discount_percent) * 0.01, 2) AS line_total
+      FROM order_lines)
+"""
+
+ORDER_LINE_TOTALS_SQL = _DEDUP + """
+SELECT order_item_id, order_id, product_id, quantity, unit_price, discount_percent, line_total FROM l
+"""
+
+PRODUCT_SALES_SQL = _DEDUP + """
+SELECT p.product_id, p.name AS product_name, c.name AS category_name, p.brand,
+       p.price AS current_price, p.cost AS product_cost,
+       count(DISTINCT l.order_id) AS total_orders, sum(l.quantity)::BIGINT AS total_quantity_sold,
+       sum(l.line_total) AS total_revenue, sum(l.unit_price)::DOUBLE / count(l.unit_price) AS avg_selling_price,
+       sum(l.line_total) - sum(l.quantity) * p.cost AS total_profit,
+       round((sum(l.unit_price) - p.cost * count(l.unit_price)) * 100.0 / sum(l.unit_price), 2)::DOUBLE AS profit_margin_pct,
+       count(DISTINCT o.customer_id) AS unique_customers,
+       min(o.order_date) AS first_sale_date, max(o.order_date) AS last_sale_date
+FROM products p JOIN categories c ON p.category_id = c.category_id
+JOIN l ON l.product_id = p.product_id JOIN o ON o.order_id = l.order_id
+WHERE o.status <> 'Cancelled'
+GROUP BY p.product_id, p.name, c.name, p.brand, p.price, p.cost
+"""
+
+STORE_PERFORMANCE_SQL = """
+WITH o AS (SELECT DISTINCT * FROM retail_orders)
+SELECT s.store_id, s.name AS store_name, s.city, s.region, s.country, s.store_type, s.surface_m2,
+       count(DISTINCT o.order_id) AS total_orders, count(DISTINCT o.customer_id) AS unique_customers,
+       sum(o.total_amount) AS total_revenue, sum(o.total_amount)::DOUBLE / count(o.total_amount) AS avg_order_value,
+       CASE WHEN s.surface_m2 <> 0 THEN sum(o.total_amount)::DOUBLE / s.surface_m2 END AS revenue_per_m2,
+       count(DISTINCT o.order_date::DATE) AS active_days,
+       count(DISTINCT CASE WHEN o.status = 'Delivered' THEN o.order_id END) AS delivered_orders,
+       CASE WHEN count(o.order_id) > 0 THEN round(count(DISTINCT CASE WHEN o.status = 'Delivered' THEN o.order_id END) * 100.0
+            / count(DISTINCT o.order_id), 2)::DOUBLE END AS delivery_success_rate,
+       min(o.order_date) AS first_order_date, max(o.order_date) AS last_order_date
+FROM stores s LEFT JOIN o ON o.store_id = s.store_id
+GROUP BY s.store_id, s.name, s.city, s.region, s.country, s.store_type, s.surface_m2
+"""
+
+CUSTOMER_ANALYSIS_SQL = _DEDUP + """
+, j AS (
+  SELECT c.*, o.order_id, o.order_date, o.total_amount, l.product_id, s.store_id AS sid
+  FROM customers c LEFT JOIN o ON o.customer_id = c.customer_id
+  LEFT JOIN l ON l.order_id = o.order_id LEFT JOIN stores s ON s.store_id = o.store_id)
+SELECT customer_id, first_name || ' ' || last_name AS customer_name, email, customer_segment, city, region, country,
+       registration_date, (year(DATE '2026-01-01') - year(date_of_birth))::INT AS age, gender, is_active,
+       count(DISTINCT order_id) AS total_orders, sum(total_amount) AS total_spent,
+       sum(total_amount)::DOUBLE / count(total_amount) AS avg_order_value,
+       coalesce(sum(CASE WHEN order_date >= TIMESTAMP '2025-01-01' THEN total_amount END), 0) AS spend_last_12m,
+       coalesce(sum(CASE WHEN order_date >= TIMESTAMP '2025-10-01' THEN total_amount END), 0) AS spend_last_3m,
+       count(DISTINCT product_id) AS unique_products_purchased, count(DISTINCT sid) AS stores_visited,
+       min(order_date) AS first_order_date, max(order_date) AS last_order_date,
+       (DATE '2026-01-01' - max(order_date)::DATE)::INT AS days_since_last_order,
+       CASE WHEN (DATE '2026-01-01' - max(order_date)::DATE) <= 30 THEN 'Active'
+            WHEN (DATE '2026-01-01' - max(order_date)::DATE) <= 90 THEN 'At Risk'
+            WHEN (DATE '2026-01-01' - max(order_date)::DATE) <= 365 THEN 'Dormant' ELSE 'Lost' END AS lifecycle_status
+FROM j GROUP BY customer_id, first_name, last_name, email, customer_segment, city, region, country,
+       registration_date, date_of_birth, gender, is_active
+"""
+
+SALES_TRENDS_SQL = _DEDUP + """
+SELECT date_trunc('month', o.order_date)::DATE AS sales_month, date_trunc('week', o.order_date)::DATE AS sales_week,
+       o.order_date::DATE AS sales_date, year(o.order_date)::INT AS sales_year, month(o.order_date)::INT AS month_num,
+       dayofweek(o.order_date)::INT AS day_of_week, hour(o.order_date)::INT AS hour_of_day,
+       count(DISTINCT o.order_id) AS orders_count, count(DISTINCT o.customer_id) AS unique_customers,
+       sum(o.total_amount) AS total_revenue, sum(o.total_amount)::DOUBLE / count(o.total_amount) AS avg_order_value,
+       sum(l.quantity)::BIGINT AS total_items_sold, count(DISTINCT l.product_id) AS unique_products_sold,
+       count(DISTINCT o.store_id) AS active_stores
+FROM o JOIN l ON l.order_id = o.order_id JOIN stores s ON s.store_id = o.store_id
+WHERE o.status <> 'Cancelled'
+GROUP BY ALL
+"""
+
+TOP_PERFORMERS_SQL = _DEDUP + """
+, lo AS (SELECT * FROM o WHERE status <> 'Cancelled')
+SELECT 'Top Products' AS metric_type, p.product_id AS entity_id, p.name AS entity_name, c.name AS category,
+       sum(l.line_total) AS total_value, count(DISTINCT l.order_id) AS transaction_count
+FROM products p JOIN categories c ON c.category_id = p.category_id JOIN l ON l.product_id = p.product_id
+JOIN lo ON lo.order_id = l.order_id GROUP BY ALL
+UNION ALL
+SELECT 'Top Customers', cu.customer_id, cu.first_name || ' ' || cu.last_name, cu.customer_segment,
+       sum(lo.total_amount), count(DISTINCT lo.order_id)
+FROM customers cu JOIN lo ON lo.customer_id = cu.customer_id GROUP BY cu.customer_id, cu.first_name, cu.last_name, cu.customer_segment
+UNION ALL
+SELECT 'Top Stores', s.store_id, s.name, s.store_type, sum(lo.total_amount), count(DISTINCT lo.order_id)
+FROM stores s JOIN lo ON lo.store_id = s.store_id GROUP BY s.store_id, s.name, s.store_type
+"""
+
+PRODUCT_SALES_BASIC_SQL = _DEDUP + """
+SELECT p.product_id, p.name AS product_name, c.name AS category_name, p.brand, p.price, p.cost,
+       count(DISTINCT l.order_id) AS total_orders, coalesce(sum(l.quantity), 0)::BIGINT AS total_quantity,
+       sum(l.line_total) AS total_revenue, sum(l.unit_price)::DOUBLE / count(l.unit_price) AS avg_price,
+       sum(l.unit_price)::DOUBLE / count(l.unit_price) - p.cost::DOUBLE AS profit_margin
+FROM products p LEFT JOIN categories c ON c.category_id = p.category_id LEFT JOIN l ON l.product_id = p.product_id
+GROUP BY p.product_id, p.name, c.name, p.brand, p.price, p.cost
+"""
+
+STORE_PERFORMANCE_BASIC_SQL = """
+WITH o AS (SELECT DISTINCT * FROM retail_orders)
+SELECT s.store_id, s.name AS store_name, s.city, s.region, s.country,
+       count(DISTINCT o.order_id) AS total_orders, count(DISTINCT o.customer_id) AS unique_customers,
+       sum(o.total_amount) AS total_revenue, sum(o.total_amount)::DOUBLE / count(o.total_amount) AS avg_order_value,
+       max(o.order_date) AS last_order_date
+FROM stores s LEFT JOIN o ON o.store_id = s.store_id GROUP BY ALL
+"""
+
+CUSTOMER_ANALYSIS_BASIC_SQL = """
+WITH o AS (SELECT DISTINCT * FROM retail_orders)
+SELECT c.customer_id, c.first_name || ' ' || c.last_name AS customer_name, c.email, c.customer_segment, c.city, c.country,
+       count(DISTINCT o.order_id) AS total_orders, sum(o.total_amount) AS total_spent,
+       sum(o.total_amount)::DOUBLE / count(o.total_amount) AS avg_order_value,
+       min(o.order_date) AS first_order_date, max(o.order_date) AS last_order_date,
+       (DATE '2026-01-01' - max(o.order_date)::DATE)::INT AS days_since_last_order
+FROM customers c LEFT JOIN o ON o.customer_id = c.customer_id
+GROUP BY c.customer_id, c.first_name, c.last_name, c.email, c.customer_segment, c.city, c.country
+"""
+
+SALES_DETAIL_WIDE_SQL = _DEDUP + """
+SELECT l.order_item_id, l.order_id, o.order_date, o.status, cu.first_name || ' ' || cu.last_name AS customer_name,
+       cu.email AS customer_email, cu.city AS customer_city, cu.region AS customer_region, cu.customer_segment,
+       p.name AS product_name, p.brand, p.price AS list_price, c.name AS category_name, s.name AS store_name,
+       s.city AS store_city, s.region AS store_region, l.quantity, l.unit_price, l.discount_percent, l.line_total
+FROM l JOIN o ON o.order_id = l.order_id LEFT JOIN customers cu ON cu.customer_id = o.customer_id
+LEFT JOIN products p ON p.product_id = l.product_id LEFT JOIN categories c ON c.category_id = p.category_id
+LEFT JOIN stores s ON s.store_id = o.store_id
+"""
+
+CATEGORY_HIERARCHY_SQL = """
+WITH RECURSIVE k AS (
+  SELECT c.category_id, c.name, c.parent_category_id, p.name AS parent_name,
+         CASE WHEN p.category_id IS NULL THEN NULL ELSE p.category_id END AS link FROM categories c
+  LEFT JOIN categories p ON p.category_id = c.parent_category_id),
+walk(category_id, node, nxt, depth) AS (
+  SELECT category_id, category_id, link, 0 FROM k
+  UNION ALL
+  SELECT w.category_id, w.nxt, k.link, w.depth + 1 FROM walk w JOIN k ON k.category_id = w.nxt)
+SELECT k.category_id, k.name, k.parent_category_id, k.parent_name, w.node AS root_category_id, r.name AS root_name,
+       w.depth::INT AS depth
+FROM k JOIN walk w ON w.category_id = k.category_id AND w.nxt IS NULL JOIN categories r ON r.category_id = w.node
+"""

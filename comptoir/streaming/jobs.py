@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from comptoir.functions.expressions import conform, month_start, week_start
-from comptoir.plans.refresh import month_store_sales, RECENT_MONTHS_COLUMNS
+from comptoir.plans.refresh import month_store_sales, read_monthly_sales_or_empty
 from comptoir.sources import month_tables as mt
 from comptoir.sources.schema import ORDERS
 
@@ -86,9 +86,8 @@ def stream_monthly_sales(
 
 
 def read_monthly_sales(spark: SparkSession, target: str) -> DataFrame:
-    if not mt.months_in(spark, target):
-        return spark.createDataFrame([], RECENT_MONTHS_COLUMNS)
-    return conform(mt.read_months(spark, target), RECENT_MONTHS_COLUMNS)
+    """The stream's month-and-store sales table."""
+    return read_monthly_sales_or_empty(spark, target)
 
 
 def stream_revenue_alert(
