@@ -334,3 +334,102 @@ def refresh_marts(
         df = build(spark, t, as_of=as_of) if name == "customer_segment_analysis" else build(spark, t)
         counts.append((name, write_mart(df, name, root, fmt)))
     return spark.createDataFrame(counts, "mart string, row_count bigint")
+
+
+# Reference SQL (DuckDB) for the tests: each states what its mart returns.
+_LIVE_LINES = """
+WITH o AS (SELECT DISTINCT * FROM retail_orders WHERE status <> 'Cancelled'),
+l AS (SELECT DISTINCT *, round(quantity * unit_price * (100 - discount_percent) * 0.01, 2) AS line_total
+      FROM order_lines)
+"""
+
+MONTHLY_SALES_SUMMARY_SQL = _LIVE_LINES + """
+SELECT date_trunc('month', o.order_date)::DATE AS sales_month, s.store_id, s.name AS store_name, s.city, s.region,
+       s.store_type, count(DISTINCT o.order_id) AS total_orders, count(DISTINCT o.customer_id) AS unique_customers,
+       sum(l.line_total) AS total_revenue, sum(o.total_amount)::DOUBLE / count(o.total_amount) AS avg_order_value,
+       sum(l.quantity)::BIGINT AS total_units_sold, count(DISTINCT l.product_id) AS unique_products_sold,
+       sum(o.discount_amount) AS total_discounts, sum(o.tax_amount) AS total_tax,
+       sum(l.line_total)::DOUBLE / count(DISTINCT o.customer_id) AS revenue_per_customer,
+       sum(l.quantity)::DOUBLE / count(DISTINCT o.order_id) AS units_per_order
+FROM o JOIN l ON l.order_id = o.order_id JOIN stores s ON s.store_id = o.store_id
+GROUP BY ALL
+"""
+
+CUSTOMER_SEGMENT_ANALYSIS_SQL = """
+WITH o AS (SELECT DISTINCT * FROM retail_orders),
+j AS (SELECT c.customer_id, c.customer_segment, c.country, c.region, o.order_id, o.order_date, o.total_amount
+      FROM customers c LEFT JOIN o ON o.customer_id = c.customer_id
+      WHERE o.status IS NULL OR o.status <> 'Cancelled'),
+w AS (SELECT *, order_date >= TIMESTAMP '2026-01-01' - INTERVAL 365 DAY AS in12,
+             order_date >= TIMESTAMP '2026-01-01' - INTERVAL 180 DAY AS in6,
+             order_date >= TIMESTAMP '2026-01-01' - INTERVAL 90 DAY AS in3 FROM j),
+g AS (
+SELECT customer_segment, country, region, count(DISTINCT customer_id) AS total_customers,
+       count(DISTINCT CASE WHEN in12 THEN customer_id END) AS a12,
+       count(DISTINCT CASE WHEN in6 THEN customer_id END) AS a6,
+       count(DISTINCT CASE WHEN in3 THEN customer_id END) AS a3,
+       coalesce(sum(CASE WHEN in12 THEN total_amount END), 0) AS r12,
+       coalesce(sum(CASE WHEN in6 THEN total_amount END), 0) AS r6,
+       coalesce(sum(CASE WHEN in3 THEN total_amount END), 0) AS r3,
+       count(DISTINCT CASE WHEN in12 THEN order_id END) AS o12,
+       sum(CASE WHEN in12 THEN total_amount END)::DOUBLE / count(CASE WHEN in12 THEN total_amount END) AS aov12
+FROM w GROUP BY customer_segment, country, region)
+SELECT customer_segment, country, region, total_customers, a12 AS active_customers_12m, a6 AS active_customers_6m,
+       a3 AS active_customers_3m, r12 AS revenue_12m, r6 AS revenue_6m, r3 AS revenue_3m, o12 AS orders_12m,
+       aov12 AS avg_order_value_12m, a6::DOUBLE / nullif(a12, 0) AS retention_rate_6m,
+       a3::DOUBLE / nullif(a6, 0) AS retention_rate_3m, r12::DOUBLE / nullif(a12, 0) AS revenue_per_customer_12m,
+       o12::DOUBLE / nullif(a12, 0) AS order_frequency_12m, aov12 * (o12::DOUBLE / nullif(a12, 0)) * 24 AS customer_lifetime_value
+FROM g
+"""
+
+PRODUCT_CATEGORY_PERFORMANCE_SQL = _LIVE_LINES + """
+, g AS (
+SELECT c.category_id, c.name AS category_name, p.brand, date_trunc('month', o.order_date)::DATE AS sales_month,
+       count(DISTINCT p.product_id) AS unique_products, count(DISTINCT o.order_id) AS total_orders,
+       sum(l.quantity)::BIGINT AS total_units_sold, sum(l.line_total) AS total_revenue,
+       sum(l.quantity * p.cost) AS total_cost, sum(l.unit_price)::DOUBLE / count(l.unit_price) AS avg_selling_price,
+       sum(p.price)::DOUBLE / count(p.price) AS avg_list_price, sum(p.cost)::DOUBLE / count(p.cost) AS avg_cost,
+       sum(p.stock_quantity)::BIGINT AS total_stock, count(DISTINCT o.customer_id) AS unique_customers
+FROM l JOIN products p ON p.product_id = l.product_id JOIN categories c ON c.category_id = p.category_id
+JOIN o ON o.order_id = l.order_id GROUP BY ALL)
+SELECT *, (total_revenue - total_cost)::DOUBLE / nullif(total_revenue, 0) AS profit_margin,
+       total_cost::DOUBLE / nullif(total_stock, 0) AS inventory_turnover,
+       total_revenue::DOUBLE / nullif(unique_products, 0) AS revenue_per_product,
+       total_units_sold::DOUBLE / nullif(unique_customers, 0) AS units_per_customer
+FROM g
+"""
+
+REGIONAL_STORE_PERFORMANCE_SQL = """
+WITH o AS (SELECT DISTINCT * FROM retail_orders WHERE status <> 'Cancelled'),
+j AS (SELECT s.country, s.region, s.city, date_trunc('quarter', o.order_date)::DATE AS sales_quarter, s.store_id,
+             o.order_id, o.customer_id, o.total_amount, s.surface_m2
+      FROM o JOIN stores s ON s.store_id = o.store_id JOIN customers c ON c.customer_id = o.customer_id),
+g AS (SELECT country, region, city, sales_quarter, count(DISTINCT store_id) AS store_count,
+             count(DISTINCT order_id) AS total_orders, count(DISTINCT customer_id) AS unique_customers,
+             sum(total_amount) AS total_revenue, sum(total_amount)::DOUBLE / count(total_amount) AS avg_order_value,
+             sum(surface_m2)::BIGINT AS total_surface_m2, sum(surface_m2)::DOUBLE / count(surface_m2) AS avg_surface_m2
+      FROM j GROUP BY ALL)
+SELECT *, total_revenue::DOUBLE / nullif(store_count, 0) AS revenue_per_store,
+       total_revenue::DOUBLE / nullif(total_surface_m2, 0) AS revenue_per_m2,
+       unique_customers::DOUBLE / nullif(store_count, 0) AS customers_per_store,
+       unique_customers::DOUBLE / CASE city WHEN 'Paris' THEN 2200000 WHEN 'Lyon' THEN 515695
+                                            WHEN 'Marseille' THEN 870018 ELSE 100000 END AS market_penetration
+FROM g
+"""
+
+SEASONAL_ANALYSIS_SQL = _LIVE_LINES + """
+, g AS (
+SELECT c.category_id, c.name AS category_name, year(o.order_date)::INT AS year, month(o.order_date)::INT AS month,
+       quarter(o.order_date)::INT AS quarter, weekofyear(o.order_date)::INT AS week_of_year,
+       (dayofweek(o.order_date) + 1)::INT AS day_of_week, sum(l.line_total) AS revenue,
+       sum(l.quantity)::BIGINT AS units_sold, count(DISTINCT o.order_id) AS order_count,
+       count(DISTINCT o.customer_id) AS customer_count
+FROM l JOIN o ON o.order_id = l.order_id JOIN products p ON p.product_id = l.product_id
+JOIN categories c ON c.category_id = p.category_id GROUP BY ALL),
+w AS (SELECT *, avg(revenue::DOUBLE) OVER (PARTITION BY category_id, year) AS monthly_avg_revenue,
+             lag(revenue) OVER (PARTITION BY category_id, month ORDER BY year, week_of_year, day_of_week) AS p FROM g)
+SELECT category_id, category_name, year, month, quarter, week_of_year, day_of_week, revenue, units_sold, order_count,
+       customer_count, monthly_avg_revenue, revenue::DOUBLE / nullif(monthly_avg_revenue, 0) AS seasonal_index,
+       (revenue - p)::DOUBLE / nullif(p, 0) AS yoy_growth
+FROM w
+"""

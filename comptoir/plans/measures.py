@@ -54,17 +54,20 @@ def order_measures(spark: SparkSession, source) -> DataFrame:
 def line_measures(spark: SparkSession, source) -> DataFrame:
     """Units, undiscounted revenue, mean unit price and mean discount per product category."""
     t = load_tables(spark, source)
-    ln = t.lines.join(t.dim("products", "product_id", "category_id"), "product_id", "left")
-    agg = ln.groupBy("category_id").agg(
+    cats = t.dim("categories", F.col("category_id").alias("_cid"), F.col("name").alias("category_name"))
+    ln = (
+        t.lines.join(t.dim("products", "product_id", "category_id"), "product_id", "left")
+        .join(cats, F.col("category_id") == F.col("_cid"), "left")
+        .select(F.col("_cid").alias("category_id"), "category_name", "quantity", "unit_price", "discount_percent")
+    )
+    agg = ln.groupBy("category_id", "category_name").agg(
         F.sum("quantity").alias("units"),
         F.sum(F.col("quantity").cast("decimal(10,0)") * F.col("unit_price")).alias("gross_revenue"),
         mean("unit_price").alias("avg_unit_price"),
         mean("discount_percent").alias("avg_discount_percent"),
     )
-    cats = t.dim("categories", "category_id", F.col("name").alias("category_name"))
-    out = agg.join(cats, "category_id", "left")
     return conform(
-        out,
+        agg,
         "category_id bigint, category_name string, units bigint, gross_revenue decimal(22,2), "
         "avg_unit_price double, avg_discount_percent double",
     )
@@ -243,7 +246,9 @@ def tier_sales_trend(spark: SparkSession, source, tier: str | None = "VIP Diamon
     t = load_tables(spark, source)
     o = t.order_cols("customer_id", "order_date", "total_amount")
     if tier is not None:
-        per = o.groupBy("customer_id").agg(F.sum("total_amount").alias("revenue"))
+        per = o.groupBy("customer_id").agg(F.sum("total_amount").alias("revenue")).join(
+            t.customers.select("customer_id"), "customer_id", "left_semi"
+        )
         members = per.where(tier_label("revenue", VALUE_TIERS, VALUE_TIER_DEFAULT) == F.lit(tier)).select(
             "customer_id"
         )
@@ -270,3 +275,111 @@ def price_realization(spark: SparkSession, source) -> DataFrame:
         "product_id bigint, product_name string, list_price decimal(10,2), avg_selling_price double, "
         "price_gap double, realization double",
     )
+
+
+# Reference SQL (DuckDB) for the tests.
+ORDER_MEASURES_SQL = """
+WITH o AS (SELECT DISTINCT * FROM retail_orders)
+SELECT s.region, date_trunc('month', o.order_date)::DATE AS order_month, sum(o.total_amount) AS revenue,
+       count(DISTINCT o.order_id) AS order_count, sum(o.total_amount)::DOUBLE / count(DISTINCT o.order_id) AS avg_basket
+FROM o LEFT JOIN stores s ON s.store_id = o.store_id GROUP BY ALL
+"""
+
+LINE_MEASURES_SQL = """
+WITH l AS (SELECT DISTINCT * FROM order_lines)
+SELECT c.category_id, c.name AS category_name, sum(l.quantity)::BIGINT AS units,
+       sum(l.quantity * l.unit_price) AS gross_revenue, sum(l.unit_price)::DOUBLE / count(l.unit_price) AS avg_unit_price,
+       sum(l.discount_percent)::DOUBLE / count(l.discount_percent) AS avg_discount_percent
+FROM l LEFT JOIN products p ON p.product_id = l.product_id LEFT JOIN categories c ON c.category_id = p.category_id
+GROUP BY ALL
+"""
+
+MIXED_GRAIN_MEASURES_SQL = """
+WITH o AS (SELECT DISTINCT o.*, s.region, date_trunc('month', o.order_date)::DATE AS order_month
+           FROM (SELECT DISTINCT * FROM retail_orders) o LEFT JOIN stores s ON s.store_id = o.store_id),
+l AS (SELECT DISTINCT * FROM order_lines),
+om AS (SELECT region, order_month, sum(total_amount) AS revenue, count(*) AS order_count FROM o GROUP BY ALL),
+lm AS (SELECT o.region, o.order_month, sum(l.quantity)::BIGINT AS units, sum(l.quantity * l.unit_price) AS gross_revenue,
+              sum(l.unit_price)::DOUBLE / count(l.unit_price) AS avg_unit_price,
+              sum(l.discount_percent)::DOUBLE / count(l.discount_percent) AS avg_discount_percent
+       FROM l JOIN o ON o.order_id = l.order_id GROUP BY ALL)
+SELECT coalesce(om.order_month, lm.order_month) AS order_month,
+       CASE WHEN om.order_month IS NOT NULL THEN om.region ELSE lm.region END AS region,
+       om.revenue, om.order_count, om.revenue::DOUBLE / om.order_count AS avg_basket, lm.units, lm.gross_revenue,
+       lm.avg_unit_price, lm.avg_discount_percent
+FROM om FULL JOIN lm ON om.region IS NOT DISTINCT FROM lm.region AND om.order_month = lm.order_month
+"""
+
+_CUSTOMER_REVENUE = """
+WITH o AS (SELECT DISTINCT * FROM retail_orders),
+cr AS (SELECT c.customer_id, c.customer_segment, sum(o.total_amount) AS revenue, count(o.order_id) AS order_count
+       FROM customers c LEFT JOIN o ON o.customer_id = c.customer_id GROUP BY c.customer_id, c.customer_segment),
+t AS (SELECT *, CASE WHEN revenue >= 15000 THEN 'VIP Diamond' WHEN revenue >= 10000 THEN 'VIP Premium'
+                     WHEN revenue >= 5000 THEN 'VIP Gold' WHEN revenue >= 2000 THEN 'Client Fidèle'
+                     ELSE 'Client Standard' END AS tier FROM cr)
+"""
+
+CUSTOMER_VALUE_TIER_SQL = _CUSTOMER_REVENUE + "SELECT customer_id, revenue, order_count, tier FROM t"
+
+PRODUCT_CLASS_SQL = """
+WITH l AS (SELECT DISTINCT * FROM order_lines),
+u AS (SELECT p.product_id, sum(l.quantity)::BIGINT AS units FROM products p LEFT JOIN l ON l.product_id = p.product_id
+      GROUP BY p.product_id)
+SELECT product_id, units, CASE WHEN units >= 1000 THEN 'Best-seller' WHEN units >= 500 THEN 'Populaire'
+                               WHEN units >= 100 THEN 'Standard' ELSE 'Faible rotation' END AS product_class FROM u
+"""
+
+STORE_CLASS_SQL = """
+WITH o AS (SELECT DISTINCT * FROM retail_orders),
+r AS (SELECT s.store_id, sum(o.total_amount) AS revenue FROM stores s LEFT JOIN o ON o.store_id = s.store_id
+      GROUP BY s.store_id)
+SELECT store_id, revenue, CASE WHEN revenue >= 800000 THEN 'Top Performer' WHEN revenue >= 500000 THEN 'Bon Performer'
+                               WHEN revenue >= 200000 THEN 'Performer Moyen' ELSE 'Sous-Performer' END AS store_class FROM r
+"""
+
+TIER_SUMMARY_SQL = _CUSTOMER_REVENUE + """
+, g AS (SELECT tier, count(*) AS members, coalesce(sum(revenue), 0) AS revenue, sum(order_count)::BIGINT AS orders
+        FROM t GROUP BY tier)
+SELECT tier, members, revenue, orders, revenue::DOUBLE / nullif(sum(revenue) OVER (), 0) AS revenue_share,
+       revenue::DOUBLE / nullif(orders, 0) AS avg_basket FROM g
+"""
+
+BEST_SELLERS_BY_CATEGORY_SQL = """
+WITH l AS (SELECT DISTINCT * FROM order_lines),
+u AS (SELECT c.category_id, c.name AS category_name, p.product_id, p.name AS product_name, sum(l.quantity)::BIGINT AS units
+      FROM l JOIN products p ON p.product_id = l.product_id JOIN categories c ON c.category_id = p.category_id GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (PARTITION BY category_id ORDER BY units DESC, product_id)::INT AS rank FROM u)
+SELECT category_id, category_name, rank, product_id, product_name, units FROM r WHERE rank <= 5
+"""
+
+TOP_STORES_BY_REGION_SQL = """
+WITH o AS (SELECT DISTINCT * FROM retail_orders),
+r AS (SELECT s.region, s.store_id, s.name AS store_name, sum(o.total_amount) AS revenue
+      FROM o JOIN stores s ON s.store_id = o.store_id GROUP BY ALL),
+k AS (SELECT *, sum(revenue) OVER (PARTITION BY region) AS region_revenue,
+             row_number() OVER (PARTITION BY region ORDER BY revenue DESC, store_id)::INT AS rank FROM r)
+SELECT region, rank, store_id, store_name, revenue, region_revenue, revenue::DOUBLE / nullif(region_revenue, 0) AS share
+FROM k WHERE rank <= 3
+"""
+
+BASKET_BY_SEGMENT_SQL = """
+WITH o AS (SELECT DISTINCT * FROM retail_orders)
+SELECT c.customer_segment, count(DISTINCT o.order_id) AS orders, sum(o.total_amount) AS revenue,
+       sum(o.total_amount)::DOUBLE / count(DISTINCT o.order_id) AS avg_basket
+FROM o JOIN customers c ON c.customer_id = o.customer_id GROUP BY ALL
+"""
+
+TIER_SALES_TREND_SQL = _CUSTOMER_REVENUE + """
+SELECT date_trunc('month', o.order_date)::DATE AS order_month, sum(o.total_amount) AS revenue,
+       count(DISTINCT o.order_id) AS orders, count(DISTINCT o.customer_id) AS buyers
+FROM o WHERE o.customer_id IN (SELECT customer_id FROM t WHERE tier = 'VIP Diamond') GROUP BY ALL
+"""
+
+PRICE_REALIZATION_SQL = """
+WITH l AS (SELECT DISTINCT * FROM order_lines)
+SELECT p.product_id, p.name AS product_name, p.price AS list_price,
+       sum(l.unit_price)::DOUBLE / count(l.unit_price) AS avg_selling_price,
+       sum(l.unit_price)::DOUBLE / count(l.unit_price) - p.price::DOUBLE AS price_gap,
+       (sum(l.unit_price)::DOUBLE / count(l.unit_price)) / nullif(p.price::DOUBLE, 0) AS realization
+FROM l JOIN products p ON p.product_id = l.product_id GROUP BY p.product_id, p.name, p.price
+"""

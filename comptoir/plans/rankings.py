@@ -322,3 +322,56 @@ def sql_table_functions(spark: SparkSession, source) -> DataFrame:
         "FROM (SELECT customer_brief('Quels sont nos meilleurs clients ?') AS brief)"
     )
     return conform(spark.sql(" UNION ALL ".join(parts)), "function_name string, rows_returned bigint")
+
+
+# Reference SQL (DuckDB) for the tests.
+TOP_CUSTOMERS_SQL = """
+WITH o AS (SELECT DISTINCT * FROM retail_orders),
+g AS (SELECT c.customer_id, c.first_name || ' ' || c.last_name AS customer_name, c.email,
+             count(DISTINCT o.order_id) AS order_count, sum(o.total_amount) AS spend,
+             round(sum(o.total_amount) / count(o.total_amount), 2) AS avg_basket
+      FROM customers c JOIN o ON o.customer_id = c.customer_id GROUP BY c.customer_id, c.first_name, c.last_name, c.email)
+SELECT row_number() OVER (ORDER BY spend DESC, customer_id)::INT AS rank, customer_id, customer_name, email, order_count,
+       round(spend, 2) AS total_spent, avg_basket,
+       CASE WHEN spend > 10000 THEN 'VIP_PREMIUM' WHEN spend > 5000 THEN 'VIP_GOLD'
+            WHEN spend > 2000 THEN 'CLIENT_FIDELE' ELSE 'CLIENT_STANDARD' END AS tier
+FROM g ORDER BY spend DESC, customer_id LIMIT 10
+"""
+
+TOP_PRODUCTS_SQL = """
+WITH l AS (SELECT DISTINCT * FROM order_lines),
+g AS (SELECT p.product_id, p.name AS product_name, p.brand, c.name AS category_name, sum(l.quantity)::BIGINT AS units_sold,
+             round(sum(l.quantity * l.unit_price), 2) AS gross_revenue
+      FROM products p JOIN categories c ON c.category_id = p.category_id JOIN l ON l.product_id = p.product_id GROUP BY ALL)
+SELECT row_number() OVER (ORDER BY units_sold DESC, product_id)::INT AS rank, product_id, product_name, brand,
+       category_name, units_sold, gross_revenue,
+       CASE WHEN units_sold > 500 THEN 'BESTSELLER' WHEN units_sold > 200 THEN 'POPULAIRE'
+            WHEN units_sold > 50 THEN 'CORRECT' ELSE 'FAIBLE' END AS performance
+FROM g ORDER BY units_sold DESC, product_id LIMIT 15
+"""
+
+STORE_RANKING_SQL = """
+WITH o AS (SELECT DISTINCT * FROM retail_orders),
+g AS (SELECT s.store_id, s.name AS store_name, s.city, s.region, count(DISTINCT o.order_id) AS order_count,
+             sum(o.total_amount) AS rev, round(sum(o.total_amount) / count(o.total_amount), 2) AS avg_basket
+      FROM stores s JOIN o ON o.store_id = s.store_id GROUP BY ALL)
+SELECT row_number() OVER (ORDER BY rev DESC, store_id)::INT AS rank, store_id, store_name, city, region, order_count,
+       round(rev, 2) AS revenue, avg_basket,
+       CASE WHEN rev > 500000 THEN 'TOP PERFORMER' WHEN rev > 200000 THEN 'BON PERFORMER'
+            WHEN rev > 100000 THEN 'STANDARD' ELSE 'SOUS-PERFORMER' END AS performance
+FROM g
+"""
+
+EXECUTIVE_KPIS_SQL = """
+WITH o AS (SELECT DISTINCT * FROM retail_orders), l AS (SELECT DISTINCT * FROM order_lines)
+SELECT 'PERFORMANCE' AS domain, round(sum(total_amount), 0) AS kpi_value, 'euros' AS unit FROM o
+UNION ALL
+SELECT 'CLIENTS', count(*), 'clients' FROM (SELECT c.customer_id FROM customers c JOIN o ON o.customer_id = c.customer_id
+       GROUP BY c.customer_id HAVING sum(o.total_amount) > 5000)
+UNION ALL
+SELECT 'PRODUITS', count(*), 'produits' FROM (SELECT p.product_id FROM products p JOIN l ON l.product_id = p.product_id
+       GROUP BY p.product_id HAVING sum(l.quantity) > 500)
+UNION ALL
+SELECT 'RESEAU', count(*), 'magasins' FROM (SELECT s.store_id FROM stores s JOIN o ON o.store_id = s.store_id
+       GROUP BY s.store_id HAVING sum(o.total_amount) > 500000)
+"""

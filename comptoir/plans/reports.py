@@ -232,3 +232,97 @@ def report_store_matrix(spark: SparkSession, source) -> DataFrame:
         out,
         "store_name string, city string, revenue decimal(22,2), orders bigint, stores bigint, revenue_per_store double",
     )
+
+
+# Reference SQL (DuckDB) for the tests.
+_LINES = """
+WITH o AS (SELECT DISTINCT * FROM retail_orders),
+l AS (SELECT DISTINCT *, round(quantity * unit_price * (100 - discount_percent) * 0.01, 2) AS line_total
+      FROM order_lines)
+"""
+
+BI_HEADLINE_MEASURES_SQL = _LINES + """
+, a AS (SELECT sum(line_total) AS total_revenue, sum(quantity)::BIGINT AS units_sold,
+               sum(unit_price)::DOUBLE / count(unit_price) AS avg_unit_price,
+               coalesce(sum(quantity * p.cost), 0) AS cost FROM l LEFT JOIN products p USING (product_id)),
+b AS (SELECT count(DISTINCT order_id) AS total_orders, count(DISTINCT customer_id) AS total_customers FROM o),
+c AS (SELECT count(DISTINCT product_id) AS product_count FROM products),
+d AS (SELECT count(*) AS store_count, sum(surface_m2) AS surface FROM stores)
+SELECT total_revenue, total_orders, coalesce(total_revenue::DOUBLE / nullif(total_orders, 0), 0) AS average_order_value,
+       total_customers, units_sold, product_count, avg_unit_price,
+       coalesce((total_revenue - cost)::DOUBLE / nullif(total_revenue, 0), 0) AS profit_margin,
+       coalesce(total_orders::DOUBLE / nullif(total_customers, 0), 0)
+         * coalesce(total_revenue::DOUBLE / nullif(total_orders, 0), 0) * 24 / 12 AS customer_lifetime_value,
+       store_count, coalesce(total_revenue::DOUBLE / nullif(store_count, 0), 0) AS revenue_per_store,
+       coalesce(total_revenue::DOUBLE / nullif(surface, 0), 0) AS revenue_per_sqm
+FROM a, b, c, d
+"""
+
+REVENUE_GROWTH_MOM_SQL = _LINES + """
+, m AS (SELECT date_trunc('month', o.order_date)::DATE AS month, sum(l.line_total) AS revenue
+        FROM l JOIN o ON o.order_id = l.order_id GROUP BY ALL)
+SELECT m.month, m.revenue, p.revenue AS previous_revenue,
+       coalesce((m.revenue - p.revenue)::DOUBLE / nullif(p.revenue, 0), 0) AS growth
+FROM m LEFT JOIN m p ON p.month = m.month - INTERVAL 1 MONTH
+"""
+
+CUSTOMER_RETENTION_MONTHLY_SQL = """
+WITH b AS (SELECT DISTINCT customer_id, date_trunc('month', order_date)::DATE AS month FROM retail_orders),
+months AS (SELECT unnest(generate_series(min(month), max(month), INTERVAL 1 MONTH))::DATE AS month FROM b),
+n AS (SELECT month, count(*) AS buyers FROM b GROUP BY month),
+r AS (SELECT x.month, count(*) AS retained FROM b x JOIN b y
+      ON x.customer_id = y.customer_id AND y.month = x.month - INTERVAL 1 MONTH GROUP BY x.month)
+SELECT m.month, coalesce(n.buyers, 0) AS buyers, coalesce(p.buyers, 0) AS previous_buyers,
+       coalesce(r.retained, 0) AS retained,
+       coalesce(coalesce(r.retained, 0)::DOUBLE / nullif(coalesce(p.buyers, 0), 0), 0) AS retention_rate
+FROM months m LEFT JOIN n ON n.month = m.month LEFT JOIN n p ON p.month = m.month - INTERVAL 1 MONTH
+LEFT JOIN r ON r.month = m.month
+"""
+
+REPORT_REVENUE_TREND_SQL = _LINES + """
+SELECT o.order_date::DATE AS date, sum(l.line_total) AS revenue, count(DISTINCT o.order_id) AS orders
+FROM l JOIN o ON o.order_id = l.order_id GROUP BY ALL
+"""
+
+REPORT_TOP_PRODUCTS_SQL = _LINES + """
+, g AS (SELECT p.name AS product_name, sum(l.line_total) AS revenue FROM l JOIN products p USING (product_id) GROUP BY ALL)
+SELECT row_number() OVER (ORDER BY revenue DESC NULLS LAST, product_name)::INT AS rank, product_name, revenue
+FROM g ORDER BY revenue DESC NULLS LAST, product_name LIMIT 10
+"""
+
+REPORT_CITY_REVENUE_SQL = _LINES + """
+SELECT s.city, sum(l.line_total) AS revenue FROM l JOIN o ON o.order_id = l.order_id JOIN stores s ON s.store_id = o.store_id
+GROUP BY ALL
+"""
+
+REPORT_SEGMENT_CUSTOMERS_SQL = """
+SELECT c.customer_segment, count(DISTINCT o.customer_id) AS customers
+FROM retail_orders o JOIN customers c ON c.customer_id = o.customer_id GROUP BY ALL
+"""
+
+REPORT_AOV_FREQUENCY_SQL = _LINES + """
+, r AS (SELECT order_id, sum(line_total) AS rev FROM l GROUP BY order_id)
+SELECT o.customer_id, sum(r.rev) AS total_revenue, count(DISTINCT o.order_id) AS total_orders,
+       coalesce(sum(r.rev)::DOUBLE / count(DISTINCT o.order_id), 0) AS average_order_value
+FROM o LEFT JOIN r ON r.order_id = o.order_id GROUP BY o.customer_id
+"""
+
+REPORT_STORE_MATRIX_SQL = _LINES + """
+, r AS (SELECT o.store_id, sum(l.line_total) AS revenue, count(DISTINCT o.order_id) AS orders
+        FROM o LEFT JOIN l ON l.order_id = o.order_id GROUP BY o.store_id)
+SELECT s.name AS store_name, s.city, sum(r.revenue) AS revenue, coalesce(sum(r.orders), 0)::BIGINT AS orders,
+       count(*) AS stores, coalesce(sum(r.revenue)::DOUBLE / count(*), 0) AS revenue_per_store
+FROM stores s LEFT JOIN r ON r.store_id = s.store_id GROUP BY s.name, s.city
+ORDER BY revenue DESC NULLS LAST, store_name, city
+"""
+
+REPORT_CATEGORY_MONTH_SQL = _LINES + """
+SELECT c.name AS category_name,
+""" + ",\n".join(
+    f"       sum(CASE WHEN month(o.order_date) = {i} THEN l.line_total END) AS {m}"
+    for i, m in enumerate(MONTH_NAMES, start=1)
+) + """
+FROM l JOIN o ON o.order_id = l.order_id JOIN stores s ON s.store_id = o.store_id
+JOIN products p ON p.product_id = l.product_id JOIN categories c ON c.category_id = p.category_id
+GROUP BY c.name
+"""

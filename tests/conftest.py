@@ -94,8 +94,14 @@ def _key(row):
 
 
 def assert_same_rows(spark_df, con, sql, drop=("created_date",), ordered=False):
-    """The Spark result equals the SQL result as a multiset (or in order), floats within 1e-6."""
-    cols, got = rows_of_spark(spark_df, drop)
+    """The Spark result equals the SQL result as a multiset (or in order), floats within 1e-6.
+
+    Columns the SQL does not state (free wording such as advice texts) are not compared.
+    """
+    stated = [d[0] for d in con.execute(f"SELECT * FROM ({sql}) LIMIT 0").description]
+    missing = [c for c in stated if c not in spark_df.columns]
+    assert not missing, f"columns missing from the query: {missing}"
+    cols, got = rows_of_spark(spark_df, tuple(drop) + tuple(c for c in spark_df.columns if c not in stated))
     want = rows_of_duck(con, sql, cols)
     assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
     if not ordered:

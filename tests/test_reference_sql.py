@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from comptoir.plans import views
+from comptoir.plans import marts, measures, rankings, reports, views
 from conftest import assert_same_rows, duck
 
 CASES = [
@@ -19,6 +19,37 @@ CASES = [
     ("customer_analysis_basic", views.customer_analysis_basic, views.CUSTOMER_ANALYSIS_BASIC_SQL),
     ("sales_detail_wide", views.sales_detail_wide, views.SALES_DETAIL_WIDE_SQL),
     ("category_hierarchy", views.category_hierarchy, views.CATEGORY_HIERARCHY_SQL),
+    ("monthly_sales_summary", marts.monthly_sales_summary, marts.MONTHLY_SALES_SUMMARY_SQL),
+    ("customer_segment_analysis", marts.customer_segment_analysis, marts.CUSTOMER_SEGMENT_ANALYSIS_SQL),
+    ("product_category_performance", marts.product_category_performance, marts.PRODUCT_CATEGORY_PERFORMANCE_SQL),
+    ("regional_store_performance", marts.regional_store_performance, marts.REGIONAL_STORE_PERFORMANCE_SQL),
+    ("seasonal_analysis", marts.seasonal_analysis, marts.SEASONAL_ANALYSIS_SQL),
+    ("top_customers", rankings.top_customers, rankings.TOP_CUSTOMERS_SQL),
+    ("top_products", rankings.top_products, rankings.TOP_PRODUCTS_SQL),
+    ("store_ranking", rankings.store_ranking, rankings.STORE_RANKING_SQL),
+    ("executive_kpis", rankings.executive_kpis, rankings.EXECUTIVE_KPIS_SQL),
+    ("order_measures", measures.order_measures, measures.ORDER_MEASURES_SQL),
+    ("line_measures", measures.line_measures, measures.LINE_MEASURES_SQL),
+    ("mixed_grain_measures", measures.mixed_grain_measures, measures.MIXED_GRAIN_MEASURES_SQL),
+    ("customer_value_tier", measures.customer_value_tier, measures.CUSTOMER_VALUE_TIER_SQL),
+    ("product_class", measures.product_class, measures.PRODUCT_CLASS_SQL),
+    ("store_class", measures.store_class, measures.STORE_CLASS_SQL),
+    ("tier_summary", measures.tier_summary, measures.TIER_SUMMARY_SQL),
+    ("best_sellers_by_category", measures.best_sellers_by_category, measures.BEST_SELLERS_BY_CATEGORY_SQL),
+    ("top_stores_by_region", measures.top_stores_by_region, measures.TOP_STORES_BY_REGION_SQL),
+    ("basket_by_segment", measures.basket_by_segment, measures.BASKET_BY_SEGMENT_SQL),
+    ("tier_sales_trend", measures.tier_sales_trend, measures.TIER_SALES_TREND_SQL),
+    ("price_realization", measures.price_realization, measures.PRICE_REALIZATION_SQL),
+    ("bi_headline_measures", reports.bi_headline_measures, reports.BI_HEADLINE_MEASURES_SQL),
+    ("revenue_growth_mom", reports.revenue_growth_mom, reports.REVENUE_GROWTH_MOM_SQL),
+    ("customer_retention_monthly", reports.customer_retention_monthly, reports.CUSTOMER_RETENTION_MONTHLY_SQL),
+    ("report_revenue_trend", reports.report_revenue_trend, reports.REPORT_REVENUE_TREND_SQL),
+    ("report_top_products", reports.report_top_products, reports.REPORT_TOP_PRODUCTS_SQL),
+    ("report_city_revenue", reports.report_city_revenue, reports.REPORT_CITY_REVENUE_SQL),
+    ("report_segment_customers", reports.report_segment_customers, reports.REPORT_SEGMENT_CUSTOMERS_SQL),
+    ("report_aov_frequency", reports.report_aov_frequency, reports.REPORT_AOV_FREQUENCY_SQL),
+    ("report_store_matrix", reports.report_store_matrix, reports.REPORT_STORE_MATRIX_SQL),
+    ("report_category_month", reports.report_category_month, reports.REPORT_CATEGORY_MONTH_SQL),
 ]
 
 
