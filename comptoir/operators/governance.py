@@ -111,3 +111,24 @@ def aggregate_only_export(spark: SparkSession, source) -> DataFrame:
         "order_month date, region string, store_type string, customer_segment string, revenue decimal(22,2), "
         "orders bigint, avg_basket double",
     )
+
+
+# Reference SQL (DuckDB) for the tests.
+ROWS_FOR_STORE_MANAGER_SQL = """
+SELECT DISTINCT o.order_id, o.customer_id, o.store_id, o.order_date, o.status, o.total_amount FROM retail_orders o
+WHERE o.store_id IN (SELECT store_id FROM store_managers WHERE lower(trim(manager_email)) = 'manager43@enseigne.example')
+"""
+
+ROWS_FOR_REGIONAL_MANAGER_SQL = """
+SELECT DISTINCT o.order_id, o.customer_id, o.store_id, o.order_date, o.status, o.total_amount FROM retail_orders o
+JOIN stores s ON s.store_id = o.store_id
+WHERE s.region IN (SELECT region FROM user_regions WHERE lower(trim(email)) = 'analyst00@enseigne.example')
+"""
+
+AGGREGATE_ONLY_EXPORT_SQL = """
+WITH o AS (SELECT DISTINCT * FROM retail_orders)
+SELECT date_trunc('month', o.order_date)::DATE AS order_month, s.region, s.store_type, c.customer_segment,
+       sum(o.total_amount) AS revenue, count(*) AS orders, sum(o.total_amount)::DOUBLE / count(*) AS avg_basket
+FROM o LEFT JOIN stores s ON s.store_id = o.store_id LEFT JOIN customers c ON c.customer_id = o.customer_id
+GROUP BY ALL
+"""

@@ -181,3 +181,65 @@ CHECKS = {
 }
 
 __all__ = ["ALL_TABLES", *CHECKS, "dataset_profile"]
+
+
+# Reference SQL (DuckDB) for the tests.
+CHECK_UNIQUE_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, '{r}' AS rule, count(*) AS violations, coalesce(sum(n), 0)::BIGINT AS rows_involved "
+    f"FROM (SELECT {e} AS k, count(*) AS n FROM {t} WHERE {e} IS NOT NULL GROUP BY 1 HAVING count(*) > 1)"
+    for t, r, e in [
+        ("categories", "category_id", "category_id"), ("products", "product_id", "product_id"),
+        ("stores", "store_id", "store_id"), ("customers", "customer_id", "customer_id"),
+        ("retail_orders", "order_id", "order_id"), ("order_lines", "order_item_id", "order_item_id"),
+        ("customers", "email", "email"), ("customers", "email_normalized", "lower(trim(email))"),
+    ]
+)
+
+CHECK_FOREIGN_KEYS_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, count(*) AS violations, count(DISTINCT x.{c}) AS missing_keys "
+    f"FROM {t} x WHERE x.{c} IS NOT NULL AND x.{c} NOT IN (SELECT {rc} FROM {rt} WHERE {rc} IS NOT NULL)"
+    for t, c, rt, rc in FOREIGN_KEYS
+)
+
+CHECK_NOT_NULL_SQL = " UNION ALL ".join(
+    f"SELECT '{s.name}' AS table_name, '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL) AS violations FROM {s.name}"
+    for s in RETAIL_TABLES for c in s.required
+)
+
+CHECK_LENGTHS_SQL = " UNION ALL ".join(
+    f"SELECT '{s.name}' AS table_name, '{c}' AS column_name, {w} AS max_length, "
+    f"count(*) FILTER (WHERE length({c}) > {w}) AS violations FROM {s.name}"
+    for s in RETAIL_TABLES for c, w in s.widths.items()
+)
+
+CHECK_DOMAINS_SQL = """
+SELECT 'products' AS table_name, 'price_positive' AS rule, count(*) FILTER (WHERE NOT (price > 0)) AS violations FROM products
+UNION ALL SELECT 'products', 'cost_positive', count(*) FILTER (WHERE NOT (cost > 0)) FROM products
+UNION ALL SELECT 'stores', 'store_type_valid',
+  count(*) FILTER (WHERE NOT (store_type IN ('Flagship', 'Standard', 'Outlet', 'Pop-up'))) FROM stores
+UNION ALL SELECT 'stores', 'surface_positive', count(*) FILTER (WHERE NOT (surface_m2 > 0)) FROM stores
+UNION ALL SELECT 'customers', 'segment_valid',
+  count(*) FILTER (WHERE NOT (customer_segment IN ('Premium', 'Standard', 'Bronze'))) FROM customers
+UNION ALL SELECT 'customers', 'gender_valid', count(*) FILTER (WHERE NOT (gender IN ('M', 'F', 'Non-binaire'))) FROM customers
+UNION ALL SELECT 'retail_orders', 'status_valid',
+  count(*) FILTER (WHERE NOT (status IN ('Pending', 'Processing', 'Shipped', 'Delivered', 'Cancelled'))) FROM retail_orders
+UNION ALL SELECT 'retail_orders', 'payment_valid',
+  count(*) FILTER (WHERE NOT (payment_method IN ('Credit Card', 'Debit Card', 'Cash', 'PayPal', 'Apple Pay'))) FROM retail_orders
+UNION ALL SELECT 'retail_orders', 'total_non_negative', count(*) FILTER (WHERE NOT (total_amount >= 0)) FROM retail_orders
+UNION ALL SELECT 'order_lines', 'quantity_positive', count(*) FILTER (WHERE NOT (quantity > 0)) FROM order_lines
+UNION ALL SELECT 'order_lines', 'unit_price_positive', count(*) FILTER (WHERE NOT (unit_price > 0)) FROM order_lines
+UNION ALL SELECT 'order_lines', 'discount_range',
+  count(*) FILTER (WHERE NOT (discount_percent BETWEEN 0 AND 100)) FROM order_lines
+"""
+
+DATASET_PROFILE_SQL = """
+WITH o AS (SELECT DISTINCT * FROM retail_orders)
+SELECT (SELECT count(*) FROM categories) AS categories, (SELECT count(*) FROM products) AS products,
+       (SELECT count(*) FROM stores) AS stores, (SELECT count(*) FROM customers) AS customers,
+       (SELECT count(DISTINCT order_id) FROM o) AS orders, (SELECT count(DISTINCT order_item_id) FROM order_lines) AS lines,
+       (SELECT sum(total_amount) FROM o) AS revenue,
+       (SELECT sum(total_amount)::DOUBLE / count(DISTINCT order_id) FROM o) AS avg_basket,
+       (SELECT count(DISTINCT o.customer_id) FROM o JOIN customers c ON c.customer_id = o.customer_id) AS buyers,
+       (SELECT count(DISTINCT o.customer_id) FROM o JOIN customers c ON c.customer_id = o.customer_id)::DOUBLE
+         / (SELECT count(*) FROM customers) * 100 AS activation_rate
+"""

@@ -532,3 +532,115 @@ def sql_query(spark: SparkSession, source, query: str | None = None, limit: int
         "FROM retail_orders GROUP BY status ORDER BY status"
     )
     return spark.sql(q).limit(min(int(limit), SQL_ROW_CAP))
+
+
+# Reference SQL (DuckDB) for the tests: each states what its analysis returns with default parameters.
+KPI_DASHBOARD_SQL = """
+WITH o AS (SELECT DISTINCT * FROM retail_orders WHERE status <> 'Cancelled'),
+g AS (SELECT date_trunc('month', order_date)::DATE AS period_start, NULL::VARCHAR AS customer_segment,
+             sum(total_amount) AS revenue, count(*) AS orders, count(DISTINCT customer_id) AS customers FROM o GROUP BY 1)
+SELECT g.*, g.revenue::DOUBLE / g.orders AS avg_order_value, p.revenue AS previous_revenue, p.orders AS previous_orders,
+       (g.revenue - p.revenue)::DOUBLE / p.revenue * 100 AS revenue_change_pct,
+       (g.orders - p.orders)::DOUBLE / p.orders * 100 AS orders_change_pct
+FROM g LEFT JOIN g p ON p.period_start = g.period_start - INTERVAL 1 MONTH
+"""
+
+TREND_ANALYSIS_SQL = """
+WITH o AS (SELECT DISTINCT * FROM retail_orders WHERE status <> 'Cancelled'),
+m AS (SELECT unnest(generate_series(DATE '2025-01-01', DATE '2025-12-01', INTERVAL 1 MONTH))::DATE AS period_start),
+v AS (SELECT date_trunc('month', order_date)::DATE AS period_start, sum(total_amount) AS v FROM o GROUP BY 1),
+s AS (SELECT m.period_start, coalesce(v.v, 0) AS value, (row_number() OVER (ORDER BY m.period_start) - 1)::DOUBLE AS i
+      FROM m LEFT JOIN v USING (period_start))
+SELECT period_start, value, avg(value::DOUBLE) OVER (ORDER BY period_start ROWS BETWEEN 2 PRECEDING AND CURRENT ROW) AS moving_avg_3,
+       regr_intercept(value::DOUBLE, i) OVER () + regr_slope(value::DOUBLE, i) OVER () * i AS trend_value
+FROM s
+"""
+
+COMPARATIVE_ANALYSIS_SQL = """
+WITH o AS (SELECT DISTINCT * FROM retail_orders WHERE status <> 'Cancelled'),
+g AS (SELECT s.region AS group_value, sum(o.total_amount) AS revenue, count(*) AS orders
+      FROM o LEFT JOIN stores s ON s.store_id = o.store_id GROUP BY 1),
+r AS (SELECT row_number() OVER (ORDER BY revenue DESC NULLS LAST, group_value NULLS LAST)::INT AS rank, group_value, revenue,
+             orders, revenue::DOUBLE / sum(revenue) OVER () AS share FROM g)
+SELECT * FROM r WHERE rank <= 10
+"""
+
+COHORT_ANALYSIS_SQL = """
+WITH o AS (SELECT DISTINCT * FROM retail_orders WHERE status <> 'Cancelled'),
+pm AS (SELECT customer_id, date_trunc('month', order_date)::DATE AS month, sum(total_amount) AS rev FROM o GROUP BY ALL),
+f AS (SELECT customer_id, min(month) AS cohort_month FROM pm GROUP BY 1
+      HAVING min(month) >= DATE '2025-01-01' AND min(month) < DATE '2026-01-01'),
+sz AS (SELECT cohort_month, count(*) AS cohort_size FROM f GROUP BY 1),
+grid AS (SELECT cohort_month, cohort_size, unnest(generate_series(0, date_diff('month', cohort_month, DATE '2025-12-01')))::INT AS "offset"
+         FROM sz),
+act AS (SELECT f.cohort_month, date_diff('month', f.cohort_month, pm.month)::INT AS "offset", count(*) AS active_customers,
+               sum(pm.rev) AS revenue FROM pm JOIN f USING (customer_id) GROUP BY ALL)
+SELECT g.cohort_month, g."offset", g.cohort_size, coalesce(a.active_customers, 0) AS active_customers,
+       coalesce(a.active_customers, 0)::DOUBLE / g.cohort_size AS retention, coalesce(a.revenue, 0) AS revenue
+FROM grid g LEFT JOIN act a USING (cohort_month, "offset")
+"""
+
+REVENUE_GROWTH_SQL = """
+WITH o AS (SELECT DISTINCT * FROM retail_orders WHERE status <> 'Cancelled'),
+m AS (SELECT date_trunc('month', order_date)::DATE AS month, sum(total_amount) AS revenue FROM o GROUP BY 1)
+SELECT m.month, m.revenue, pm.revenue AS previous_month_revenue,
+       (m.revenue - pm.revenue)::DOUBLE / nullif(pm.revenue, 0) * 100 AS mom_growth_pct,
+       py.revenue AS previous_year_revenue, (m.revenue - py.revenue)::DOUBLE / nullif(py.revenue, 0) * 100 AS yoy_growth_pct
+FROM m LEFT JOIN m pm ON pm.month = m.month - INTERVAL 1 MONTH LEFT JOIN m py ON py.month = m.month - INTERVAL 12 MONTH
+"""
+
+CUSTOMER_ACQUISITION_COST_SQL = """
+SELECT s.month, s.amount AS spend, count(c.customer_id) AS new_customers,
+       s.amount::DOUBLE / nullif(count(c.customer_id), 0) AS cac
+FROM marketing_spend s LEFT JOIN customers c ON date_trunc('month', c.registration_date)::DATE = s.month
+GROUP BY s.month, s.amount
+"""
+
+INVENTORY_TURNOVER_SQL = """
+WITH o AS (SELECT DISTINCT * FROM retail_orders WHERE status <> 'Cancelled'), l AS (SELECT DISTINCT * FROM order_lines),
+cg AS (SELECT p.category_id, sum(l.quantity * p.cost) AS cogs FROM l JOIN o ON o.order_id = l.order_id
+       JOIN products p ON p.product_id = l.product_id
+       WHERE o.order_date >= TIMESTAMP '2025-01-01' AND o.order_date < TIMESTAMP '2026-01-01' GROUP BY 1),
+sv AS (SELECT category_id, sum(stock_quantity * cost) AS stock_value FROM products GROUP BY 1)
+SELECT c.category_id, c.name AS category_name, coalesce(cg.cogs, 0) AS cogs, coalesce(sv.stock_value, 0) AS stock_value,
+       coalesce(cg.cogs, 0)::DOUBLE / nullif(coalesce(sv.stock_value, 0), 0) AS turnover
+FROM categories c LEFT JOIN cg USING (category_id) LEFT JOIN sv USING (category_id)
+"""
+
+SEGMENT_CONTRIBUTION_SQL = """
+WITH o AS (SELECT DISTINCT * FROM retail_orders WHERE status <> 'Cancelled'),
+l AS (SELECT DISTINCT *, round(quantity * unit_price * (100 - discount_percent) * 0.01, 2) AS line_total FROM order_lines),
+s AS (SELECT c.customer_segment, sum(l.line_total) AS revenue, sum(l.quantity * p.cost) AS cost
+      FROM l JOIN o ON o.order_id = l.order_id JOIN customers c ON c.customer_id = o.customer_id
+      JOIN products p ON p.product_id = l.product_id GROUP BY 1),
+n AS (SELECT customer_segment, count(*) AS customers FROM customers GROUP BY 1)
+SELECT n.customer_segment, n.customers, coalesce(s.revenue, 0) AS revenue, coalesce(s.cost, 0) AS cost,
+       coalesce(s.revenue, 0) - coalesce(s.cost, 0) AS margin, n.customers::DOUBLE / sum(n.customers) OVER () AS customer_share,
+       coalesce(s.revenue, 0)::DOUBLE / sum(coalesce(s.revenue, 0)) OVER () AS revenue_share
+FROM n LEFT JOIN s ON s.customer_segment IS NOT DISTINCT FROM n.customer_segment
+"""
+
+ALERT_REVENUE_DROP_SQL = """
+WITH o AS (SELECT DISTINCT * FROM retail_orders WHERE status <> 'Cancelled'),
+w AS (SELECT date_trunc('week', order_date)::DATE AS week_start, sum(total_amount) AS rev FROM o GROUP BY 1),
+weeks AS (SELECT unnest(generate_series((SELECT min(week_start) FROM w), date_trunc('week', DATE '2026-01-01')::DATE - 7,
+                 INTERVAL 7 DAY))::DATE AS week_start),
+f AS (SELECT weeks.week_start, coalesce(w.rev, 0) AS weekly_revenue FROM weeks LEFT JOIN w USING (week_start))
+SELECT f.week_start, f.weekly_revenue, p.weekly_revenue AS previous_week_revenue,
+       f.weekly_revenue < 0.9 * p.weekly_revenue AS alert,
+       CASE WHEN f.weekly_revenue < 0.9 * p.weekly_revenue THEN 'high' END AS severity
+FROM f JOIN f p ON p.week_start = f.week_start - 7
+"""
+
+ALERT_CUSTOMER_CHURN_SQL = """
+WITH o AS (SELECT DISTINCT * FROM retail_orders WHERE status <> 'Cancelled'
+           AND order_date >= TIMESTAMP '2026-01-01' - INTERVAL 60 DAY AND order_date < TIMESTAMP '2026-01-01')
+SELECT TIMESTAMP '2026-01-01' AS as_of,
+       count(DISTINCT CASE WHEN order_date >= TIMESTAMP '2026-01-01' - INTERVAL 30 DAY THEN customer_id END) AS active_customers_30d,
+       count(DISTINCT customer_id) AS active_customers_60d,
+       count(DISTINCT CASE WHEN order_date >= TIMESTAMP '2026-01-01' - INTERVAL 30 DAY THEN customer_id END)
+         < 0.95 * count(DISTINCT customer_id) AS alert,
+       CASE WHEN count(DISTINCT CASE WHEN order_date >= TIMESTAMP '2026-01-01' - INTERVAL 30 DAY THEN customer_id END)
+         < 0.95 * count(DISTINCT customer_id) THEN 'medium' END AS severity
+FROM o
+"""

@@ -147,3 +147,26 @@ def append_audit_log(spark: SparkSession, source, target: str | None = None) ->
     append_log_batches(spark, t.raw("audit_log"), target)
     out = spark.read.parquet(target)
     return conform(out, AUDIT_LOG_COLUMNS + ", batch_day date")
+
+
+# Reference SQL (DuckDB) for the tests.
+CONVERSATION_HISTORY_SQL = """
+SELECT * FROM audit_log WHERE agent_name = 'assistant-main' ORDER BY created_at DESC, request_id DESC, log_type DESC
+"""
+
+USAGE_METRICS_SQL = """
+WITH r AS (
+  SELECT request_id,
+         min(created_at) FILTER (WHERE log_type = 'REQUEST') AS req_at,
+         min(created_at) FILTER (WHERE log_type = 'RESPONSE') AS resp_at,
+         max(CASE WHEN log_type = 'REQUEST' THEN try(json_extract_string(request_context, '$.user')) END) AS usr,
+         max(CASE WHEN log_type = 'RESPONSE' AND try(json_extract_string(response_data, '$.status')) = 'error' THEN 1 END) AS err,
+         min(CASE WHEN log_type = 'REQUEST' THEN lower(trim(request_message)) END) AS q
+  FROM audit_log GROUP BY request_id HAVING req_at IS NOT NULL),
+d AS (SELECT req_at::DATE AS day, count(*) AS requests, count(DISTINCT usr) AS active_users,
+             avg(epoch_us(resp_at) - epoch_us(req_at)) / 1e6 AS mean_response_seconds, count(err) AS errors,
+             count(*) FILTER (WHERE resp_at IS NULL) AS unanswered FROM r GROUP BY 1),
+t AS (SELECT req_at::DATE AS day, q, count(*) AS n FROM r WHERE q IS NOT NULL GROUP BY 1, 2),
+top AS (SELECT day, q AS top_question FROM (SELECT *, row_number() OVER (PARTITION BY day ORDER BY n DESC, q) AS k FROM t) WHERE k = 1)
+SELECT d.*, top.top_question FROM d LEFT JOIN top USING (day)
+"""

@@ -533,3 +533,173 @@ def store_comparison(
         "store_id bigint, store_name string, region string, store_type string, total_orders bigint, "
         "revenue decimal(22,2), avg_order_value double, rank int, gap_to_mean double",
     )
+
+
+# Reference SQL (DuckDB) for the tests: each states what its query returns with default parameters.
+_LINES = """
+WITH o AS (SELECT DISTINCT * FROM retail_orders),
+l AS (SELECT DISTINCT *, round(quantity * unit_price * (100 - discount_percent) * 0.01, 2) AS line_total
+      FROM order_lines)
+"""
+
+MONTH_TOP_PRODUCTS_SQL = _LINES + """
+, g AS (SELECT p.product_id, p.name AS product_name, c.name AS category_name, p.brand,
+               count(DISTINCT o.order_id) AS orders, sum(l.quantity)::BIGINT AS units, sum(l.line_total) AS revenue,
+               sum(l.unit_price)::DOUBLE / count(l.unit_price) AS avg_price,
+               round((sum(l.unit_price) - p.cost * count(l.unit_price)) * 100.0 / sum(l.unit_price), 2)::DOUBLE AS margin_pct
+        FROM l JOIN products p ON p.product_id = l.product_id JOIN categories c ON c.category_id = p.category_id
+        JOIN o ON o.order_id = l.order_id
+        WHERE o.status <> 'Cancelled' AND o.order_date >= TIMESTAMP '2024-03-01' AND o.order_date < TIMESTAMP '2024-04-01'
+        GROUP BY p.product_id, p.name, c.name, p.brand, p.cost)
+SELECT row_number() OVER (ORDER BY revenue DESC NULLS LAST, product_id)::INT AS rank, *
+FROM g ORDER BY revenue DESC NULLS LAST, product_id LIMIT 20
+"""
+
+LAPSED_PREMIUM_CUSTOMERS_SQL = """
+WITH o AS (SELECT DISTINCT * FROM retail_orders WHERE status <> 'Cancelled')
+SELECT c.customer_id, c.first_name || ' ' || c.last_name AS customer_name, c.email, c.city, sum(o.total_amount) AS spend,
+       count(DISTINCT o.order_id) AS orders, max(o.order_date) AS last_order,
+       (DATE '2026-01-01' - max(o.order_date)::DATE)::INT AS idle_days
+FROM customers c JOIN o ON o.customer_id = c.customer_id WHERE c.customer_segment = 'Premium'
+GROUP BY c.customer_id, c.first_name, c.last_name, c.email, c.city
+HAVING max(o.order_date) < TIMESTAMP '2025-11-01' AND sum(o.total_amount) > 1000
+ORDER BY spend DESC, customer_id
+"""
+
+STORE_SNAPSHOT_SQL = """
+WITH o AS (SELECT DISTINCT * FROM retail_orders)
+SELECT s.store_id, s.name AS store_name, count(DISTINCT o.order_id) AS orders, count(DISTINCT o.customer_id) AS customers,
+       sum(o.total_amount) AS revenue, sum(o.total_amount)::DOUBLE / count(o.total_amount) AS avg_basket,
+       CASE WHEN s.surface_m2 <> 0 THEN sum(o.total_amount)::DOUBLE / s.surface_m2 END AS revenue_per_m2
+FROM stores s JOIN o ON o.store_id = s.store_id
+WHERE s.name LIKE '%Paris%' AND o.order_date >= TIMESTAMP '2025-10-01'
+GROUP BY s.store_id, s.name, s.surface_m2
+"""
+
+STORE_PEAK_HOURS_SQL = """
+WITH o AS (SELECT DISTINCT * FROM retail_orders)
+SELECT hour(o.order_date)::INT AS hour, count(DISTINCT o.order_id) AS orders, sum(o.total_amount) AS revenue,
+       sum(o.total_amount)::DOUBLE / count(o.total_amount) AS avg_basket
+FROM o JOIN stores s ON s.store_id = o.store_id
+WHERE s.name LIKE '%Paris%' AND o.order_date >= TIMESTAMP '2025-12-01' GROUP BY ALL
+"""
+
+STOCKOUT_RISK_SQL = """
+WITH o AS (SELECT DISTINCT * FROM retail_orders WHERE status <> 'Cancelled'), l AS (SELECT DISTINCT * FROM order_lines),
+g AS (SELECT p.product_id, p.name AS product_name, p.stock_quantity, sum(l.quantity) AS q, count(l.quantity) AS n
+      FROM l JOIN o ON o.order_id = l.order_id JOIN products p ON p.product_id = l.product_id
+      WHERE o.order_date >= TIMESTAMP '2026-01-01' - INTERVAL 30 DAY GROUP BY ALL)
+SELECT product_id, product_name, stock_quantity,
+       ((2 * q * 100 + n) // (2 * n)) / 100.0 AS velocity,
+       ((2 * stock_quantity * n * 10 + q) // (2 * q)) / 10.0 AS cover
+FROM g WHERE q > 0 AND stock_quantity * n <= 14 * q
+ORDER BY stock_quantity * n / q, product_id
+"""
+
+BRAND_PROFITABILITY_SQL = _LINES + """
+, g AS (SELECT c.category_id, c.name AS category_name, p.brand, count(DISTINCT o.order_id) AS orders,
+               sum(l.quantity)::BIGINT AS units, sum(l.line_total) AS revenue, sum(l.quantity * p.cost) AS cost
+        FROM l JOIN o ON o.order_id = l.order_id JOIN products p ON p.product_id = l.product_id
+        JOIN categories c ON c.category_id = p.category_id
+        WHERE o.status = 'Delivered' AND o.order_date >= TIMESTAMP '2025-07-01' GROUP BY ALL)
+SELECT *, revenue - cost AS profit, round((revenue - cost) * 100.0 / revenue, 2)::DOUBLE AS margin_pct
+FROM g WHERE revenue > 10000 ORDER BY profit DESC, category_id, brand
+"""
+
+STORES_OF_TYPE_SQL = """
+WITH o AS (SELECT DISTINCT * FROM retail_orders)
+SELECT s.store_id, s.name AS store_name, s.city, sum(o.total_amount) AS revenue, count(DISTINCT o.customer_id) AS customers,
+       sum(o.total_amount)::DOUBLE / count(o.total_amount) AS avg_order_value,
+       CASE WHEN count(o.order_id) > 0 THEN round(count(CASE WHEN o.status = 'Delivered' THEN 1 END) * 100.0
+            / count(o.order_id), 2)::DOUBLE END AS delivery_success_rate
+FROM stores s LEFT JOIN o ON o.store_id = s.store_id WHERE s.store_type = 'Flagship'
+GROUP BY s.store_id, s.name, s.city ORDER BY revenue DESC NULLS LAST, store_id
+"""
+
+TOP_REGIONS_SQL = _LINES + """
+, g AS (SELECT s.region, sum(l.line_total) AS revenue, count(DISTINCT o.order_id) AS orders
+        FROM l JOIN o ON o.order_id = l.order_id JOIN stores s ON s.store_id = o.store_id
+        WHERE o.status <> 'Cancelled' AND o.order_date >= TIMESTAMP '2025-01-01' AND o.order_date < TIMESTAMP '2026-01-01'
+          AND s.region IS NOT NULL GROUP BY ALL)
+SELECT row_number() OVER (ORDER BY revenue DESC, region)::INT AS rank, region, revenue, orders
+FROM g ORDER BY revenue DESC, region LIMIT 3
+"""
+
+TOP_CUSTOMER_PROFILE_SQL = """
+WITH o AS (SELECT DISTINCT * FROM retail_orders),
+s AS (SELECT c.customer_id, c.first_name || ' ' || c.last_name AS customer_name, c.city, c.customer_segment,
+             sum(o.total_amount) AS spend, count(DISTINCT o.order_id) AS order_count
+      FROM customers c JOIN o ON o.customer_id = c.customer_id GROUP BY ALL ORDER BY spend DESC, customer_id LIMIT 1)
+SELECT row_number() OVER (ORDER BY o.order_date DESC, o.order_id DESC)::INT AS recent_rank, s.*, o.order_id, o.order_date,
+       o.total_amount, o.status
+FROM s JOIN o ON o.customer_id = s.customer_id ORDER BY o.order_date DESC, o.order_id DESC LIMIT 5
+"""
+
+CITY_BEST_VS_NATIONAL_SQL = """
+WITH o AS (SELECT DISTINCT * FROM retail_orders),
+pc AS (SELECT c.customer_id, c.first_name || ' ' || c.last_name AS customer_name, c.city, c.region, sum(o.total_amount) AS spend
+       FROM customers c JOIN o ON o.customer_id = c.customer_id GROUP BY ALL),
+best AS (SELECT * FROM pc WHERE city = 'Lyon' ORDER BY spend DESC, customer_id LIMIT 1)
+SELECT b.city, b.customer_id, b.customer_name, b.spend, b.region,
+       (SELECT sum(spend) FROM pc WHERE pc.region = b.region) AS region_revenue,
+       (SELECT sum(spend) FROM pc) AS national_revenue,
+       (SELECT sum(spend) FROM pc WHERE pc.region = b.region)::DOUBLE / (SELECT sum(spend) FROM pc) AS share
+FROM best b
+"""
+
+CANCELLED_ORDERS_SQL = """
+SELECT DISTINCT order_id, customer_id, store_id, order_date, total_amount, discount_amount, tax_amount, payment_method
+FROM retail_orders WHERE status = 'Cancelled'
+"""
+
+BASKET_AFFINITY_SQL = """
+WITH o AS (SELECT DISTINCT order_id FROM retail_orders WHERE status <> 'Cancelled'),
+b AS (SELECT DISTINCT l.order_id, p.category_id FROM order_lines l JOIN o ON o.order_id = l.order_id
+      JOIN products p ON p.product_id = l.product_id),
+n AS (SELECT count(DISTINCT order_id) AS n FROM b),
+c AS (SELECT category_id, count(*) AS cnt FROM b GROUP BY category_id),
+pairs AS (SELECT x.category_id AS category_a, y.category_id AS category_b, count(*) AS orders_both
+          FROM b x JOIN b y ON x.order_id = y.order_id AND x.category_id <> y.category_id GROUP BY ALL)
+SELECT category_a, category_b, ca.cnt AS orders_a, cb.cnt AS orders_b, orders_both,
+       orders_both::DOUBLE / ca.cnt AS confidence, (orders_both::DOUBLE / ca.cnt) / (cb.cnt::DOUBLE / n.n) AS lift
+FROM pairs JOIN c ca ON ca.category_id = category_a JOIN c cb ON cb.category_id = category_b, n
+"""
+
+FOLLOW_ON_PURCHASE_SQL = """
+WITH o AS (SELECT DISTINCT * FROM retail_orders WHERE status <> 'Cancelled'),
+p AS (SELECT DISTINCT o.customer_id, pr.category_id, o.order_date FROM order_lines l JOIN o ON o.order_id = l.order_id
+      JOIN products pr ON pr.product_id = l.product_id),
+buyers AS (SELECT category_id, count(DISTINCT customer_id) AS buyers_a FROM p GROUP BY category_id),
+f AS (SELECT a.category_id AS category_a, b.category_id AS category_b, count(DISTINCT a.customer_id) AS followers
+      FROM p a JOIN p b ON a.customer_id = b.customer_id AND a.category_id <> b.category_id
+       AND b.order_date > a.order_date AND b.order_date <= a.order_date + INTERVAL 720 HOUR GROUP BY ALL)
+SELECT category_a, category_b, buyers_a, followers, followers::DOUBLE / buyers_a AS share
+FROM f JOIN buyers ON buyers.category_id = f.category_a
+"""
+
+DORMANT_STOCK_SQL = """
+WITH o AS (SELECT DISTINCT * FROM retail_orders WHERE status <> 'Cancelled'), l AS (SELECT DISTINCT * FROM order_lines),
+s AS (SELECT l.product_id, o.order_date FROM l JOIN o ON o.order_id = l.order_id)
+SELECT p.product_id, p.name AS product_name, p.stock_quantity, p.cost, p.stock_quantity * p.cost AS stock_value,
+       (SELECT max(order_date) FROM s WHERE s.product_id = p.product_id) AS last_sale_date
+FROM products p WHERE p.stock_quantity > 0 AND NOT EXISTS (
+  SELECT 1 FROM s WHERE s.product_id = p.product_id
+   AND s.order_date >= TIMESTAMP '2026-01-01' - INTERVAL 90 DAY AND s.order_date < TIMESTAMP '2026-01-01')
+"""
+
+SALES_ANALYSIS_SQL = """
+WITH o AS (SELECT DISTINCT * FROM retail_orders WHERE status <> 'Cancelled')
+SELECT date_trunc('month', order_date)::DATE AS period_start, count(*) AS orders, count(DISTINCT customer_id) AS customers,
+       sum(total_amount) AS revenue, sum(total_amount)::DOUBLE / count(*) AS avg_order_value
+FROM o GROUP BY ALL
+"""
+
+STORE_COMPARISON_SQL = """
+WITH o AS (SELECT DISTINCT * FROM retail_orders),
+g AS (SELECT s.store_id, s.name AS store_name, s.region, s.store_type, count(o.order_id) AS total_orders,
+             sum(o.total_amount) AS revenue, sum(o.total_amount)::DOUBLE / count(o.total_amount) AS avg_order_value
+      FROM stores s LEFT JOIN o ON o.store_id = s.store_id GROUP BY ALL)
+SELECT *, row_number() OVER (ORDER BY revenue DESC NULLS LAST, store_id)::INT AS rank,
+       revenue::DOUBLE - avg(revenue::DOUBLE) OVER () AS gap_to_mean
+FROM g
+"""

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import pytest
 
-from comptoir.plans import marts, measures, rankings, reports, views
+from comptoir.operators import governance, quality
+from comptoir.plans import analyses, logs, marts, measures, rankings, reports, scenarios, views
 from conftest import assert_same_rows, duck
 
 CASES = [
@@ -50,6 +51,43 @@ CASES = [
     ("report_aov_frequency", reports.report_aov_frequency, reports.REPORT_AOV_FREQUENCY_SQL),
     ("report_store_matrix", reports.report_store_matrix, reports.REPORT_STORE_MATRIX_SQL),
     ("report_category_month", reports.report_category_month, reports.REPORT_CATEGORY_MONTH_SQL),
+    ("month_top_products", scenarios.month_top_products, scenarios.MONTH_TOP_PRODUCTS_SQL),
+    ("lapsed_premium_customers", scenarios.lapsed_premium_customers, scenarios.LAPSED_PREMIUM_CUSTOMERS_SQL),
+    ("store_snapshot", scenarios.store_snapshot, scenarios.STORE_SNAPSHOT_SQL),
+    ("store_peak_hours", scenarios.store_peak_hours, scenarios.STORE_PEAK_HOURS_SQL),
+    ("stockout_risk", scenarios.stockout_risk, scenarios.STOCKOUT_RISK_SQL),
+    ("brand_profitability", scenarios.brand_profitability, scenarios.BRAND_PROFITABILITY_SQL),
+    ("stores_of_type", scenarios.stores_of_type, scenarios.STORES_OF_TYPE_SQL),
+    ("top_regions", scenarios.top_regions, scenarios.TOP_REGIONS_SQL),
+    ("top_customer_profile", scenarios.top_customer_profile, scenarios.TOP_CUSTOMER_PROFILE_SQL),
+    ("city_best_vs_national", scenarios.city_best_vs_national, scenarios.CITY_BEST_VS_NATIONAL_SQL),
+    ("cancelled_orders", scenarios.cancelled_orders, scenarios.CANCELLED_ORDERS_SQL),
+    ("basket_affinity", scenarios.basket_affinity, scenarios.BASKET_AFFINITY_SQL),
+    ("follow_on_purchase", scenarios.follow_on_purchase, scenarios.FOLLOW_ON_PURCHASE_SQL),
+    ("dormant_stock", scenarios.dormant_stock, scenarios.DORMANT_STOCK_SQL),
+    ("sales_analysis", scenarios.sales_analysis, scenarios.SALES_ANALYSIS_SQL),
+    ("store_comparison", scenarios.store_comparison, scenarios.STORE_COMPARISON_SQL),
+    ("kpi_dashboard", analyses.kpi_dashboard, analyses.KPI_DASHBOARD_SQL),
+    ("trend_analysis", analyses.trend_analysis, analyses.TREND_ANALYSIS_SQL),
+    ("comparative_analysis", analyses.comparative_analysis, analyses.COMPARATIVE_ANALYSIS_SQL),
+    ("cohort_analysis", analyses.cohort_analysis, analyses.COHORT_ANALYSIS_SQL),
+    ("revenue_growth", analyses.revenue_growth, analyses.REVENUE_GROWTH_SQL),
+    ("customer_acquisition_cost", analyses.customer_acquisition_cost, analyses.CUSTOMER_ACQUISITION_COST_SQL),
+    ("inventory_turnover", analyses.inventory_turnover, analyses.INVENTORY_TURNOVER_SQL),
+    ("segment_contribution", analyses.segment_contribution, analyses.SEGMENT_CONTRIBUTION_SQL),
+    ("alert_revenue_drop", analyses.alert_revenue_drop, analyses.ALERT_REVENUE_DROP_SQL),
+    ("alert_customer_churn", analyses.alert_customer_churn, analyses.ALERT_CUSTOMER_CHURN_SQL),
+    ("check_unique", quality.check_unique, quality.CHECK_UNIQUE_SQL),
+    ("check_foreign_keys", quality.check_foreign_keys, quality.CHECK_FOREIGN_KEYS_SQL),
+    ("check_not_null", quality.check_not_null, quality.CHECK_NOT_NULL_SQL),
+    ("check_lengths", quality.check_lengths, quality.CHECK_LENGTHS_SQL),
+    ("check_domains", quality.check_domains, quality.CHECK_DOMAINS_SQL),
+    ("dataset_profile", quality.dataset_profile, quality.DATASET_PROFILE_SQL),
+    ("rows_for_store_manager", governance.rows_for_store_manager, governance.ROWS_FOR_STORE_MANAGER_SQL),
+    ("rows_for_regional_manager", governance.rows_for_regional_manager, governance.ROWS_FOR_REGIONAL_MANAGER_SQL),
+    ("aggregate_only_export", governance.aggregate_only_export, governance.AGGREGATE_ONLY_EXPORT_SQL),
+    ("conversation_history", logs.conversation_history, logs.CONVERSATION_HISTORY_SQL),
+    ("usage_metrics", logs.usage_metrics, logs.USAGE_METRICS_SQL),
 ]
 
 
