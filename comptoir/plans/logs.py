@@ -13,6 +13,7 @@ from comptoir.functions.expressions import conform
 from comptoir.sources.schema import AUDIT_LOG
 from comptoir.sources.tables import load_tables
 from comptoir.session import work_dir
+from comptoir.sources.month_tables import months_in
 
 AUDIT_LOG_COLUMNS = AUDIT_LOG.ddl
 
@@ -120,12 +121,12 @@ def append_log_batches(spark: SparkSession, batch: DataFrame, target: str) -> in
     number of days appended.
     """
     rows = conform(batch, AUDIT_LOG_COLUMNS).withColumn("batch_day", F.to_date("created_at"))
-    try:
-        done = spark.read.parquet(target).select("batch_day").distinct()
+    done_days = months_in(spark, target, "batch_day")
+    if done_days:
+        done = spark.createDataFrame([(d,) for d in done_days], "batch_day string").select(
+            F.col("batch_day").cast("date").alias("batch_day")
+        )
         rows = rows.join(F.broadcast(done), "batch_day", "left_anti")
-    except Exception as exc:
-        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc) and "UNABLE_TO_INFER_SCHEMA" not in str(exc):
-            raise
     days = rows.select("batch_day").distinct().count()
     if days:
         rows.sortWithinPartitions("batch_day", "created_at").write.mode("append").partitionBy(

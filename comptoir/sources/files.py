@@ -134,19 +134,20 @@ def write_clustered(df: DataFrame, spec: TableSpec, path: str, fmt: str = "parqu
 
 
 def _load(spark: SparkSession, spec: TableSpec, raw: DataFrame, target: str, trim: bool) -> tuple[int, int, int]:
+    """Write accepted rows clustered and rejected rows to quarantine; count both from the written files.
+
+    The counts come from the Parquet footers of the written files, since a
+    range-partitioned write runs its input once more to sample the keys.
+    """
     typed = typed_rows(raw, spec, trim)
-    obs = Observation()
-    counted = typed.observe(
-        obs, F.count(F.lit(1)).alias("read"), F.count(F.when(F.col("_rejected"), 1)).alias("rejected")
-    )
-    good = with_line_total(counted.where(~F.col("_rejected")).drop("_rejected"), spec)
-    write_clustered(good, spec, f"{target}/{spec.name}")
-    m = obs.get
-    n_read, n_bad = int(m["read"]), int(m["rejected"])
-    if n_bad:
-        quarantine = typed_rows(raw, spec, trim).where(F.col("_rejected"))
-        quarantine.drop("_rejected").write.mode("overwrite").parquet(f"{target}/_quarantine/{spec.name}")
-    return n_read, n_read - n_bad, n_bad
+    good = with_line_total(typed.where(~F.col("_rejected")).drop("_rejected"), spec)
+    loaded_path = f"{target}/{spec.name}"
+    quarantine_path = f"{target}/_quarantine/{spec.name}"
+    write_clustered(good, spec, loaded_path)
+    typed.where(F.col("_rejected")).drop("_rejected").write.mode("overwrite").parquet(quarantine_path)
+    n_loaded = spark.read.parquet(loaded_path).count()
+    n_bad = spark.read.parquet(quarantine_path).count()
+    return n_loaded + n_bad, n_loaded, n_bad
 
 
 def read_csv_table(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
