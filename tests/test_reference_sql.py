@@ -96,6 +96,17 @@ def con(sf001):
     return duck(sf001)
 
 
+@pytest.fixture(scope="module")
+def odd_con(odd):
+    return duck(odd)
+
+
 @pytest.mark.parametrize("name,fn,sql", CASES, ids=[c[0] for c in CASES])
 def test_query_matches_reference_sql(spark, sf001, con, name, fn, sql):
     assert_same_rows(fn(spark, sf001), con, sql)
+
+
+@pytest.mark.parametrize("name,fn,sql", CASES, ids=[c[0] for c in CASES])
+def test_query_matches_reference_sql_on_odd_rows(spark, odd, odd_con, name, fn, sql):
+    """The small tables with nulls, repeated rows and repeated keys."""
+    assert_same_rows(fn(spark, odd), odd_con, sql)
