@@ -71,7 +71,7 @@ def export_tables(spark: SparkSession, source, target: str | None = None, fmt: s
                     "escape", '"'
                 ).option("nullValue", "").option("emptyValue", '""').option("encoding", "UTF-8").option(
                     "dateFormat", "yyyy-MM-dd"
-                ).csv(path),
+                ).option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path),
             )
         elif fmt == "json":
             n = _write_counted(
@@ -96,6 +96,27 @@ def export_tables_json(spark: SparkSession, source, target: str | None = None) -
     return export_tables(spark, source, target, "json")
 
 
+def read_export(spark: SparkSession, path: str, spec: TableSpec, fmt: str = "csv") -> DataFrame:
+    """Read one exported table back with its declared schema (nulls and empty strings kept apart)."""
+    reader = spark.read.schema(spec.ddl).option("timestampNTZFormat", TS_FORMAT + "[.SSSSSS]").option(
+        "dateFormat", "yyyy-MM-dd"
+    ).option("mode", "FAILFAST")
+    if fmt == "csv":
+        # A quoted empty field is an empty string, an unquoted one is null: read the former as a
+        # marker that cannot occur in data, then turn the marker back into "".
+        marker = "\u0000empty\u0000"
+        df = reader.option("header", True).option("quote", '"').option("escape", '"').option(
+            "multiLine", True
+        ).option("emptyValue", marker).csv(path)
+        return df.select(
+            *[
+                F.when(F.col(n) == marker, F.lit("")).otherwise(F.col(n)).alias(n) if t == "string" else F.col(n)
+                for n, t in spec.columns
+            ]
+        )
+    return reader.json(path)
+
+
 def typed_rows(raw: DataFrame, spec: TableSpec, trim: bool = True) -> DataFrame:
     """Cast text fields to the declared types, with a ``_rejected`` flag.
 
