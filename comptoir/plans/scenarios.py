@@ -21,6 +21,7 @@ from comptoir.functions.expressions import (
 )
 from comptoir.plans.marts import live_order_lines
 from comptoir.plans.views import customer_analysis, product_sales, store_performance
+from comptoir.session import ensure_checkpoint_dir
 from comptoir.sources.tables import load_tables
 
 DEFAULT_AS_OF = "2026-01-01"
@@ -377,19 +378,24 @@ def follow_on_purchase(spark: SparkSession, source, days: int = 30) -> DataFrame
     span = p.withColumn("bucket", F.floor(F.col("us") / F.lit(width)).cast("bigint")).groupBy(
         "customer_id", "category_id", "bucket"
     ).agg(F.min("us").alias("lo"), F.max("us").alias("hi"))
-    a = span.select("customer_id", F.col("category_id").alias("category_a"), "bucket",
-                    F.col("lo").alias("a_lo"), F.col("hi").alias("a_hi"))
+    # The summary feeds three branches; write it once to the shared checkpoint folder.
+    ensure_checkpoint_dir(spark)
+    span = span.checkpoint()
+    # Each A summary meets the B summaries of its own bucket (shift 0) and of the next one (shift 1).
+    a = span.select(
+        "customer_id", F.col("category_id").alias("category_a"), F.col("lo").alias("a_lo"), F.col("hi").alias("a_hi"),
+        F.explode(F.array(F.lit(0), F.lit(1))).alias("shift"), "bucket",
+    ).withColumn("bucket", F.col("bucket") + F.col("shift"))
     b = span.select("customer_id", F.col("category_id").alias("category_b"), "bucket",
                     F.col("lo").alias("b_lo"), F.col("hi").alias("b_hi"))
-    same = a.join(b, ["customer_id", "bucket"]).where(
-        (F.col("category_a") != F.col("category_b")) & (F.col("b_hi") > F.col("a_lo"))
-    ).select("category_a", "category_b", "customer_id")
-    a_prev = a.withColumn("bucket", F.col("bucket") + 1)
-    across = a_prev.join(b, ["customer_id", "bucket"]).where(
-        (F.col("category_a") != F.col("category_b")) & (F.col("b_lo") - F.col("a_hi") <= F.lit(width))
-    ).select("category_a", "category_b", "customer_id")
+    follows = F.when(F.col("shift") == 0, F.col("b_hi") > F.col("a_lo")).otherwise(
+        F.col("b_lo") - F.col("a_hi") <= F.lit(width)
+    )
     followers = (
-        same.unionByName(across).distinct()
+        a.join(b, ["customer_id", "bucket"])
+        .where((F.col("category_a") != F.col("category_b")) & follows)
+        .select("category_a", "category_b", "customer_id")
+        .distinct()
         .groupBy("category_a", "category_b").agg(F.count(F.lit(1)).alias("followers"))
     )
     buyers = span.groupBy(F.col("category_id").alias("category_a")).agg(
