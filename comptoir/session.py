@@ -76,3 +76,48 @@ def local_path(path: str) -> str:
         while path.startswith("//"):
             path = path[1:]
     return os.path.abspath(path)
+
+
+#: Target bytes of input per task and per shuffle partition on a cluster.
+TARGET_PARTITION_BYTES = 256 * 1024 * 1024
+
+
+def input_bytes(spark: SparkSession, root: str, tables: tuple[str, ...] = ("retail_orders", "order_lines")) -> int:
+    """Bytes on storage of the given tables under ``root`` (a listing, no scan)."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    total = 0
+    for t in tables:
+        p = jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/{t}.parquet")
+        fs = p.getFileSystem(conf)
+        if fs.exists(p):
+            total += fs.getContentSummary(p).getLength()
+    return int(total)
+
+
+def scale_settings(fact_bytes: int, cores: int, target_bytes: int = TARGET_PARTITION_BYTES) -> dict[str, str]:
+    """Shuffle and scan settings sized for ``fact_bytes`` of Parquet facts on ``cores`` task slots.
+
+    Compressed Parquet grows several times once decoded, so shuffle partitions
+    are sized on three times the stored bytes; adaptive execution then merges
+    small partitions and splits skewed ones.
+    """
+    partitions = max(cores, -(-3 * fact_bytes // target_bytes))
+    partitions = max(cores, -(-partitions // cores) * cores)
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_bytes // 2),
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.files.maxPartitionBytes": str(target_bytes // 2),
+        "spark.sql.autoBroadcastJoinThreshold": str(64 * 1024 * 1024),
+    }
+
+
+def apply_scale_settings(spark: SparkSession, root: str, cores: int) -> dict[str, str]:
+    """Size the session's shuffle and scan settings for the fact tables under ``root``."""
+    settings = scale_settings(input_bytes(spark, root), cores)
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    return settings
