@@ -450,17 +450,18 @@ def weekly_live_revenue(orders: DataFrame) -> DataFrame:
     )
 
 
-def revenue_drop_alerts(weekly: DataFrame, first_week, last_week, ratio_: float = 0.9) -> DataFrame:
-    """Zero-filled weeks from first_week to last_week compared with the week before.
+def revenue_drop_alerts(weekly: DataFrame, bounds: DataFrame, ratio_: float = 0.9) -> DataFrame:
+    """Zero-filled weeks between ``bounds``' ``first`` and ``last`` compared with the week before.
 
-    One row per week except the first; ``alert`` when revenue is below
-    ``ratio_`` × the previous week's.
+    ``bounds`` is a one-row DataFrame, so the week list is made on the
+    executors. One row per week except the first; ``alert`` when revenue is
+    below ``ratio_`` × the previous week's.
     """
-    weeks = weekly.sparkSession.range(1).select(
+    weeks = bounds.select(
         F.explode(
-            F.when(first_week <= last_week, F.sequence(first_week, last_week, F.expr("INTERVAL 7 DAYS"))).otherwise(
-                F.array()
-            )
+            F.when(
+                F.col("first") <= F.col("last"), F.sequence("first", "last", F.expr("INTERVAL 7 DAYS"))
+            ).otherwise(F.array().cast("array<date>"))
         ).alias("week_start")
     )
     filled = weeks.join(weekly, "week_start", "left").withColumn(
@@ -481,17 +482,17 @@ def revenue_drop_alerts(weekly: DataFrame, first_week, last_week, ratio_: float
 
 
 def alert_revenue_drop(spark: SparkSession, source, as_of: str = DEFAULT_AS_OF, ratio_: float = 0.9) -> DataFrame:
-    """High-severity flag on each complete week whose live revenue drops below 90% of the week before."""
+    """High-severity flag on each complete week whose live revenue drops below 90% of the week before.
+
+    Weeks run from the week of the first live order to the last week ending
+    on or before ``as_of``; weeks without orders count 0.
+    """
     t = load_tables(spark, source)
     o = t.order_cols("order_date", "status", "total_amount")
     weekly = weekly_live_revenue(o)
-    asof_date = F.to_date(ts_literal(as_of))
-    first = weekly.agg(F.min("week_start").alias("f")).first()
-    # The series bounds are two scalars; the last complete week ends on or before as_of.
-    last = F.date_sub(F.trunc(asof_date, "week"), 7)
-    if first is None or first["f"] is None:
-        return revenue_drop_alerts(weekly.limit(0), F.lit(None).cast("date"), F.lit(None).cast("date"), ratio_)
-    return revenue_drop_alerts(weekly, F.lit(first["f"]), last, ratio_)
+    last = F.date_sub(F.trunc(F.to_date(ts_literal(as_of)), "week"), 7)
+    bounds = weekly.agg(F.min("week_start").alias("first")).withColumn("last", last)
+    return revenue_drop_alerts(weekly, bounds, ratio_)
 
 
 def alert_customer_churn(spark: SparkSession, source, as_of: str = DEFAULT_AS_OF, ratio_: float = 0.95) -> DataFrame:

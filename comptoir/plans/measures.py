@@ -383,3 +383,115 @@ SELECT p.product_id, p.name AS product_name, p.price AS list_price,
        (sum(l.unit_price)::DOUBLE / count(l.unit_price)) / nullif(p.price::DOUBLE, 0) AS realization
 FROM l JOIN products p ON p.product_id = l.product_id GROUP BY p.product_id, p.name, p.price
 """
+
+
+#: Dimensions reachable from orders, with the column that computes each.
+ORDER_DIMENSIONS = {
+    "order_month": lambda: month_start("order_date"),
+    "order_year": lambda: F.year("order_date"),
+    "status": lambda: F.col("status"),
+    "store_id": lambda: F.col("store_id"),
+    "store_name": lambda: F.col("store_name"),
+    "store_city": lambda: F.col("store_city"),
+    "region": lambda: F.col("region"),
+    "store_type": lambda: F.col("store_type"),
+    "customer_segment": lambda: F.col("customer_segment"),
+    "customer_city": lambda: F.col("customer_city"),
+    "customer_country": lambda: F.col("customer_country"),
+}
+#: Dimensions reachable from lines only (through the product).
+LINE_DIMENSIONS = {
+    "product_id": lambda: F.col("product_id"),
+    "brand": lambda: F.col("brand"),
+    "category_id": lambda: F.col("category_id"),
+    "category_name": lambda: F.col("category_name"),
+}
+ORDER_MEASURES = ("revenue", "order_count", "avg_basket")
+LINE_MEASURES = ("units", "gross_revenue", "avg_unit_price", "avg_discount_percent")
+
+
+def measures_by(
+    spark: SparkSession,
+    source,
+    by: tuple[str, ...] = ("customer_segment", "order_month"),
+    measures: tuple[str, ...] = ORDER_MEASURES + LINE_MEASURES,
+) -> DataFrame:
+    """Order and line measures by any dimensions reachable from them, each aggregated at its own grain.
+
+    Order measures (revenue Σ total_amount, order count, average basket) are
+    aggregated on orders; line measures (units, gross revenue, mean unit price
+    and mean discount) on lines, which reach order dimensions through their
+    order. The two are full-joined on null-safe keys. Order measures cannot be
+    split by a product dimension (an order spans several products), which
+    raises ``ValueError``. All statuses count.
+    """
+    unknown = [d for d in by if d not in ORDER_DIMENSIONS and d not in LINE_DIMENSIONS]
+    if unknown:
+        raise ValueError(f"unknown dimensions: {unknown}")
+    want_orders = [m for m in measures if m in ORDER_MEASURES]
+    want_lines = [m for m in measures if m in LINE_MEASURES]
+    if want_orders and any(d in LINE_DIMENSIONS for d in by):
+        raise ValueError("order measures cannot be split by a product dimension")
+    t = load_tables(spark, source)
+    o = t.order_cols("customer_id", "store_id", "order_date", "status", "total_amount")
+    o = o.join(
+        t.dim("stores", "store_id", F.col("name").alias("store_name"), F.col("city").alias("store_city"),
+              "region", "store_type"),
+        "store_id", "left",
+    )
+    if any(d.startswith("customer_") for d in by):
+        o = o.join(
+            t.customers.select("customer_id", "customer_segment", F.col("city").alias("customer_city"),
+                               F.col("country").alias("customer_country")),
+            "customer_id", "left",
+        )
+    keys = [ORDER_DIMENSIONS[d]().alias(d) for d in by if d in ORDER_DIMENSIONS]
+    parts = []
+    if want_orders:
+        om = o.groupBy(*keys).agg(F.sum("total_amount").alias("revenue"), F.count(F.lit(1)).alias("order_count"))
+        parts.append(om.withColumn("avg_basket", ratio("revenue", "order_count")))
+    if want_lines:
+        ln = t.lines.join(o.select("order_id", *keys), "order_id")
+        if any(d in LINE_DIMENSIONS for d in by):
+            ln = ln.join(t.dim("products", "product_id", "brand", "category_id"), "product_id", "left").join(
+                t.dim("categories", "category_id", F.col("name").alias("category_name")), "category_id", "left"
+            )
+        lkeys = [F.col(d) for d in by]
+        parts.append(
+            ln.groupBy(*lkeys).agg(
+                F.sum("quantity").alias("units"),
+                F.sum(F.col("quantity").cast("decimal(10,0)") * F.col("unit_price")).alias("gross_revenue"),
+                mean("unit_price").alias("avg_unit_price"),
+                mean("discount_percent").alias("avg_discount_percent"),
+            )
+        )
+    out = parts[0]
+    if len(parts) == 2:
+        right = parts[1].select(*[F.col(d).alias(f"_r_{d}") for d in by], *LINE_MEASURES)
+        cond = None
+        for d in by:
+            c = out[d].eqNullSafe(right[f"_r_{d}"])
+            cond = c if cond is None else cond & c
+        j = out.join(right, cond, "full") if cond is not None else out.crossJoin(right)
+        present = F.col("order_count").isNotNull()
+        out = j.select(
+            *[F.when(present, F.col(d)).otherwise(F.col(f"_r_{d}")).alias(d) for d in by],
+            *ORDER_MEASURES, *LINE_MEASURES,
+        )
+    return out.select(*by, *[m for m in ORDER_MEASURES + LINE_MEASURES if m in measures])
+
+MEASURES_BY_SQL = """
+WITH o AS (SELECT o.*, c.customer_segment, date_trunc('month', o.order_date)::DATE AS order_month
+           FROM (SELECT DISTINCT * FROM retail_orders) o LEFT JOIN customers c ON c.customer_id = o.customer_id),
+l AS (SELECT DISTINCT * FROM order_lines),
+om AS (SELECT customer_segment, order_month, sum(total_amount) AS revenue, count(*) AS order_count FROM o GROUP BY ALL),
+lm AS (SELECT o.customer_segment, o.order_month, sum(l.quantity)::BIGINT AS units, sum(l.quantity * l.unit_price) AS gross_revenue,
+              sum(l.unit_price)::DOUBLE / count(l.unit_price) AS avg_unit_price,
+              sum(l.discount_percent)::DOUBLE / count(l.discount_percent) AS avg_discount_percent
+       FROM l JOIN o ON o.order_id = l.order_id GROUP BY ALL)
+SELECT CASE WHEN om.order_count IS NOT NULL THEN om.customer_segment ELSE lm.customer_segment END AS customer_segment,
+       coalesce(om.order_month, lm.order_month) AS order_month,
+       om.revenue, om.order_count, om.revenue::DOUBLE / om.order_count AS avg_basket, lm.units, lm.gross_revenue,
+       lm.avg_unit_price, lm.avg_discount_percent
+FROM om FULL JOIN lm ON om.customer_segment IS NOT DISTINCT FROM lm.customer_segment AND om.order_month = lm.order_month
+"""

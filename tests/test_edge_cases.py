@@ -218,3 +218,10 @@ def test_alert_weeks_are_zero_filled(spark):
     rows = [(str(r["week_start"]), float(r["weekly_revenue"]), r["alert"])
             for r in analyses.alert_revenue_drop(spark, t).orderBy("week_start").collect()]
     assert rows == [("2025-12-08", 0.0, True), ("2025-12-15", 95.0, False), ("2025-12-22", 0.0, True)]
+
+
+def test_order_measures_cannot_be_split_by_product(spark, small):
+    with pytest.raises(ValueError):
+        measures.measures_by(spark, small, by=("category_name",))
+    lines_only = measures.measures_by(spark, small, by=("category_name",), measures=("units",)).collect()
+    assert {r["category_name"]: r["units"] for r in lines_only} == {"Maison": 5}

@@ -41,6 +41,7 @@ CASES = [
     ("basket_by_segment", measures.basket_by_segment, measures.BASKET_BY_SEGMENT_SQL),
     ("tier_sales_trend", measures.tier_sales_trend, measures.TIER_SALES_TREND_SQL),
     ("price_realization", measures.price_realization, measures.PRICE_REALIZATION_SQL),
+    ("measures_by", measures.measures_by, measures.MEASURES_BY_SQL),
     ("bi_headline_measures", reports.bi_headline_measures, reports.BI_HEADLINE_MEASURES_SQL),
     ("revenue_growth_mom", reports.revenue_growth_mom, reports.REVENUE_GROWTH_MOM_SQL),
     ("customer_retention_monthly", reports.customer_retention_monthly, reports.CUSTOMER_RETENTION_MONTHLY_SQL),
