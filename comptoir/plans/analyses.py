@@ -495,17 +495,28 @@ def alert_revenue_drop(spark: SparkSession, source, as_of: str = DEFAULT_AS_OF,
     return revenue_drop_alerts(weekly, bounds, ratio_)
 
 
-def alert_customer_churn(spark: SparkSession, source, as_of: str = DEFAULT_AS_OF, ratio_: float = 0.95) -> DataFrame:
-    """Medium-severity churn alert when 30-day actives fall below 95% of 60-day actives."""
+def alert_customer_churn(
+    spark: SparkSession, source, as_of: str = DEFAULT_AS_OF, ratio_: float = 0.95, baseline: str = "nested"
+) -> DataFrame:
+    """Medium-severity churn alert when 30-day actives fall below 95% of 60-day actives.
+
+    ``baseline="nested"`` (default) compares with all actives of the last 60
+    days, which contain the last 30; ``baseline="previous_30d"`` compares
+    with the actives of the 30 days before them instead (reported in the
+    ``active_customers_60d`` column).
+    """
+    if baseline not in ("nested", "previous_30d"):
+        raise ValueError("baseline must be 'nested' or 'previous_30d'")
     t = load_tables(spark, source)
     asof = ts_literal(as_of)
     o = t.live_orders("customer_id", "order_date").where(
         (F.col("order_date") >= asof - F.expr("INTERVAL 60 DAYS")) & (F.col("order_date") < asof)
     )
     in30 = F.col("order_date") >= asof - F.expr("INTERVAL 30 DAYS")
+    base = F.col("customer_id") if baseline == "nested" else F.when(~in30, F.col("customer_id"))
     out = o.agg(
         F.count_distinct(F.when(in30, F.col("customer_id"))).alias("active_customers_30d"),
-        F.count_distinct("customer_id").alias("active_customers_60d"),
+        F.count_distinct(base).alias("active_customers_60d"),
     ).withColumn("as_of", asof)
     out = out.withColumn(
         "alert", F.col("active_customers_30d") < F.lit(ratio_) * F.col("active_customers_60d")

@@ -128,17 +128,21 @@ def store_peak_hours(spark: SparkSession, source, pattern: str = "%Paris%", as_o
     return conform(out, "hour int, orders bigint, revenue decimal(22,2), avg_basket double")
 
 
-def stockout_risk(spark: SparkSession, source, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+def stockout_risk(spark: SparkSession, source, as_of: str = DEFAULT_AS_OF, velocity: str = "per_line") -> DataFrame:
     """Products whose stock covers 14 days or less at the recent live velocity.
 
-    Velocity is the mean quantity per line over the last 30 days (the
-    definition the question uses for daily sales).
+    ``velocity="per_line"`` (default) is the mean quantity per line over the
+    last 30 days, the definition the question uses for daily sales;
+    ``velocity="per_day"`` is units sold per calendar day over those 30 days.
     """
+    if velocity not in ("per_line", "per_day"):
+        raise ValueError("velocity must be 'per_line' or 'per_day'")
     t = load_tables(spark, source)
     asof = ts_literal(as_of)
     o = t.live_orders("order_date").where(F.col("order_date") >= asof - F.expr("INTERVAL 30 DAYS"))
     agg = o.join(t.lines.select("order_id", "product_id", "quantity"), "order_id").groupBy("product_id").agg(
-        F.sum("quantity").alias("_q"), F.count("quantity").alias("_n")
+        F.sum("quantity").alias("_q"),
+        (F.count("quantity") if velocity == "per_line" else F.lit(30).cast("bigint")).alias("_n"),
     )
     p = t.dim("products", "product_id", F.col("name").alias("product_name"), "stock_quantity")
     j = agg.join(p, "product_id").where(F.col("_q") > 0)
