@@ -28,6 +28,9 @@ from comptoir.sources.schema import ALL_TABLES
 #: Largest row count of a dimension that is broadcast to every task.
 BROADCAST_MAX_ROWS = 1_000_000
 
+# Results of the dimension size checks of tables read from folders, for this process.
+_SIZE_CHECKS: dict[tuple[str, str, int], bool] = {}
+
 
 @dataclass
 class Tables:
@@ -135,10 +138,21 @@ class Tables:
 
     # -- dimensions -------------------------------------------------------
     def is_small(self, name: str) -> bool:
-        """Whether a table has at most ``broadcast_max_rows`` rows (checked once)."""
+        """Whether a table has at most ``broadcast_max_rows`` rows.
+
+        Checked once with a bounded count; for tables read from a folder the
+        answer is kept for the process, as input folders are not rewritten
+        while they are being analysed.
+        """
+        key = None if name in self.frames or self.root is None else (self.root, name, self.broadcast_max_rows)
         if name not in self._small:
-            n = self.raw(name).limit(self.broadcast_max_rows + 1).count()
-            self._small[name] = n <= self.broadcast_max_rows
+            if key is not None and key in _SIZE_CHECKS:
+                self._small[name] = _SIZE_CHECKS[key]
+            else:
+                n = self.raw(name).limit(self.broadcast_max_rows + 1).count()
+                self._small[name] = n <= self.broadcast_max_rows
+                if key is not None:
+                    _SIZE_CHECKS[key] = self._small[name]
         return self._small[name]
 
     def dim(self, name: str, *cols: str) -> DataFrame:
