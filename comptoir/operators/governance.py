@@ -132,3 +132,17 @@ SELECT date_trunc('month', o.order_date)::DATE AS order_month, s.region, s.store
 FROM o LEFT JOIN stores s ON s.store_id = o.store_id LEFT JOIN customers c ON c.customer_id = o.customer_id
 GROUP BY ALL
 """
+
+MASK_PII_SQL = """
+SELECT customer_id, first_name, last_name,
+       CASE WHEN email IS NULL THEN NULL
+            WHEN position('@' IN trim(email)) = 0 THEN repeat('*', length(trim(email)))
+            ELSE (CASE WHEN length(trim(email)) - position('@' IN reverse(trim(email))) > 0
+                       THEN left(trim(email), 1) || repeat('*', length(trim(email)) - position('@' IN reverse(trim(email))) - 1)
+                       ELSE '' END)
+                 || right(trim(email), position('@' IN reverse(trim(email)))) END AS email,
+       CASE WHEN phone IS NULL THEN NULL ELSE repeat('*', length(phone)) END AS phone,
+       address, city, region, country, postal_code, date_of_birth, gender, customer_segment, registration_date,
+       last_login_date, is_active, created_date
+FROM customers
+"""

@@ -656,3 +656,64 @@ SELECT TIMESTAMP '2026-01-01' AS as_of,
          < 0.95 * count(DISTINCT customer_id) THEN 'medium' END AS severity
 FROM o
 """
+
+FORECAST_MODEL_SQL = """
+WITH o AS (SELECT DISTINCT * FROM retail_orders WHERE status <> 'Cancelled'),
+m AS (SELECT date_trunc('month', order_date)::DATE AS month, sum(total_amount) AS revenue FROM o GROUP BY 1),
+months AS (SELECT unnest(generate_series((SELECT min(month) FROM m), DATE '2025-12-01', INTERVAL 1 MONTH))::DATE AS month),
+s AS (SELECT months.month, (row_number() OVER (ORDER BY months.month) - 1)::DOUBLE AS x,
+             coalesce(m.revenue, 0)::DOUBLE AS y FROM months LEFT JOIN m USING (month)),
+f AS (SELECT count(*) AS n, avg(x) AS xm, avg(y) AS ym, max(month) AS last_month, regr_sxx(y, x) AS sxx,
+             regr_syy(y, x) AS syy, regr_sxy(y, x) AS sxy FROM s),
+g AS (SELECT *, sxy / sxx AS b, ym - (sxy / sxx) * xm AS a,
+             sqrt(greatest(0, (syy - (sxy / sxx) * sxy) / (n - 2))) AS sd FROM f WHERE n >= 3),
+h AS (SELECT g.*, unnest(range(1, 4)) AS h FROM g)
+SELECT (last_month + INTERVAL (h) MONTH)::DATE AS month, a + b * (n - 1 + h) AS forecast,
+       a + b * (n - 1 + h) - 1.959963984540054 * sd * sqrt(1 + 1 / n + power(n - 1 + h - xm, 2) / sxx) AS lower,
+       a + b * (n - 1 + h) + 1.959963984540054 * sd * sqrt(1 + 1 / n + power(n - 1 + h - xm, 2) / sxx) AS upper
+FROM h
+"""
+
+SEASONAL_PROFILE_SQL = """
+WITH o AS (SELECT DISTINCT * FROM retail_orders WHERE status <> 'Cancelled'),
+l AS (SELECT DISTINCT *, round(quantity * unit_price * (100 - discount_percent) * 0.01, 2) AS line_total FROM order_lines),
+m AS (SELECT p.category_id, date_trunc('month', o.order_date)::DATE AS month, sum(l.line_total) AS rev
+      FROM l JOIN o ON o.order_id = l.order_id JOIN products p ON p.product_id = l.product_id
+      JOIN categories c ON c.category_id = p.category_id GROUP BY ALL),
+months AS (SELECT unnest(generate_series((SELECT min(date_trunc('month', order_date))::DATE FROM o),
+                                         (SELECT max(date_trunc('month', order_date))::DATE FROM o), INTERVAL 1 MONTH))::DATE AS month),
+idx AS (SELECT month, (row_number() OVER (ORDER BY month) - 1)::DOUBLE AS i FROM months),
+grid AS (SELECT c.category_id, idx.month, idx.i, coalesce(m.rev, 0)::DOUBLE AS y
+         FROM (SELECT DISTINCT category_id FROM m) c CROSS JOIN idx LEFT JOIN m USING (category_id, month)),
+st AS (SELECT category_id, regr_slope(y, i) AS slope, stddev_samp(y) AS sd, avg(y) AS mu FROM grid GROUP BY 1),
+moy AS (SELECT category_id, month(month)::INT AS month_of_year, avg(y) AS mm FROM grid GROUP BY 1, 2)
+SELECT moy.category_id, moy.month_of_year, CASE WHEN st.mu <> 0 THEN moy.mm / st.mu END AS seasonal_index, st.slope,
+       CASE WHEN st.slope > 0 THEN 'up' WHEN st.slope < 0 THEN 'down' ELSE 'flat' END AS direction,
+       CASE WHEN st.mu <> 0 THEN st.sd / st.mu END AS volatility
+FROM moy JOIN st USING (category_id)
+"""
+
+KPI_SCORECARD_SQL = """
+WITH o AS (SELECT DISTINCT * FROM retail_orders),
+lo AS (SELECT * FROM o WHERE status <> 'Cancelled'),
+l AS (SELECT DISTINCT *, round(quantity * unit_price * (100 - discount_percent) * 0.01, 2) AS line_total FROM order_lines),
+cur AS (SELECT sum(total_amount) AS v FROM lo WHERE date_trunc('month', order_date) = DATE '2025-12-01'),
+prev AS (SELECT sum(total_amount) AS v FROM lo WHERE date_trunc('month', order_date) = DATE '2025-11-01'),
+base AS (SELECT (SELECT sum(line_total) FROM l) AS rev, (SELECT count(DISTINCT order_id) FROM o) AS orders,
+                (SELECT count(DISTINCT customer_id) FROM o) AS buyers),
+cogs AS (SELECT sum(l.quantity * p.cost) AS v FROM l JOIN lo ON lo.order_id = l.order_id JOIN products p USING (product_id)
+         WHERE lo.order_date >= TIMESTAMP '2025-01-01' AND lo.order_date < TIMESTAMP '2026-01-01'),
+rows AS (
+  SELECT 'revenue_growth' AS kpi, (cur.v - prev.v)::DOUBLE / nullif(prev.v, 0) * 100 AS value, 15.0 AS target FROM cur, prev
+  UNION ALL SELECT 'acquisition_cost',
+    (SELECT max(amount) FROM marketing_spend WHERE month = DATE '2025-12-01')::DOUBLE
+      / nullif((SELECT count(*) FROM customers WHERE date_trunc('month', registration_date) = DATE '2025-12-01'), 0), 25.0
+  UNION ALL SELECT 'average_order_value', rev::DOUBLE / nullif(orders, 0), 85.0 FROM base
+  UNION ALL SELECT 'customer_lifetime_value', orders::DOUBLE / nullif(buyers, 0) * (rev::DOUBLE / nullif(orders, 0)) * 24 / 12,
+    500.0 FROM base
+  UNION ALL SELECT 'inventory_turnover', coalesce((SELECT v FROM cogs), 0)::DOUBLE
+      / nullif((SELECT sum(stock_quantity * cost) FROM products), 0), 12.0)
+SELECT kpi, value, target, CASE WHEN value IS NULL THEN NULL WHEN kpi = 'acquisition_cost' THEN value <= target
+                                ELSE value >= target END AS met
+FROM rows
+"""

@@ -375,3 +375,19 @@ UNION ALL
 SELECT 'RESEAU', count(*), 'magasins' FROM (SELECT s.store_id FROM stores s JOIN o ON o.store_id = s.store_id
        GROUP BY s.store_id HAVING sum(o.total_amount) > 500000)
 """
+
+CUSTOMER_BRIEF_SQL = """
+WITH o AS (SELECT DISTINCT * FROM retail_orders),
+s AS (SELECT c.customer_id, c.first_name, c.last_name, c.email, sum(o.total_amount) AS spend, count(*) AS n
+      FROM customers c JOIN o ON o.customer_id = c.customer_id GROUP BY ALL),
+top AS (SELECT string_agg(first_name || ' ' || last_name || ' (' || email || ') - CA: ' || round(spend, 0)::DECIMAL(22,0)
+                          || '€, Commandes: ' || n, chr(10) ORDER BY spend DESC, customer_id) AS top5
+        FROM (SELECT * FROM s ORDER BY spend DESC, customer_id LIMIT 5)),
+q AS (SELECT request_id, min(request_message) AS question FROM audit_log WHERE log_type = 'REQUEST' GROUP BY 1)
+SELECT q.request_id, q.question, (SELECT count(*) FROM customers) AS total_customers,
+       (SELECT count(DISTINCT order_id) FROM o) AS total_orders, (SELECT round(sum(total_amount), 0) FROM o) AS total_revenue,
+       (SELECT ((2 * (sum(total_amount) * 100)::HUGEINT + count(*)) // (2 * count(*)))::DECIMAL(38,0) * 0.01 FROM o) AS avg_basket,
+       top.top5, (SELECT count(*) FROM s WHERE spend > 10000) AS premium_count,
+       (SELECT count(*) FROM s WHERE spend BETWEEN 5000 AND 10000) AS gold_count
+FROM q, top
+"""

@@ -20,7 +20,13 @@ from comptoir.functions.expressions import (
     ts_literal,
 )
 from comptoir.plans.marts import live_order_lines
-from comptoir.plans.views import customer_analysis, product_sales, store_performance
+from comptoir.plans.views import (
+    CUSTOMER_ANALYSIS_SQL,
+    PRODUCT_SALES_SQL,
+    customer_analysis,
+    product_sales,
+    store_performance,
+)
 from comptoir.session import ensure_checkpoint_dir
 from comptoir.sources.tables import load_tables
 
@@ -713,3 +719,29 @@ SELECT *, row_number() OVER (ORDER BY revenue DESC NULLS LAST, store_id)::INT AS
        revenue::DOUBLE - avg(revenue::DOUBLE) OVER () AS gap_to_mean
 FROM g
 """
+
+CURRENT_BEST_SELLERS_SQL = """
+WITH ps AS (""" + PRODUCT_SALES_SQL + """)
+SELECT row_number() OVER (ORDER BY total_quantity_sold DESC, product_id)::INT AS rank, product_id, product_name, brand,
+       total_quantity_sold AS units, total_revenue AS revenue
+FROM ps WHERE last_sale_date >= TIMESTAMP '2025-12-01' ORDER BY total_quantity_sold DESC, product_id LIMIT 10
+"""
+
+PRODUCT_PERFORMANCE_SQL = "WITH ps AS (" + PRODUCT_SALES_SQL + """)
+SELECT product_id, product_name, category_name, brand, total_orders, total_quantity_sold, total_revenue,
+       avg_selling_price, total_profit, profit_margin_pct, unique_customers FROM ps
+"""
+
+VIP_CUSTOMERS_SQL = "WITH ca AS (" + CUSTOMER_ANALYSIS_SQL + """)
+SELECT customer_id, customer_name, total_spent, total_orders, avg_order_value, lifecycle_status FROM ca
+WHERE customer_segment = 'Premium' AND total_spent > 5000 ORDER BY total_spent DESC, customer_id
+"""
+
+CUSTOMER_LOOKUP_SQL = """
+WITH o AS (SELECT DISTINCT * FROM retail_orders),
+c AS (SELECT * FROM customers WHERE customer_id = 1000000),
+t AS (SELECT customer_id, count(*) AS total_orders, sum(total_amount) AS total_spent FROM o GROUP BY 1)
+SELECT c.customer_id, c.first_name || ' ' || c.last_name AS customer_name, c.email, c.customer_segment, c.city,
+       coalesce(t.total_orders, 0) AS total_orders, t.total_spent, o.order_id, o.order_date, o.status, o.total_amount
+FROM c LEFT JOIN t USING (customer_id) LEFT JOIN o ON o.customer_id = c.customer_id
+"""

@@ -279,3 +279,14 @@ def generate_like(spark: SparkSession, source, seed: int = 42) -> DataFrame:
         r = df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")
         rows = r if rows is None else rows.unionByName(r)
     return rows
+
+
+# Reference SQL (DuckDB) for the tests.
+PRICE_ORDERS_SQL = """
+WITH l AS (SELECT DISTINCT *, round(quantity * unit_price * (100 - discount_percent) * 0.01, 2) AS line_total FROM order_lines),
+s AS (SELECT order_id, sum(line_total) AS subtotal FROM l GROUP BY 1),
+d AS (SELECT *, round(subtotal * 0.05, 2) AS discount_amount FROM s)
+SELECT order_id, subtotal, discount_amount, round((subtotal - discount_amount) * 0.20, 2) AS tax_amount,
+       subtotal - discount_amount + round((subtotal - discount_amount) * 0.20, 2) AS total_amount
+FROM d
+"""

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from comptoir.operators import governance, quality
+from comptoir.sources import generate
 from comptoir.plans import analyses, logs, marts, measures, rankings, reports, scenarios, views
 from conftest import assert_same_rows, duck
 
@@ -89,6 +90,16 @@ CASES = [
     ("aggregate_only_export", governance.aggregate_only_export, governance.AGGREGATE_ONLY_EXPORT_SQL),
     ("conversation_history", logs.conversation_history, logs.CONVERSATION_HISTORY_SQL),
     ("usage_metrics", logs.usage_metrics, logs.USAGE_METRICS_SQL),
+    ("current_best_sellers", scenarios.current_best_sellers, scenarios.CURRENT_BEST_SELLERS_SQL),
+    ("product_performance", scenarios.product_performance, scenarios.PRODUCT_PERFORMANCE_SQL),
+    ("vip_customers", scenarios.vip_customers, scenarios.VIP_CUSTOMERS_SQL),
+    ("customer_lookup", scenarios.customer_lookup, scenarios.CUSTOMER_LOOKUP_SQL),
+    ("forecast_model", analyses.forecast_model, analyses.FORECAST_MODEL_SQL),
+    ("seasonal_profile", analyses.seasonal_profile, analyses.SEASONAL_PROFILE_SQL),
+    ("kpi_scorecard", analyses.kpi_scorecard, analyses.KPI_SCORECARD_SQL),
+    ("customer_brief", rankings.customer_brief, rankings.CUSTOMER_BRIEF_SQL),
+    ("price_orders", generate.price_orders, generate.PRICE_ORDERS_SQL),
+    ("mask_pii", governance.mask_pii, governance.MASK_PII_SQL),
 ]
 
 
