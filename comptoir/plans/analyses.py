@@ -717,3 +717,8 @@ SELECT kpi, value, target, CASE WHEN value IS NULL THEN NULL WHEN kpi = 'acquisi
                                 ELSE value >= target END AS met
 FROM rows
 """
+
+SQL_QUERY_SQL = """
+SELECT status, count(*) AS orders, sum(total_amount) AS revenue FROM (SELECT DISTINCT * FROM retail_orders)
+GROUP BY status ORDER BY status
+"""

@@ -171,3 +171,5 @@ t AS (SELECT req_at::DATE AS day, q, count(*) AS n FROM r WHERE q IS NOT NULL GR
 top AS (SELECT day, q AS top_question FROM (SELECT *, row_number() OVER (PARTITION BY day ORDER BY n DESC, q) AS k FROM t) WHERE k = 1)
 SELECT d.*, top.top_question FROM d LEFT JOIN top USING (day)
 """
+
+APPEND_AUDIT_LOG_SQL = "SELECT *, created_at::DATE AS batch_day FROM audit_log"

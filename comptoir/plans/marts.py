@@ -433,3 +433,14 @@ SELECT category_id, category_name, year, month, quarter, week_of_year, day_of_we
        (revenue - p)::DOUBLE / nullif(p, 0) AS yoy_growth
 FROM w
 """
+
+REFRESH_MARTS_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS mart, count(*) AS row_count FROM ({sql})"
+    for name, sql in (
+        ("monthly_sales_summary", MONTHLY_SALES_SUMMARY_SQL),
+        ("customer_segment_analysis", CUSTOMER_SEGMENT_ANALYSIS_SQL),
+        ("product_category_performance", PRODUCT_CATEGORY_PERFORMANCE_SQL),
+        ("regional_store_performance", REGIONAL_STORE_PERFORMANCE_SQL),
+        ("seasonal_analysis", SEASONAL_ANALYSIS_SQL),
+    )
+)

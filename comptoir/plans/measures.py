@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from comptoir.functions.expressions import conform, mean, month_start, ratio, tier_label
-from comptoir.plans.views import product_sales
+from comptoir.plans.views import PRODUCT_SALES_SQL, product_sales
 from comptoir.sources.tables import Tables, load_tables
 
 #: Customer value tiers on total order revenue (bounds inclusive).
@@ -495,3 +495,9 @@ SELECT CASE WHEN om.order_count IS NOT NULL THEN om.customer_segment ELSE lm.cus
        lm.avg_unit_price, lm.avg_discount_percent
 FROM om FULL JOIN lm ON om.customer_segment IS NOT DISTINCT FROM lm.customer_segment AND om.order_month = lm.order_month
 """
+
+BEST_MARGIN_BY_CATEGORY_SQL = "WITH ps AS (" + PRODUCT_SALES_SQL + """),
+r AS (SELECT *, row_number() OVER (PARTITION BY category_name ORDER BY profit_margin_pct DESC NULLS LAST, product_id)::INT AS rank
+      FROM ps)
+SELECT category_name, rank, product_id, product_name, profit_margin_pct FROM r WHERE rank <= 5
+"""

@@ -391,3 +391,13 @@ SELECT q.request_id, q.question, (SELECT count(*) FROM customers) AS total_custo
        (SELECT count(*) FROM s WHERE spend BETWEEN 5000 AND 10000) AS gold_count
 FROM q, top
 """
+
+SQL_TABLE_FUNCTIONS_SQL = """
+SELECT 'top_customers' AS function_name, least(10, count(DISTINCT o.customer_id)) AS rows_returned
+FROM retail_orders o JOIN customers c ON c.customer_id = o.customer_id
+UNION ALL SELECT 'top_products', least(15, count(DISTINCT l.product_id))
+FROM order_lines l JOIN products p ON p.product_id = l.product_id JOIN categories c ON c.category_id = p.category_id
+UNION ALL SELECT 'store_ranking', count(DISTINCT o.store_id) FROM retail_orders o JOIN stores s ON s.store_id = o.store_id
+UNION ALL SELECT 'executive_kpis', 4
+UNION ALL SELECT 'customer_brief', 1
+"""

@@ -246,3 +246,32 @@ def merge_order_loads(spark: SparkSession, source, target: str | None = None) ->
     from comptoir.sources.schema import ORDERS
 
     return conform(spark.read.parquet(f"{nxt}/retail_orders"), ORDERS.ddl)
+
+
+# Reference SQL (DuckDB) for the tests, for the default runs.
+REFRESH_RECENT_MONTHS_SQL = """
+WITH o AS (SELECT DISTINCT * FROM retail_orders),
+touched AS (SELECT DISTINCT date_trunc('month', order_date)::DATE AS m FROM o
+            WHERE (order_date >= TIMESTAMP '2025-12-01' - INTERVAL 30 DAY AND order_date < TIMESTAMP '2025-12-01')
+               OR (order_date >= TIMESTAMP '2026-01-01' - INTERVAL 30 DAY AND order_date < TIMESTAMP '2026-01-01'))
+SELECT date_trunc('month', order_date)::DATE AS sales_month, store_id, sum(total_amount) AS revenue,
+       count(DISTINCT order_id) AS orders, sum(total_amount)::DOUBLE / count(DISTINCT order_id) AS avg_order_value
+FROM o WHERE date_trunc('month', order_date)::DATE IN (SELECT m FROM touched) GROUP BY 1, 2
+"""
+
+REFRESH_SEGMENT_REVENUE_SQL = """
+WITH o AS (SELECT DISTINCT * FROM retail_orders
+           WHERE order_date >= TIMESTAMP '2026-01-01' - INTERVAL 7 DAY AND order_date < TIMESTAMP '2026-01-01'),
+seg AS (SELECT DISTINCT customer_segment FROM customers WHERE customer_segment IS NOT NULL)
+SELECT seg.customer_segment AS segment_name,
+       (SELECT sum(o.total_amount) FROM o JOIN customers c ON c.customer_id = o.customer_id
+        WHERE c.customer_segment = seg.customer_segment) AS segment_revenue
+FROM seg
+"""
+
+ROLLING_TWO_YEAR_WINDOW_SQL = """
+SELECT date_trunc('month', order_date)::DATE AS sales_month, count(DISTINCT order_id) AS row_count
+FROM retail_orders WHERE order_date >= TIMESTAMP '2024-03-01' GROUP BY 1
+"""
+
+MERGE_ORDER_LOADS_SQL = "SELECT DISTINCT * FROM retail_orders"

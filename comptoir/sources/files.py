@@ -251,3 +251,9 @@ def scan_table(spark: SparkSession, name: str, fmt: str = "parquet", path: str |
     if spec is None:
         return df
     return df.select(*[F.col(n).cast(t).alias(n) for n, t in spec.columns if n in df.columns])
+
+
+# Reference SQL (DuckDB) for the tests: one row per non-empty table with its row count.
+EXPORT_TABLES_SQL = " UNION ALL ".join(
+    f"SELECT '{s.name}' AS table_name, count(*) AS rows_written FROM {s.name} HAVING count(*) > 0" for s in RETAIL_TABLES
+)

@@ -5,8 +5,8 @@ from __future__ import annotations
 import pytest
 
 from comptoir.operators import governance, quality
-from comptoir.sources import generate
-from comptoir.plans import analyses, logs, marts, measures, rankings, reports, scenarios, views
+from comptoir.sources import files, generate
+from comptoir.plans import analyses, logs, marts, measures, rankings, refresh, reports, scenarios, views
 from conftest import assert_same_rows, duck
 
 CASES = [
@@ -100,6 +100,17 @@ CASES = [
     ("customer_brief", rankings.customer_brief, rankings.CUSTOMER_BRIEF_SQL),
     ("price_orders", generate.price_orders, generate.PRICE_ORDERS_SQL),
     ("mask_pii", governance.mask_pii, governance.MASK_PII_SQL),
+    ("refresh_recent_months", refresh.refresh_recent_months, refresh.REFRESH_RECENT_MONTHS_SQL),
+    ("refresh_segment_revenue", refresh.refresh_segment_revenue, refresh.REFRESH_SEGMENT_REVENUE_SQL),
+    ("rolling_two_year_window", refresh.rolling_two_year_window, refresh.ROLLING_TWO_YEAR_WINDOW_SQL),
+    ("merge_order_loads", refresh.merge_order_loads, refresh.MERGE_ORDER_LOADS_SQL),
+    ("append_audit_log", logs.append_audit_log, logs.APPEND_AUDIT_LOG_SQL),
+    ("export_tables_csv", files.export_tables_csv, files.EXPORT_TABLES_SQL),
+    ("export_tables_json", files.export_tables_json, files.EXPORT_TABLES_SQL),
+    ("refresh_marts", marts.refresh_marts, marts.REFRESH_MARTS_SQL),
+    ("sql_query", analyses.sql_query, analyses.SQL_QUERY_SQL),
+    ("sql_table_functions", rankings.sql_table_functions, rankings.SQL_TABLE_FUNCTIONS_SQL),
+    ("best_margin_by_category", measures.best_margin_by_category, measures.BEST_MARGIN_BY_CATEGORY_SQL),
 ]
 
 
