@@ -66,6 +66,7 @@ def test_tier_ladder_bounds(spark, value, inclusive, expected):
 @pytest.fixture()
 def small(spark):
     """Two stores, three customers, orders with a repeated load, a cancelled order and a lineless order."""
+    # Made-up stores, customers, orders and lines for the test.
     stores = frame(spark, STORES.ddl, [
         (1, "Boutique Paris 001", None, "Paris", "Île-de-France", "France", "75001", None, None, "Flagship", 100, None),
         (2, "Boutique Lyon 002", None, "Lyon", "Auvergne-Rhône-Alpes", "France", "69001", None, None, "Outlet", 0, None),
@@ -156,6 +157,7 @@ def test_retention_compares_real_year_months(spark):
 
 
 def test_top_customer_tier_is_strict_at_five_thousand(spark):
+    # A made-up customer and order for the test.
     customers = frame(spark, CUSTOMERS.ddl, [
         (1, "A", "B", "a@example.com", None, None, None, None, "France", None, None, None, None, "2020-01-01",
          None, True, None)])
