@@ -365,28 +365,32 @@ def customer_analysis_basic(spark: SparkSession, source, as_of: str = DEFAULT_AS
 def sales_detail_wide(spark: SparkSession, source) -> DataFrame:
     """One wide row per order line with business-named attributes, for detail questions.
 
-    Lines join their order (inner, co-partitioned on order_id); customer,
+    Customers are attached to orders first (orders are several times smaller
+    than lines), and the result meets the lines on order_id, where the lines
+    are already partitioned, so the line table is shuffled once. Customer,
     store, product and category are left-joined so unknown references give
-    nulls. Fixed-size dimensions are broadcast; customers are joined by
-    shuffle, and the adaptive skew-join split handles heavy customers.
+    nulls; the fixed-size dimensions are broadcast, and the adaptive skew-join
+    split handles customers with very many orders.
     """
     t = load_tables(spark, source)
-    o = t.order_cols("customer_id", "store_id", "order_date", "status")
-    j = o.join(t.lines, "order_id")
     cust = t.customers.select(
         "customer_id", full_name().alias("customer_name"), F.col("email").alias("customer_email"),
         F.col("city").alias("customer_city"), F.col("region").alias("customer_region"), "customer_segment",
     )
+    stores = t.dim("stores", "store_id", F.col("name").alias("store_name"), F.col("city").alias("store_city"),
+                   F.col("region").alias("store_region"))
+    o = (
+        t.order_cols("customer_id", "store_id", "order_date", "status")
+        .join(cust, "customer_id", "left")
+        .join(stores, "store_id", "left")
+    )
     prod = t.dim("products", "product_id", F.col("name").alias("product_name"), "brand",
                   F.col("price").alias("list_price"), F.col("category_id").alias("_cat"))
     cats = t.dim("categories", F.col("category_id").alias("_cat"), F.col("name").alias("category_name"))
-    stores = t.dim("stores", "store_id", F.col("name").alias("store_name"), F.col("city").alias("store_city"),
-                   F.col("region").alias("store_region"))
     out = (
-        j.join(prod, "product_id", "left")
+        t.lines.join(o, "order_id")
+        .join(prod, "product_id", "left")
         .join(cats, "_cat", "left")
-        .join(stores, "store_id", "left")
-        .join(cust, "customer_id", "left")
     )
     return conform(
         out,
