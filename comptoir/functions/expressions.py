@@ -143,3 +143,22 @@ def days_between(start_ts: Column | str, end_ts: Column | str) -> Column:
 def conform(df, ddl: str):
     """Select the columns of ``ddl`` in order, cast to their declared types."""
     return df.select(*[F.col(n).cast(t).alias(n) for n, t in split_ddl(ddl)])
+
+
+def attach_row(df, one_row):
+    """Add the columns of a one-row DataFrame to every row of ``df``, as one scalar subquery.
+
+    The one-row result is computed once and read as a value; no join (and no
+    cartesian product) is planned.
+    """
+    cols = one_row.columns
+    packed = one_row.select(F.struct(*[F.col(c) for c in cols]).alias("_row")).scalar()
+    return df.withColumn("_row", packed).select(*df.columns, *[F.col("_row")[c].alias(c) for c in cols])
+
+
+def one_row(spark, *frames):
+    """A single row holding the columns of several one-row aggregates."""
+    out = spark.range(1).select(F.lit(1).alias("_one"))
+    for f in frames:
+        out = attach_row(out, f)
+    return out.drop("_one")

@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from comptoir.functions.expressions import conform, ratio
+from comptoir.functions.expressions import conform, one_row, ratio
 from comptoir.sources.schema import ALL_TABLES, FOREIGN_KEYS, RETAIL_TABLES, domain_rules
 from comptoir.sources.tables import load_tables
 
@@ -161,7 +161,7 @@ def dataset_profile(spark: SparkSession, source) -> DataFrame:
         .join(t.customers.select("customer_id"), "customer_id", "left_semi")
         .agg(F.count(F.lit(1)).alias("buyers"))
     )
-    row = reduce(lambda a, b: a.crossJoin(b), sizes + [orders, lines, buyers])
+    row = one_row(spark, *sizes, orders, lines, buyers)
     out = row.withColumn("avg_basket", ratio("revenue", "orders")).withColumn(
         "activation_rate", ratio("buyers", "customers") * 100
     )

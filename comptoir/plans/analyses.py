@@ -14,8 +14,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from comptoir.functions.expressions import (
+    attach_row,
     conform,
     month_start,
+    one_row,
     period_start,
     ratio,
     ts_literal,
@@ -338,19 +340,18 @@ def kpi_scorecard(spark: SparkSession, source, as_of: str = DEFAULT_AS_OF) -> Da
     monthly = _monthly_live_revenue(t)
     cur = monthly.where(F.col("month") == m_start).select(F.col("revenue").alias("cur"))
     prev = monthly.where(F.col("month") == F.add_months(m_start, -1)).select(F.col("revenue").alias("prev"))
-    one = spark.range(1).select(F.lit(1).alias("_k"))
-    growth = one.crossJoin(cur.agg(F.max("cur").alias("cur"))).crossJoin(prev.agg(F.max("prev").alias("prev"))).select(
+    growth = one_row(spark, cur.agg(F.max("cur").alias("cur")), prev.agg(F.max("prev").alias("prev"))).select(
         F.lit("revenue_growth").alias("kpi"),
         (ratio(F.col("cur") - F.col("prev"), "prev") * 100).alias("value"),
     )
     spend = t.raw("marketing_spend").where(F.col("month") == m_start).agg(F.max("amount").alias("spend"))
     new = t.customers.where(F.trunc("registration_date", "month") == m_start).agg(F.count(F.lit(1)).alias("new"))
-    cac = spend.crossJoin(new).select(F.lit("acquisition_cost").alias("kpi"), ratio("spend", "new").alias("value"))
+    cac = one_row(spark, spend, new).select(F.lit("acquisition_cost").alias("kpi"), ratio("spend", "new").alias("value"))
     rev = t.lines.agg(F.sum("line_total").alias("rev"))
     ords = t.order_cols("customer_id").agg(
         F.count(F.lit(1)).alias("orders"), F.count_distinct("customer_id").alias("buyers")
     )
-    base = rev.crossJoin(ords).withColumn("aov", ratio("rev", "orders"))
+    base = one_row(spark, rev, ords).withColumn("aov", ratio("rev", "orders"))
     aov = base.select(F.lit("average_order_value").alias("kpi"), F.col("aov").alias("value"))
     clv = base.select(
         F.lit("customer_lifetime_value").alias("kpi"),
@@ -361,7 +362,7 @@ def kpi_scorecard(spark: SparkSession, source, as_of: str = DEFAULT_AS_OF) -> Da
         F.sum(F.col("q").cast("decimal(20,0)") * F.col("cost")).alias("cogs")
     )
     stock = t.products.agg(F.sum(F.col("stock_quantity").cast("decimal(10,0)") * F.col("cost")).alias("sv"))
-    turn = cogs.crossJoin(stock).select(
+    turn = one_row(spark, cogs, stock).select(
         F.lit("inventory_turnover").alias("kpi"), ratio(F.coalesce("cogs", F.lit(0)), "sv").alias("value")
     )
     rows = growth.unionByName(cac).unionByName(aov).unionByName(clv).unionByName(turn)
@@ -380,7 +381,7 @@ def seasonal_profile(spark: SparkSession, source) -> DataFrame:
     t = load_tables(spark, source)
     o = t.live_orders("order_date")
     rng = o.agg(F.min(month_start("order_date")).alias("lo"), F.max(month_start("order_date")).alias("hi"))
-    months = rng.select(F.posexplode(F.sequence("lo", "hi", F.expr("INTERVAL 1 MONTH"))).alias("idx", "month"))
+    months = rng.select(F.sequence("lo", "hi", F.expr("INTERVAL 1 MONTH")).alias("months"))
     j = o.join(t.lines.select("order_id", "product_id", "line_total"), "order_id").join(
         t.dim("products", "product_id", "category_id"), "product_id"
     ).join(t.dim("categories", "category_id"), "category_id", "left_semi")
@@ -388,7 +389,9 @@ def seasonal_profile(spark: SparkSession, source) -> DataFrame:
         F.sum("line_total").alias("rev")
     )
     cats = by_month.select("category_id").distinct()
-    grid = cats.crossJoin(F.broadcast(months)).join(by_month, ["category_id", "month"], "left").withColumn(
+    # Each category gets the month list as a value and explodes it: a grid without a join.
+    grid = attach_row(cats, months).select("category_id", F.posexplode("months").alias("idx", "month"))
+    grid = grid.join(by_month, ["category_id", "month"], "left").withColumn(
         "y", F.coalesce(F.col("rev").cast("double"), F.lit(0.0))
     )
     stats = grid.groupBy("category_id").agg(

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from comptoir.functions.expressions import conform, mean, month_start, ratio, tier_label
+from comptoir.functions.expressions import attach_row, conform, mean, month_start, ratio, tier_label
 from comptoir.plans.views import PRODUCT_SALES_SQL, product_sales
 from comptoir.sources.tables import Tables, load_tables
 
@@ -472,7 +472,7 @@ def measures_by(
         for d in by:
             c = out[d].eqNullSafe(right[f"_r_{d}"])
             cond = c if cond is None else cond & c
-        j = out.join(right, cond, "full") if cond is not None else out.crossJoin(right)
+        j = out.join(right, cond, "full") if cond is not None else attach_row(out, right)
         present = F.col("order_count").isNotNull()
         out = j.select(
             *[F.when(present, F.col(d)).otherwise(F.col(f"_r_{d}")).alias(d) for d in by],

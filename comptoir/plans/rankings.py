@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from comptoir.functions.expressions import conform, full_name, mean, tier_label
+from comptoir.functions.expressions import attach_row, conform, full_name, mean, one_row, tier_label
 from comptoir.sources.tables import Tables, load_tables
 
 #: Spend tiers of the top-customer report (strict bounds) and their advice.
@@ -221,14 +221,14 @@ def brief_figures(t: Tables) -> DataFrame:
             F.transform(F.reverse(F.array_sort(F.collect_list("s"))), lambda x: x["l"]), "\n"
         ).alias("top5")
     )
-    return n_customers.crossJoin(totals).crossJoin(counts).crossJoin(top5)
+    return one_row(t.spark, n_customers, totals, counts, top5)
 
 
 def customer_brief(spark: SparkSession, source) -> DataFrame:
     """For each logged question, the customer context brief handed to the assistant.
 
     The figures form one row computed once; it is attached to every distinct
-    request of the log with a broadcast cross join of a single row.
+    request of the log as a scalar subquery.
     """
     t = load_tables(spark, source)
     questions = (
@@ -236,7 +236,7 @@ def customer_brief(spark: SparkSession, source) -> DataFrame:
         .groupBy("request_id").agg(F.min("request_message").alias("question"))
     )
     fig = brief_figures(t)
-    out = questions.crossJoin(F.broadcast(fig)).withColumn(
+    out = attach_row(questions, fig).withColumn(
         "brief",
         F.concat_ws(
             "\n",

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from comptoir.functions.expressions import conform, mean, month_start, ratio, ratio_or_zero
+from comptoir.functions.expressions import conform, mean, month_start, one_row, ratio, ratio_or_zero
 from comptoir.sources.tables import Tables, load_tables
 
 MONTH_NAMES = [
@@ -60,7 +60,7 @@ def bi_headline_measures(spark: SparkSession, source) -> DataFrame:
     store_agg = t.stores.agg(
         F.count(F.lit(1)).alias("store_count"), F.sum("surface_m2").alias("_surface")
     )
-    j = line_agg.crossJoin(order_agg).crossJoin(prod_agg).crossJoin(store_agg)
+    j = one_row(spark, line_agg, order_agg, prod_agg, store_agg)
     aov = ratio_or_zero("total_revenue", "total_orders")
     out = (
         j.withColumn("average_order_value", aov)

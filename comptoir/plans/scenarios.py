@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from comptoir.functions.expressions import (
+    attach_row,
     conform,
     days_between,
     full_name,
@@ -283,10 +284,8 @@ def city_best_vs_national(spark: SparkSession, source, city: str = "Lyon") -> Da
     ).limit(1)
     by_region = per_c.groupBy("region").agg(F.sum("spend").alias("region_revenue")).where(F.col("region").isNotNull())
     national = per_c.agg(F.sum("spend").alias("national_revenue"))
-    out = (
-        best.join(by_region, "region", "left")
-        .crossJoin(national)
-        .withColumn("share", ratio("region_revenue", "national_revenue"))
+    out = attach_row(best.join(by_region, "region", "left"), national).withColumn(
+        "share", ratio("region_revenue", "national_revenue")
     )
     return conform(
         out,
@@ -346,9 +345,7 @@ def basket_affinity(spark: SparkSession, source, min_orders: int = 1) -> DataFra
     ca = singles.select(F.col("category_id").alias("category_a"), F.col("cnt").alias("orders_a"))
     cb = singles.select(F.col("category_id").alias("category_b"), F.col("cnt").alias("orders_b"))
     out = (
-        pairs.join(ca, "category_a")
-        .join(cb, "category_b")
-        .crossJoin(F.broadcast(n_baskets))
+        attach_row(pairs.join(ca, "category_a").join(cb, "category_b"), n_baskets)
         .withColumn("confidence", ratio("orders_both", "orders_a"))
         .withColumn("lift", ratio("confidence", ratio("orders_b", "n")))
     )

@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from comptoir.functions.expressions import conform, month_start, week_start
+from comptoir.functions.expressions import attach_row, conform, month_start, week_start
 from comptoir.plans.refresh import month_store_sales, read_monthly_sales_or_empty
 from comptoir.sources import month_tables as mt
 from comptoir.sources.schema import ORDERS
@@ -118,7 +118,7 @@ def stream_revenue_alert(
         before = Window.orderBy("load_day").rowsBetween(Window.unboundedPreceding, -1)
         days = days.withColumn("in_batch_before", F.max("day_max").over(before))
         if prior_max is not None:
-            days = days.crossJoin(prior_max)
+            days = attach_row(days, prior_max)
         else:
             days = days.withColumn("m", F.lit(None).cast("timestamp_ntz"))
         days = days.withColumn("seen_before", F.greatest("in_batch_before", "m")).select("load_day", "seen_before")

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import pytest
 
-from comptoir.plans import marts, scenarios, views
+from comptoir.operators import quality
+from comptoir.plans import analyses, marts, rankings, reports, scenarios, views
 from comptoir.session import scale_settings
 
 
@@ -15,12 +16,14 @@ def physical(df) -> str:
 @pytest.mark.parametrize(
     "fn",
     [marts.monthly_sales_summary, marts.seasonal_analysis, views.customer_analysis, views.sales_detail_wide,
-     scenarios.basket_affinity, scenarios.month_top_products],
+     scenarios.basket_affinity, scenarios.month_top_products, scenarios.city_best_vs_national,
+     reports.bi_headline_measures, quality.dataset_profile, rankings.customer_brief, analyses.kpi_scorecard,
+     analyses.seasonal_profile],
 )
 def test_no_python_udf_and_no_cartesian_product(spark, sf001, fn):
     plan = physical(fn(spark, sf001))
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
-    assert "CartesianProduct" not in plan
+    assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
 
 
 def test_month_filter_reaches_the_scan(spark, sf001):
