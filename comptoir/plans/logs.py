@@ -173,3 +173,29 @@ SELECT d.*, top.top_question FROM d LEFT JOIN top USING (day)
 """
 
 APPEND_AUDIT_LOG_SQL = "SELECT *, created_at::DATE AS batch_day FROM audit_log"
+
+ATTRIBUTE_ANSWERS_SQL = """
+WITH items AS (
+  SELECT response_id, unnest(output) AS it, unnest(generate_series(1, len(output))) AS pos FROM agent_responses),
+text_src AS (
+  SELECT response_id,
+         list_filter([CASE WHEN strpos(lower(output_text), '[warehouse data') > 0 THEN 'warehouse' END,
+                      CASE WHEN strpos(lower(output_text), '[lakehouse data') > 0 THEN 'lakehouse' END], lambda x: x IS NOT NULL) AS s
+  FROM agent_responses),
+tool_src AS (
+  SELECT response_id, list(src ORDER BY first_pos) AS s FROM (
+    SELECT response_id, CASE it.type WHEN 'mcp_call' THEN 'warehouse' WHEN 'data_agent_call' THEN 'lakehouse' END AS src,
+           min(pos) AS first_pos
+    FROM items WHERE it.type IN ('mcp_call', 'data_agent_call') GROUP BY 1, 2) GROUP BY 1),
+first_sql AS (
+  SELECT response_id, arg_min(it.output, pos) AS o FROM items
+  WHERE it.type = 'mcp_call' AND strpos(lower(it.output), 'select') > 0 GROUP BY 1),
+cut AS (
+  SELECT response_id, o, strpos(lower(o), 'select') AS p, strpos(o, '/* generated */') AS g FROM first_sql)
+SELECT r.response_id,
+       CASE WHEN len(t.s) > 0 THEN t.s ELSE coalesce(ts.s, []::VARCHAR[]) END AS sources,
+       replace(replace(CASE WHEN c.g > c.p THEN substr(c.o, c.p, c.g - c.p) ELSE substr(c.o, c.p, 600) END,
+                       '\\n', chr(10)), '\\u003e', '>') AS sql
+FROM agent_responses r JOIN text_src t USING (response_id) LEFT JOIN tool_src ts USING (response_id)
+LEFT JOIN cut c USING (response_id)
+"""

@@ -111,6 +111,7 @@ CASES = [
     ("sql_query", analyses.sql_query, analyses.SQL_QUERY_SQL),
     ("sql_table_functions", rankings.sql_table_functions, rankings.SQL_TABLE_FUNCTIONS_SQL),
     ("best_margin_by_category", measures.best_margin_by_category, measures.BEST_MARGIN_BY_CATEGORY_SQL),
+    ("attribute_answers", logs.attribute_answers, logs.ATTRIBUTE_ANSWERS_SQL),
 ]
 
 
