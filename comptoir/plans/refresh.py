@@ -49,7 +49,7 @@ def refresh_recent_months_once(spark: SparkSession, t: Tables, target: str, as_o
     )
     written = sorted(str(r["sales_month"]) for r in touched.collect())
     if written:
-        mt.overwrite_months(fresh, target)
+        mt.overwrite_months(fresh, target, small=True)
     candidates = [str(r["m"]) for r in window_months.collect()]
     gone = [m for m in candidates if m not in written and m in mt.months_in(spark, target)]
     if gone:

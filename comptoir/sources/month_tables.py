@@ -55,14 +55,17 @@ def months_in(spark: SparkSession, path: str, column: str = MONTH_COL) -> list[s
     return sorted(out)
 
 
-def overwrite_months(df: DataFrame, path: str, column: str = MONTH_COL) -> None:
+def overwrite_months(df: DataFrame, path: str, column: str = MONTH_COL, small: bool = False) -> None:
     """Replace exactly the months present in ``df``; other months stay as they are.
 
-    Rows are only sorted by month within each task (no shuffle on the month,
-    which would send a whole month to one task).
+    Large inputs are only sorted by month within each task (a shuffle on the
+    month would send a whole month to one task). ``small=True`` is for inputs
+    of bounded size, such as month-and-store aggregates or one micro-batch:
+    they are gathered by month first, so each month is written as one file.
     """
+    df = df.repartition(column) if small else df.sortWithinPartitions(column)
     (
-        df.sortWithinPartitions(column).write.mode("overwrite")
+        df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(column)
         .parquet(path)

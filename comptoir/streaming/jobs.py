@@ -68,13 +68,13 @@ def stream_monthly_sales(
         try:
             if rows.limit(1).count() == 0:
                 return
-            rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-                mt.MONTH_COL, "batch_id"
-            ).parquet(state_dir)
+            rows.repartition(mt.MONTH_COL).write.mode("overwrite").option(
+                "partitionOverwriteMode", "dynamic"
+            ).partitionBy(mt.MONTH_COL, "batch_id").parquet(state_dir)
             touched = rows.select(mt.MONTH_COL).distinct()
             seen = spark.read.parquet(state_dir).withColumn(mt.MONTH_COL, F.col(mt.MONTH_COL).cast("date"))
             month_rows = seen.join(F.broadcast(touched), mt.MONTH_COL, "left_semi").dropDuplicates(["order_id"])
-            mt.overwrite_months(month_store_sales(month_rows), target)
+            mt.overwrite_months(month_store_sales(month_rows), target, small=True)
         finally:
             rows.unpersist()
 
@@ -128,9 +128,9 @@ def stream_revenue_alert(
             .select("order_id", "order_date", "total_amount")
             .withColumn("batch_id", F.lit(batch_id))
         )
-        kept.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(
-            state_dir
-        )
+        kept.coalesce(1).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+            "batch_id"
+        ).parquet(state_dir)
 
     writer = order_stream(spark, source_dir, files_per_batch).writeStream.foreachBatch(process).option(
         "checkpointLocation", checkpoint
