@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from comptoir.functions.expressions import conform, one_row, ratio
-from comptoir.sources.schema import ALL_TABLES, FOREIGN_KEYS, RETAIL_TABLES, domain_rules
+from comptoir.sources.schema import FOREIGN_KEYS, RETAIL_TABLES, domain_rules
 from comptoir.sources.tables import load_tables
 
 UNIQUE_RULES = [
@@ -172,6 +172,7 @@ def dataset_profile(spark: SparkSession, source) -> DataFrame:
     )
 
 
+#: The five rule checks, in the order the nightly batch runs them.
 CHECKS = {
     "check_unique": check_unique,
     "check_foreign_keys": check_foreign_keys,
@@ -180,8 +181,6 @@ CHECKS = {
     "check_lengths": check_lengths,
 }
 
-__all__ = ["ALL_TABLES", *CHECKS, "dataset_profile"]
-
 
 # Reference SQL (DuckDB) for the tests.
 CHECK_UNIQUE_SQL = " UNION ALL ".join(

@@ -14,14 +14,13 @@ from comptoir.plans import analyses, marts, refresh
 from comptoir.session import work_dir
 from comptoir.sources import month_tables as mt
 from comptoir.sources.files import load_csv_exports
-from comptoir.sources.schema import ALL_TABLES
+from comptoir.sources.schema import RETAIL_TABLES
 from comptoir.sources.tables import Tables
 
 
 def _loaded_tables(spark: SparkSession, root: str) -> Tables:
-    frames = {name: spark.read.parquet(f"{root}/{name}") for name in ALL_TABLES if name in (
-        "categories", "products", "stores", "customers", "retail_orders", "order_lines")}
-    return Tables(spark, None, frames)
+    """The six tables as written by the CSV load under ``root``."""
+    return Tables(spark, None, {s.name: spark.read.parquet(f"{root}/{s.name}") for s in RETAIL_TABLES})
 
 
 def nightly_batch(

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from comptoir.functions.expressions import conform, mean, month_start, one_row, ratio, ratio_or_zero
+from comptoir.functions.expressions import conform, mean, month_start, one_row, ratio_or_zero
 from comptoir.sources.tables import Tables, load_tables
 
 MONTH_NAMES = [

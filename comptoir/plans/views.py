@@ -16,11 +16,9 @@ from comptoir.functions.expressions import (
     days_between,
     full_name,
     mean,
-    month_start,
     pct_rounded,
     ratio,
     ts_literal,
-    week_start,
 )
 from comptoir.sources.tables import Tables, load_tables
 
