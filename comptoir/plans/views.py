@@ -205,24 +205,33 @@ def customer_analysis(spark: SparkSession, source, as_of: str = DEFAULT_AS_OF, g
     return conform(out, CUSTOMER_ANALYSIS_COLUMNS)
 
 
-def sales_trends(spark: SparkSession, source) -> DataFrame:
+def sales_trends(spark: SparkSession, source, grain: str = "joined") -> DataFrame:
     """Live sales per date and hour with calendar parts.
 
-    Order totals are summed and averaged over joined order-line rows, as the
-    view defines them. Sunday is day 0.
+    ``grain="joined"`` (default) sums and averages order totals over joined
+    order-line rows, as the view defines them; ``grain="entity"`` counts each
+    order's total once. Sunday is day 0.
     """
+    if grain not in ("joined", "entity"):
+        raise ValueError("grain must be 'joined' or 'entity'")
     t = load_tables(spark, source)
     o = t.live_orders("customer_id", "store_id", "order_date", "total_amount").join(
         t.dim("stores", "store_id"), "store_id", "left_semi"
     )
     j = o.join(t.lines.select("order_id", "product_id", "quantity"), "order_id")
+    amount = F.col("total_amount")
+    if grain == "entity":
+        # The join output is partitioned by order_id, so numbering an order's lines adds no shuffle.
+        first = F.row_number().over(Window.partitionBy("order_id").orderBy("product_id", "quantity")) == 1
+        j = j.withColumn("_amount", F.when(first, amount))
+        amount = F.col("_amount")
     agg = j.groupBy(
         F.to_date("order_date").alias("sales_date"), F.hour("order_date").alias("hour_of_day")
     ).agg(
         F.count_distinct("order_id").alias("orders_count"),
         F.count_distinct("customer_id").alias("unique_customers"),
-        F.sum("total_amount").alias("total_revenue"),
-        mean("total_amount").alias("avg_order_value"),
+        F.sum(amount).alias("total_revenue"),
+        mean(amount).alias("avg_order_value"),
         F.sum("quantity").alias("total_items_sold"),
         F.count_distinct("product_id").alias("unique_products_sold"),
         F.count_distinct("store_id").alias("active_stores"),

@@ -227,3 +227,9 @@ def test_order_measures_cannot_be_split_by_product(spark, small):
         measures.measures_by(spark, small, by=("category_name",))
     lines_only = measures.measures_by(spark, small, by=("category_name",), measures=("units",)).collect()
     assert {r["category_name"]: r["units"] for r in lines_only} == {"Maison": 5}
+
+
+def test_sales_trends_entity_grain_counts_each_order_once(spark, small):
+    joined = views.sales_trends(spark, small).where("sales_date = '2025-01-10'").first()
+    entity = views.sales_trends(spark, small, grain="entity").where("sales_date = '2025-01-10'").first()
+    assert joined["total_revenue"] == Decimal("240.00") and entity["total_revenue"] == Decimal("120.00")
