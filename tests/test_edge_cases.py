@@ -233,3 +233,11 @@ def test_sales_trends_entity_grain_counts_each_order_once(spark, small):
     joined = views.sales_trends(spark, small).where("sales_date = '2025-01-10'").first()
     entity = views.sales_trends(spark, small, grain="entity").where("sales_date = '2025-01-10'").first()
     assert joined["total_revenue"] == Decimal("240.00") and entity["total_revenue"] == Decimal("120.00")
+
+
+def test_calendar_table_default_range(spark):
+    cal = reports.calendar_table(spark)
+    assert cal.count() == 2557
+    row = cal.where("date = '2024-03-03'").first()
+    assert (row["year"], row["month_name"], row["quarter"], row["weekday"], row["weekday_name"]) == (
+        2024, "March", "Q1", 1, "Sunday")
