@@ -51,35 +51,48 @@ def monthly_sales_summary(spark: SparkSession, source, grain: str = "joined") ->
     ``grain="joined"`` (default) averages and sums the order-level amounts
     (total, discount, tax) over joined order-line rows, so an order weighs once
     per line. ``grain="entity"`` counts each order once instead.
+
+    Each order belongs to one month and store, so the lines are first reduced
+    to one row per order (on the shared order_id partitioning, no shuffle) and
+    the order-level measures are aggregated from orders; only the distinct
+    products need the line rows. This avoids expanding every line once per
+    distinct count.
     """
-    t = load_tables(spark, source)
-    j = live_order_lines(
-        t,
-        ("customer_id", "store_id", "order_date", "total_amount", "discount_amount", "tax_amount"),
-        ("product_id", "quantity", "line_total"),
-    ).withColumn("sales_month", month_start("order_date"))
     if grain not in ("joined", "entity"):
         raise ValueError("grain must be 'joined' or 'entity'")
-    if grain == "entity":
-        first = F.row_number().over(Window.partitionBy("order_id").orderBy("product_id"))
-        j = j.withColumn("_first", first == 1)
-
-    def amount(c: str):
-        return F.when(F.col("_first"), F.col(c)) if grain == "entity" else F.col(c)
-
-    agg = j.groupBy("sales_month", "store_id").agg(
-        F.count_distinct("order_id").alias("total_orders"),
+    t = load_tables(spark, source)
+    orders = t.live_orders(
+        "customer_id", "store_id", "order_date", "total_amount", "discount_amount", "tax_amount"
+    ).withColumn("sales_month", month_start("order_date"))
+    lines = t.lines.select("order_id", "product_id", "quantity", "line_total")
+    per_order = lines.groupBy("order_id").agg(
+        F.count(F.lit(1)).alias("n_lines"),
+        F.sum("line_total").alias("revenue"),
+        F.sum("quantity").alias("units"),
+    )
+    o = orders.join(per_order, "order_id")
+    weight = F.col("n_lines") if grain == "joined" else F.lit(1)
+    by_order = o.groupBy("sales_month", "store_id").agg(
+        F.count(F.lit(1)).alias("total_orders"),
         F.count_distinct("customer_id").alias("unique_customers"),
-        F.sum("line_total").alias("total_revenue"),
-        mean(amount("total_amount")).alias("avg_order_value"),
-        F.sum("quantity").alias("total_units_sold"),
-        F.count_distinct("product_id").alias("unique_products_sold"),
-        F.sum(amount("discount_amount")).alias("total_discounts"),
-        F.sum(amount("tax_amount")).alias("total_tax"),
+        F.sum("revenue").alias("total_revenue"),
+        F.try_divide(
+            F.sum(F.col("total_amount") * weight).cast("double"), F.sum(weight).cast("double")
+        ).alias("avg_order_value"),
+        F.sum("units").alias("total_units_sold"),
+        F.sum(F.col("discount_amount") * weight).alias("total_discounts"),
+        F.sum(F.col("tax_amount") * weight).alias("total_tax"),
+    )
+    by_product = (
+        orders.select("order_id", "sales_month", "store_id")
+        .join(lines.select("order_id", "product_id"), "order_id")
+        .groupBy("sales_month", "store_id")
+        .agg(F.count_distinct("product_id").alias("unique_products_sold"))
     )
     stores = t.dim("stores", "store_id", F.col("name").alias("store_name"), "city", "region", "store_type")
     out = (
-        agg.join(stores, "store_id")
+        by_order.join(by_product, ["sales_month", "store_id"])
+        .join(stores, "store_id")
         .withColumn("revenue_per_customer", ratio("total_revenue", "unique_customers"))
         .withColumn("units_per_order", ratio("total_units_sold", "total_orders"))
         .withColumn("created_date", F.localtimestamp())

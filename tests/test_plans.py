@@ -42,10 +42,11 @@ def test_lines_are_shuffled_once_when_joined_to_orders(spark, sf001):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", str(10 * 1024 * 1024))
         spark.conf.set("spark.sql.adaptive.enabled", "true")
-    line_scan = plan.index("order_lines.parquet")
-    shuffles_on_order_id = plan.count("hashpartitioning(order_id")
-    assert shuffles_on_order_id == 2, plan  # one for orders, one for lines; the join adds none
-    assert line_scan > 0
+    exchanges = [ln for ln in plan.split("\n") if "Exchange hashpartitioning(order_id" in ln]
+    real = [ln for ln in exchanges if "ReusedExchange" not in ln]
+    # One shuffle for orders and one for lines; joins and second uses add none.
+    assert len(real) == 2, plan
+    assert "Expand" not in plan
 
 
 def test_scale_settings_grow_with_input():
