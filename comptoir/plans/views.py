@@ -211,34 +211,43 @@ def sales_trends(spark: SparkSession, source, grain: str = "joined") -> DataFram
     ``grain="joined"`` (default) sums and averages order totals over joined
     order-line rows, as the view defines them; ``grain="entity"`` counts each
     order's total once. Sunday is day 0.
+
+    Each order falls in one date and hour, so lines are reduced to one row per
+    order first (on the shared order_id partitioning) and the order measures
+    are aggregated from orders; only the distinct products need line rows.
     """
     if grain not in ("joined", "entity"):
         raise ValueError("grain must be 'joined' or 'entity'")
     t = load_tables(spark, source)
-    o = t.live_orders("customer_id", "store_id", "order_date", "total_amount").join(
-        t.dim("stores", "store_id"), "store_id", "left_semi"
-    )
-    j = o.join(t.lines.select("order_id", "product_id", "quantity"), "order_id")
-    amount = F.col("total_amount")
-    if grain == "entity":
-        # The join output is partitioned by order_id, so numbering an order's lines adds no shuffle.
-        first = F.row_number().over(Window.partitionBy("order_id").orderBy("product_id", "quantity")) == 1
-        j = j.withColumn("_amount", F.when(first, amount))
-        amount = F.col("_amount")
-    agg = j.groupBy(
-        F.to_date("order_date").alias("sales_date"), F.hour("order_date").alias("hour_of_day")
-    ).agg(
-        F.count_distinct("order_id").alias("orders_count"),
+    o = (
+        t.live_orders("customer_id", "store_id", "order_date", "total_amount")
+        .join(t.dim("stores", "store_id"), "store_id", "left_semi")
+        .withColumn("sales_date", F.to_date("order_date"))
+        .withColumn("hour_of_day", F.hour("order_date"))
+    )
+    lines = t.lines.select("order_id", "product_id", "quantity")
+    per_order = lines.groupBy("order_id").agg(F.count(F.lit(1)).alias("n_lines"), F.sum("quantity").alias("items"))
+    weight = F.col("n_lines") if grain == "joined" else F.lit(1)
+    by_order = o.join(per_order, "order_id").groupBy("sales_date", "hour_of_day").agg(
+        F.count(F.lit(1)).alias("orders_count"),
         F.count_distinct("customer_id").alias("unique_customers"),
-        F.sum(amount).alias("total_revenue"),
-        mean(amount).alias("avg_order_value"),
-        F.sum("quantity").alias("total_items_sold"),
-        F.count_distinct("product_id").alias("unique_products_sold"),
+        F.sum(F.col("total_amount") * weight).alias("total_revenue"),
+        F.try_divide(
+            F.sum(F.col("total_amount") * weight).cast("double"), F.sum(weight).cast("double")
+        ).alias("avg_order_value"),
+        F.sum("items").alias("total_items_sold"),
         F.count_distinct("store_id").alias("active_stores"),
     )
+    by_product = (
+        o.select("order_id", "sales_date", "hour_of_day")
+        .join(lines.select("order_id", "product_id"), "order_id")
+        .groupBy("sales_date", "hour_of_day")
+        .agg(F.count_distinct("product_id").alias("unique_products_sold"))
+    )
     d = F.col("sales_date")
     out = (
-        agg.withColumn("sales_month", F.trunc(d, "month"))
+        by_order.join(by_product, ["sales_date", "hour_of_day"])
+        .withColumn("sales_month", F.trunc(d, "month"))
         .withColumn("sales_week", F.trunc(d, "week"))
         .withColumn("sales_year", F.year(d))
         .withColumn("month_num", F.month(d))
