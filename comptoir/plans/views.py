@@ -8,7 +8,7 @@ never shuffled with fact rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from comptoir.functions.expressions import (
@@ -163,29 +163,33 @@ def customer_analysis(spark: SparkSession, source, as_of: str = DEFAULT_AS_OF, g
         raise ValueError("grain must be 'joined' or 'entity'")
     t = load_tables(spark, source)
     asof = ts_literal(as_of)
-    o = t.order_cols("customer_id", "store_id", "order_date", "total_amount")
-    ln = t.lines.select("order_id", "product_id")
-    j = o.join(ln, "order_id", "left")
-    if grain == "entity":
-        j = j.withColumn("_w", F.row_number().over(Window.partitionBy("order_id").orderBy("product_id")) == 1)
-        amt = F.when(F.col("_w"), F.col("total_amount"))
-    else:
-        amt = F.col("total_amount")
     stores = t.dim("stores", F.col("store_id").alias("_sid"))
-    j = j.join(stores, j["store_id"] == F.col("_sid"), "left")
+    o = t.order_cols("customer_id", "store_id", "order_date", "total_amount")
+    o = o.join(stores, o["store_id"] == F.col("_sid"), "left")
+    lines = t.lines.select("order_id", "product_id")
+    # Each order belongs to one customer: reduce lines per order (no shuffle, shared partitioning),
+    # then aggregate orders; an order weighs once per line, or once if it has no line.
+    per_order = lines.groupBy("order_id").agg(F.count(F.lit(1)).alias("n_lines"))
+    o = o.join(per_order, "order_id", "left")
+    w = F.greatest(F.coalesce(F.col("n_lines"), F.lit(0)), F.lit(1)) if grain == "joined" else F.lit(1)
+    amt = F.col("total_amount") * w
     d12 = F.add_months(F.to_date(asof), -12).cast("timestamp_ntz")
     d3 = F.add_months(F.to_date(asof), -3).cast("timestamp_ntz")
-    per = j.groupBy("customer_id").agg(
-        F.count_distinct("order_id").alias("total_orders"),
+    by_order = o.groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("total_orders"),
         F.sum(amt).alias("total_spent"),
-        mean(amt).alias("avg_order_value"),
+        F.try_divide(F.sum(amt).cast("double"), F.sum(w).cast("double")).alias("avg_order_value"),
         F.sum(F.when(F.col("order_date") >= d12, amt)).alias("spend_last_12m"),
         F.sum(F.when(F.col("order_date") >= d3, amt)).alias("spend_last_3m"),
-        F.count_distinct("product_id").alias("unique_products_purchased"),
         F.count_distinct("_sid").alias("stores_visited"),
         F.min("order_date").alias("first_order_date"),
         F.max("order_date").alias("last_order_date"),
     )
+    by_product = (
+        o.select("order_id", "customer_id").join(lines, "order_id")
+        .groupBy("customer_id").agg(F.count_distinct("product_id").alias("unique_products_purchased"))
+    )
+    per = by_order.join(by_product, "customer_id", "left")
     c = t.customers.select(
         "customer_id", full_name().alias("customer_name"), "email", "customer_segment", "city", "region",
         "country", "registration_date", "date_of_birth", "gender", "is_active",
