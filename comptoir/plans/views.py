@@ -54,12 +54,20 @@ def product_sales(spark: SparkSession, source) -> DataFrame:
     t = load_tables(spark, source)
     o = t.live_orders("customer_id", "order_date")
     ln = t.lines.select("order_id", "product_id", "quantity", "unit_price", "line_total")
-    agg = o.join(ln, "order_id").groupBy("product_id").agg(
-        F.count_distinct("order_id").alias("total_orders"),
-        F.sum("quantity").alias("total_quantity_sold"),
-        F.sum("line_total").alias("total_revenue"),
-        F.sum("unit_price").alias("_price_sum"),
-        F.count("unit_price").alias("_price_n"),
+    # One row per (order, product) first: the join output is partitioned by order_id, so this adds no
+    # shuffle, and the orders of a product become a plain count instead of a second distinct count.
+    per_pair = o.join(ln, "order_id").groupBy("order_id", "product_id", "customer_id", "order_date").agg(
+        F.sum("quantity").alias("q"),
+        F.sum("line_total").alias("r"),
+        F.sum("unit_price").alias("ps"),
+        F.count("unit_price").alias("pn"),
+    )
+    agg = per_pair.groupBy("product_id").agg(
+        F.count(F.lit(1)).alias("total_orders"),
+        F.sum("q").alias("total_quantity_sold"),
+        F.sum("r").alias("total_revenue"),
+        F.sum("ps").alias("_price_sum"),
+        F.sum("pn").alias("_price_n"),
         F.count_distinct("customer_id").alias("unique_customers"),
         F.min("order_date").alias("first_sale_date"),
         F.max("order_date").alias("last_sale_date"),
