@@ -282,8 +282,13 @@ def seasonal_analysis(spark: SparkSession, source) -> DataFrame:
         .join(products, "product_id")
         .join(cats, "category_id")
     )
+    # One row per (order, category) first, on the join's order_id partitioning (no shuffle): an order's
+    # lines of one category fall on one day, so the day's orders become a plain count.
+    per_pair = j.groupBy("order_id", "category_id", "category_name", "customer_id", "order_date").agg(
+        F.sum("line_total").alias("r"), F.sum("quantity").alias("q")
+    )
     d = F.col("order_date")
-    agg = j.groupBy(
+    agg = per_pair.groupBy(
         "category_id",
         "category_name",
         F.year(d).alias("year"),
@@ -292,9 +297,9 @@ def seasonal_analysis(spark: SparkSession, source) -> DataFrame:
         F.weekofyear(d).alias("week_of_year"),
         F.dayofweek(d).alias("day_of_week"),
     ).agg(
-        F.sum("line_total").alias("revenue"),
-        F.sum("quantity").alias("units_sold"),
-        F.count_distinct("order_id").alias("order_count"),
+        F.sum("r").alias("revenue"),
+        F.sum("q").alias("units_sold"),
+        F.count(F.lit(1)).alias("order_count"),
         F.count_distinct("customer_id").alias("customer_count"),
     )
     cy = Window.partitionBy("category_id", "year")
