@@ -152,3 +152,15 @@ def test_mart_refresh_reports_row_counts(spark, sf0001):
     counts = {r["mart"]: r["row_count"] for r in out.collect()}
     assert counts["monthly_sales_summary"] == marts.monthly_sales_summary(spark, sf0001).count()
     assert list(counts) == [name for name, _ in marts.MARTS]
+
+
+def test_offending_rows_agree_with_the_check_counts(spark, odd):
+    from comptoir.operators import quality
+
+    unique = {(r["table_name"], r["rule"]): r for r in quality.check_unique(spark, odd).collect()}
+    for (table, rule), r in unique.items():
+        assert quality.duplicate_key_rows(spark, odd, table, rule).count() == r["rows_involved"]
+    for r in quality.check_foreign_keys(spark, odd).collect():
+        assert quality.orphan_rows(spark, odd, r["table_name"], r["column_name"]).count() == r["violations"]
+    for r in quality.check_domains(spark, odd).collect():
+        assert quality.domain_violation_rows(spark, odd, r["rule"]).count() == r["violations"]
