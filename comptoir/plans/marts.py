@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from comptoir.functions.expressions import (
     conform,
-    mean,
     month_start,
     quarter_start,
     ratio,
@@ -182,18 +181,40 @@ def product_category_performance(spark: SparkSession, source) -> DataFrame:
         .join(cats, "category_id")
         .withColumn("sales_month", month_start("order_date"))
     )
-    agg = j.groupBy("category_id", "category_name", "brand", "sales_month").agg(
-        F.count_distinct("product_id").alias("unique_products"),
-        F.count_distinct("order_id").alias("total_orders"),
-        F.sum("quantity").alias("total_units_sold"),
-        F.sum("line_total").alias("total_revenue"),
-        F.sum(F.col("quantity").cast("decimal(10,0)") * F.col("unit_cost")).alias("total_cost"),
-        mean("unit_price").alias("avg_selling_price"),
-        mean("list_price").alias("avg_list_price"),
-        mean("unit_cost").alias("avg_cost"),
-        F.sum("stock_quantity").alias("total_stock"),
+    keys = ["category_id", "category_name", "brand", "sales_month"]
+    # One row per order and group first, on the join's order_id partitioning (no shuffle): the orders of a
+    # group become a plain count and only customers need a distinct count; products are counted apart.
+    per_order = j.groupBy("order_id", "customer_id", *keys).agg(
+        F.sum("quantity").alias("q"),
+        F.sum("line_total").alias("r"),
+        F.sum(F.col("quantity").cast("decimal(10,0)") * F.col("unit_cost")).alias("c"),
+        F.sum("unit_price").alias("ps"),
+        F.count("unit_price").alias("pn"),
+        F.sum("list_price").alias("ls"),
+        F.count("list_price").alias("ln"),
+        F.sum("unit_cost").alias("cs"),
+        F.count("unit_cost").alias("cn"),
+        F.sum("stock_quantity").alias("st"),
+    )
+    by_order = per_order.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("total_orders"),
+        F.sum("q").alias("total_units_sold"),
+        F.sum("r").alias("total_revenue"),
+        F.sum("c").alias("total_cost"),
+        F.try_divide(F.sum("ps").cast("double"), F.sum("pn").cast("double")).alias("avg_selling_price"),
+        F.try_divide(F.sum("ls").cast("double"), F.sum("ln").cast("double")).alias("avg_list_price"),
+        F.try_divide(F.sum("cs").cast("double"), F.sum("cn").cast("double")).alias("avg_cost"),
+        F.sum("st").alias("total_stock"),
         F.count_distinct("customer_id").alias("unique_customers"),
     )
+    by_product = j.select(*keys, "product_id").groupBy(*keys).agg(
+        F.count_distinct("product_id").alias("unique_products")
+    )
+    null_safe = None
+    for k in keys:
+        c = by_order[k].eqNullSafe(by_product[k])
+        null_safe = c if null_safe is None else null_safe & c
+    agg = by_order.join(by_product, null_safe).select(by_order["*"], by_product["unique_products"])
     out = (
         agg.withColumn("profit_margin", ratio(F.col("total_revenue") - F.col("total_cost"), "total_revenue"))
         .withColumn("inventory_turnover", ratio("total_cost", "total_stock"))
