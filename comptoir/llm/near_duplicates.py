@@ -29,7 +29,7 @@ from comptoir.llm.work import cut, read
 #: Members up to which an inverted list gives all its pairs; longer lists are compared in blocks.
 SHORT_LIST = 64
 #: Documents in a block of a long list; a task holds two blocks.
-BLOCK = 256
+BLOCK = 512
 #: Values by which a document enters long lists. Two near copies miss each other in all with odds under 1 in a million.
 LONG_LISTS = 8
 
