@@ -68,9 +68,16 @@ def decimal_ratio(num: Column | str, den: Column | str, scale: int = 10) -> Colu
 
 def pct_rounded(num: Column | str, den: Column | str, places: int = 2) -> Column:
     """num / den × 100 rounded half up to ``places`` as double; null on a zero divisor."""
-    n = col_of(num).cast("decimal(30,4)") * F.lit(100)
-    d = col_of(den).cast("decimal(30,4)")
-    return F.round(F.when(d != 0, n / d), places).cast("double")
+    return ratio_rounded(num, den, places, 100)
+
+
+def ratio_rounded(num: Column | str, den: Column | str, places: int = 2, times: int = 1) -> Column:
+    """num / den × ``times`` rounded half up once, from whole numbers; null on a zero divisor."""
+    n = (col_of(num).cast("decimal(26,4)") * 10_000).cast("decimal(26,0)")
+    d = (col_of(den).cast("decimal(26,4)") * 10_000).cast("decimal(26,0)")
+    doubled = F.abs(n) * F.lit(2 * times * 10**places).cast("decimal(10,0)") + F.abs(d)
+    whole = F.call_function("div", doubled, F.abs(d) * F.lit(2).cast("decimal(1,0)"))
+    return F.when(d != 0, F.signum(n) * F.signum(d) * whole / 10**places)
 
 
 def month_start(ts: Column | str = "order_date") -> Column:

@@ -8,6 +8,7 @@ and regression aggregates then run over those few series rows only.
 
 from __future__ import annotations
 
+from decimal import Decimal
 from statistics import NormalDist
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -475,7 +476,7 @@ def revenue_drop_alerts(weekly: DataFrame, bounds: DataFrame, ratio_: float = 0.
     )
     out = (
         filled.join(prev, "week_start")
-        .withColumn("alert", F.col("weekly_revenue") < F.lit(ratio_) * F.col("previous_week_revenue"))
+        .withColumn("alert", F.col("weekly_revenue") < F.lit(Decimal(str(ratio_))) * F.col("previous_week_revenue"))
         .withColumn("severity", F.when(F.col("alert"), F.lit("high")))
     )
     return conform(

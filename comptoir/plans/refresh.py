@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from comptoir.functions.expressions import conform, month_start, ratio, ts_literal
 from comptoir.session import work_dir
+from comptoir.sources.schema import ORDER_LINES, ORDERS
 from comptoir.sources import month_tables as mt
 from comptoir.sources.tables import Tables, load_tables
 
@@ -229,22 +230,25 @@ def merge_order_loads(spark: SparkSession, source, target: str | None = None) ->
 
     Lines travel with their order's load and are upserted by order_item_id.
     Applying the loads together equals applying them in day order, since the
-    latest created_date wins either way; reapplying changes nothing. The
-    result is written as a new version of each table and returned.
+    latest created_date wins either way; reapplying changes nothing. Rows of
+    the target's latest version take part, so what earlier runs loaded stays.
+    The result is written as a new version of each table and returned.
     """
     t = load_tables(spark, source)
-    orders = t.raw("retail_orders")
-    merged = merge_latest(None, orders, "order_id", "created_date")
-    lines = t.raw("order_lines").join(
-        orders.select("order_id", "created_date").dropDuplicates(["order_id", "created_date"]), "order_id", "left"
-    )
-    merged_lines = merge_latest(None, lines, "order_item_id", "created_date").drop("created_date")
     root = target or work_dir(spark, "merged_orders")
-    nxt, _ = _next_version(spark, root)
+    nxt, latest = _next_version(spark, root)
+    orders = t.raw("retail_orders")
+    loaded = lambda rows: rows.groupBy("order_id").agg(F.max("created_date").alias("created_date"))
+    lines = t.raw("order_lines").join(loaded(orders), "order_id", "left")
+    current = current_lines = None
+    if latest is not None:
+        current = conform(spark.read.parquet(f"{latest}/retail_orders"), ORDERS.ddl)
+        current_lines = conform(spark.read.parquet(f"{latest}/order_lines"), ORDER_LINES.ddl).join(loaded(current), "order_id", "left")
+        current_lines = current_lines.select(*lines.columns)
+    merged = merge_latest(current, orders, "order_id", "created_date")
+    merged_lines = merge_latest(current_lines, lines, "order_item_id", "created_date").drop("created_date")
     merged.write.mode("errorifexists").parquet(f"{nxt}/retail_orders")
     merged_lines.write.mode("errorifexists").parquet(f"{nxt}/order_lines")
-    from comptoir.sources.schema import ORDERS
-
     return conform(spark.read.parquet(f"{nxt}/retail_orders"), ORDERS.ddl)
 
 

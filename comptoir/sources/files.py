@@ -117,20 +117,20 @@ def read_export(spark: SparkSession, path: str, spec: TableSpec, fmt: str = "csv
     return reader.json(path)
 
 
-def typed_rows(raw: DataFrame, spec: TableSpec, trim: bool = True) -> DataFrame:
-    """Cast text fields to the declared types, with a ``_rejected`` flag.
+def typed_rows(raw: DataFrame, spec: TableSpec, from_text: bool = True) -> DataFrame:
+    """Cast text fields to the declared types, with a ``_rejected`` flag and the original fields in ``_raw``.
 
-    Fields are trimmed and null tokens become null; a row is rejected when a
-    non-null field fails its cast or a required column is null.
+    ``from_text`` is for formats without nulls of their own, such as CSV: fields are trimmed and null tokens become
+    null. A row is rejected when a non-null field fails its cast or a required column is null.
     """
     present = set(raw.columns)
     typed, bad = [], []
     for name, typ in spec.columns:
         if name in present:
             txt = F.col(name).cast("string")
-            if trim:
+            if from_text:
                 txt = F.trim(txt)
-            txt = F.when(txt.isin(NULL_TOKENS), F.lit(None)).otherwise(txt)
+                txt = F.when(txt.isin(NULL_TOKENS), F.lit(None)).otherwise(txt)
         else:
             txt = F.lit(None).cast("string")
         val = txt if typ == "string" else txt.try_cast(typ)
@@ -141,7 +141,7 @@ def typed_rows(raw: DataFrame, spec: TableSpec, trim: bool = True) -> DataFrame:
     rejected = F.lit(False)
     for b in bad:
         rejected = rejected | b
-    return raw.select(*typed, rejected.alias("_rejected"))
+    return raw.select(*typed, rejected.alias("_rejected"), F.struct(*raw.columns).alias("_raw"))
 
 
 def with_line_total(df: DataFrame, spec: TableSpec) -> DataFrame:
@@ -154,21 +154,21 @@ def write_clustered(df: DataFrame, spec: TableSpec, path: str, fmt: str = "parqu
     df.repartitionByRange(*keys).sortWithinPartitions(*keys).write.mode("overwrite").format(fmt).save(path)
 
 
-def _load(spark: SparkSession, spec: TableSpec, raw: DataFrame, target: str, trim: bool) -> tuple[int, int, int]:
-    """Write accepted rows clustered and rejected rows to quarantine; count both from the written files.
+def _load(spark: SparkSession, spec: TableSpec, raw: DataFrame, target: str, from_text: bool) -> tuple[int, int, int]:
+    """Write accepted rows clustered, rejected rows with their original text to quarantine; count what was read and written.
 
-    The counts come from the Parquet footers of the written files, since a
-    range-partitioned write runs its input once more to sample the keys.
+    The rows read are counted on the input itself, so a row that neither table holds shows as a difference. The
+    other counts come from the Parquet footers of the written files.
     """
-    typed = typed_rows(raw, spec, trim)
-    good = with_line_total(typed.where(~F.col("_rejected")).drop("_rejected"), spec)
+    typed = typed_rows(raw, spec, from_text)
+    good = with_line_total(typed.where(~F.col("_rejected")).drop("_rejected", "_raw"), spec)
     loaded_path = f"{target}/{spec.name}"
     quarantine_path = f"{target}/_quarantine/{spec.name}"
     write_clustered(good, spec, loaded_path)
-    typed.where(F.col("_rejected")).drop("_rejected").write.mode("overwrite").parquet(quarantine_path)
+    typed.where(F.col("_rejected")).select("_raw.*").write.mode("overwrite").parquet(quarantine_path)
     n_loaded = spark.read.parquet(loaded_path).count()
     n_bad = spark.read.parquet(quarantine_path).count()
-    return n_loaded + n_bad, n_loaded, n_bad
+    return raw.count(), n_loaded, n_bad
 
 
 def read_csv_table(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
@@ -206,17 +206,20 @@ def load_csv_exports(spark: SparkSession, exports: str, target: str | None = Non
 def read_json_table(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
     """JSON rows of one table, from a top-level array or JSON Lines, as text columns.
 
-    The form is recognised from the first character of the first line; every
-    field is read as text and cast afterwards, so a bad value rejects its row
-    instead of silently turning to null.
+    A folder may mix both forms: each file is read by its own, told by whether
+    its first line opens an array. Every field is read as text and cast
+    afterwards, so a bad value rejects its row instead of silently turning to null.
     """
     text_schema = ", ".join(f"`{n}` string" for n in spec.column_names)
-    first = spark.read.text(path).where(F.length(F.trim("value")) > 0).limit(1).collect()
-    is_array = bool(first) and first[0]["value"].lstrip().startswith("[")
+    lines = spark.read.text(path).select(F.col("_metadata.file_path").alias("file"), F.substring(F.ltrim("value"), 1, 1).alias("first"))
+    # Lines of JSON Lines open an object, so a line that opens an array tells the other form.
+    forms = lines.where("first <> ''").groupBy("file").agg(F.max(F.col("first") == "[").alias("is_array")).collect()
     reader = spark.read.schema(text_schema).option("encoding", "UTF-8")
-    if is_array:
-        reader = reader.option("multiLine", True)
-    return reader.json(path)
+    parts = [reader.option("multiLine", is_array).json(files)
+             for is_array in (False, True) if (files := [r["file"] for r in forms if r["is_array"] == is_array])]
+    if not parts:
+        return spark.createDataFrame([], text_schema)
+    return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
 
 
 def load_json_exports(spark: SparkSession, exports: str, target: str | None = None) -> DataFrame:

@@ -7,7 +7,7 @@ import pytest
 from comptoir.operators import governance, quality
 from comptoir.sources import files, generate
 from comptoir.plans import analyses, logs, marts, measures, rankings, refresh, reports, scenarios, views
-from conftest import assert_same_rows, duck
+from sql_comparison import assert_same_rows, duck
 
 CASES = [
     ("order_line_totals", views.order_line_totals, views.ORDER_LINE_TOTALS_SQL),
