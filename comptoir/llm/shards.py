@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from comptoir.llm.work import cut, read, running_totals
 
 BINS, VALUE_BITS, TEXT_BITS, ID_BITS = 4096, 24, 20, 19
-KEYS = 2 ** (VALUE_BITS + TEXT_BITS + ID_BITS)
 
 
 @dataclass
@@ -26,7 +25,7 @@ class Node:
     shards: int
     dimension: int = 0
     low: int = 0
-    high: int = KEYS
+    high: int = 0
     wanted: float = 0.0
 
 
