@@ -84,7 +84,7 @@ def fit(rows: list[tuple[str, str]], least: int = 2) -> LanguageModel:
         totals = np.array([max(1, sum(c.values())) for c in per_language], float)
         table = np.array([[c[s] for c in per_language] for s in strings], float).reshape(len(strings), len(languages))
         # The same floor for every language, whatever the size of its sample.
-        tables[n] = dict(zip(strings, np.log(table / totals + 0.5 / totals.max())))
+        tables[n] = dict(zip(strings, np.log(table / totals + 0.5 / totals.max(initial=1))))
     return LanguageModel(languages, tables, np.zeros(len(languages)))
 
 
