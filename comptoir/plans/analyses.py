@@ -523,7 +523,7 @@ def alert_customer_churn(
         F.count_distinct(base).alias("active_customers_60d"),
     ).withColumn("as_of", asof)
     out = out.withColumn(
-        "alert", F.col("active_customers_30d") < F.lit(ratio_) * F.col("active_customers_60d")
+        "alert", F.col("active_customers_30d") < F.lit(Decimal(str(ratio_))) * F.col("active_customers_60d")
     ).withColumn("severity", F.when(F.col("alert"), F.lit("medium")))
     return conform(
         out,
@@ -531,6 +531,12 @@ def alert_customer_churn(
     )
 
 
+def churn_alert_previous_window(spark: SparkSession, source, as_of: str = DEFAULT_AS_OF, ratio_: float = 0.95) -> DataFrame:
+    """Churn alert that compares the last 30 days with the 30 days before, so one window never holds the other."""
+    found = alert_customer_churn(spark, source, as_of, ratio_, baseline="previous_30d")
+    return found.withColumnRenamed("active_customers_60d", "active_customers_previous_30d")
+
+
 #: The largest number of rows an ad-hoc query may return.
 SQL_ROW_CAP = 10_000
 
@@ -726,3 +732,14 @@ SQL_QUERY_SQL = """
 SELECT status, count(*) AS orders, sum(total_amount) AS revenue FROM (SELECT DISTINCT * FROM retail_orders)
 GROUP BY status ORDER BY status
 """
+
+CHURN_ALERT_PREVIOUS_WINDOW_SQL = """
+WITH a AS (
+    SELECT count(DISTINCT customer_id) FILTER (order_date >= TIMESTAMP '2026-01-01' - INTERVAL 30 DAY) AS now,
+           count(DISTINCT customer_id) FILTER (order_date < TIMESTAMP '2026-01-01' - INTERVAL 30 DAY) AS before
+    FROM retail_orders WHERE status <> 'Cancelled'
+      AND order_date >= TIMESTAMP '2026-01-01' - INTERVAL 60 DAY AND order_date < TIMESTAMP '2026-01-01')
+SELECT TIMESTAMP '2026-01-01' AS as_of, now AS active_customers_30d, before AS active_customers_previous_30d,
+       100 * now < 95 * before AS alert, CASE WHEN 100 * now < 95 * before THEN 'medium' END AS severity
+FROM a
+"""

@@ -147,17 +147,19 @@ def stockout_risk(spark: SparkSession, source, as_of: str = DEFAULT_AS_OF, veloc
     t = load_tables(spark, source)
     asof = ts_literal(as_of)
     o = t.live_orders("order_date").where(F.col("order_date") >= asof - F.expr("INTERVAL 30 DAYS"))
+    if velocity == "per_day":  # the 30 days that the units are divided by end at as_of
+        o = o.where(F.col("order_date") < asof)
     agg = o.join(t.lines.select("order_id", "product_id", "quantity"), "order_id").groupBy("product_id").agg(
         F.sum("quantity").alias("_q"),
         (F.count("quantity") if velocity == "per_line" else F.lit(30).cast("bigint")).alias("_n"),
     )
     p = t.dim("products", "product_id", F.col("name").alias("product_name"), "stock_quantity")
     j = agg.join(p, "product_id").where(F.col("_q") > 0)
-    # cover = stock / (q / n) = stock × n / q, kept exact for the comparison and the rounding.
-    cover = F.col("stock_quantity").cast("decimal(20,0)") * F.col("_n").cast("decimal(20,0)") / F.col("_q").cast("decimal(20,0)")
+    # cover = stock / (q / n) = stock × n / q: whole numbers for the comparison, 13 decimals for order and rounding.
+    stock, units = F.col("stock_quantity").cast("decimal(10,0)") * F.col("_n").cast("decimal(10,0)"), F.col("_q").cast("decimal(12,0)")
     out = (
-        j.withColumn("_cover", cover)
-        .where(F.col("_cover") <= 14)
+        j.where(stock <= 14 * units)
+        .withColumn("_cover", stock / units)
         .withColumn("velocity", F.round(F.col("_q").cast("decimal(20,0)") / F.col("_n").cast("decimal(20,0)"), 2).cast("double"))
         .withColumn("cover", F.round("_cover", 1).cast("double"))
         .orderBy(F.col("_cover").asc(), F.col("product_id").asc())
@@ -165,6 +167,11 @@ def stockout_risk(spark: SparkSession, source, as_of: str = DEFAULT_AS_OF, veloc
     return conform(out, "product_id bigint, product_name string, stock_quantity int, velocity double, cover double")
 
 
+def stockout_risk_per_day(spark: SparkSession, source, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Products whose stock lasts 14 days or less at the units sold per calendar day, quiet days included."""
+    return stockout_risk(spark, source, as_of, velocity="per_day")
+
+
 def brand_profitability(spark: SparkSession, source, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Delivered sales of the last six months by category and brand, for brands above 10,000."""
     t = load_tables(spark, source)
@@ -742,3 +749,14 @@ SELECT c.customer_id, c.first_name || ' ' || c.last_name AS customer_name, c.ema
        coalesce(t.total_orders, 0) AS total_orders, t.total_spent, o.order_id, o.order_date, o.status, o.total_amount
 FROM c LEFT JOIN t USING (customer_id) LEFT JOIN o ON o.customer_id = c.customer_id
 """
+
+STOCKOUT_RISK_PER_DAY_SQL = """
+SELECT product_id, name AS product_name, stock_quantity, round(q / 30.0 + 1e-9, 2)::DOUBLE AS velocity,
+       round(stock_quantity * 30.0 / q + 1e-9, 1)::DOUBLE AS cover
+FROM products JOIN (
+    SELECT product_id, sum(quantity) AS q FROM (SELECT DISTINCT * FROM order_lines)
+    WHERE order_id IN (SELECT order_id FROM retail_orders WHERE status <> 'Cancelled'
+                       AND order_date >= TIMESTAMP '2026-01-01' - INTERVAL 30 DAY AND order_date < TIMESTAMP '2026-01-01')
+    GROUP BY 1) USING (product_id)
+WHERE q > 0 AND stock_quantity * 30 <= 14 * q
+"""

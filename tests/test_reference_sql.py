@@ -10,6 +10,8 @@ from comptoir.plans import analyses, logs, marts, measures, rankings, refresh, r
 from sql_comparison import assert_same_rows, duck
 
 CASES = [
+    ("stockout_risk_per_day", scenarios.stockout_risk_per_day, scenarios.STOCKOUT_RISK_PER_DAY_SQL),
+    ("churn_alert_previous_window", analyses.churn_alert_previous_window, analyses.CHURN_ALERT_PREVIOUS_WINDOW_SQL),
     ("order_line_totals", views.order_line_totals, views.ORDER_LINE_TOTALS_SQL),
     ("product_sales", views.product_sales, views.PRODUCT_SALES_SQL),
     ("store_performance", views.store_performance, views.STORE_PERFORMANCE_SQL),
