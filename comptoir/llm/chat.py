@@ -33,7 +33,7 @@ def format_conversations(turns: DataFrame, learned_role: str = "assistant") -> D
     the same number are ordered by role and text, and repeated rows are repeated turns. A conversation is one output
     row, so its turns come together in one task; only its own length bounds that row.
     """
-    empty = lambda c: F.coalesce(F.col(c).cast("string"), F.lit(""))
+    empty = lambda c: F.coalesce(F.col(c).cast("string"), F.lit(""))
     turn = F.struct("turn", empty("role").alias("role"), empty("text").alias("text"))
     sorted_turns = turns.groupBy("conv_id").agg(F.sort_array(F.collect_list(turn)).alias("turns"))
 
@@ -41,7 +41,7 @@ def format_conversations(turns: DataFrame, learned_role: str = "assistant") -> D
         goes_on = (i > 0) & (F.get("turns", i - 1)["role"] == t["role"])
         followed = F.coalesce(F.get("turns", i + 1)["role"] == t["role"], F.lit(False))
         head = F.when(goes_on, F.lit(AND)).otherwise(F.concat(F.lit(ROLE), escape(t["role"]), F.lit(TEXT)))
-        piece = lambda text, loss: F.struct(text.alias("text"), loss.alias("loss"))
+        piece = lambda text, loss: F.struct(text.alias("text"), loss.alias("loss"))
         return F.array(
             piece(head, F.lit(False)), piece(escape(t["text"]), t["role"] == learned_role),
             piece(F.when(followed, F.lit("")).otherwise(F.lit(END)), F.lit(False)))

@@ -96,7 +96,7 @@ def rare_values(nodes: DataFrame, sketch_size: int, percent: int) -> DataFrame:
         F.lit(unshared_values(sketch_size, t) + 1))
     own = F.least("n", F.lit(sketch_size)) - F.size("shared")
     taken = F.slice("shared", 1, F.greatest(F.lit(0), most - own).cast("int"))
-    is_long = lambda x: x["df"] > SHORT_LIST
+    is_long = lambda x: x["df"] > SHORT_LIST
     by_value = F.sort_array(F.transform(F.filter("shared", is_long), lambda x: F.struct(x["value"], x["df"])))
     long_lists = F.when(F.exists(taken, is_long), F.transform(
         F.slice(by_value, 1, LONG_LISTS), lambda x: F.struct(x["df"], x["value"]))).otherwise(F.slice("shared", 1, 0))

@@ -106,7 +106,7 @@ def nearest(
         F.col("size").alias("_size"), F.ceil(F.col("n") / SHARD).cast("int").alias("shards"),
         F.greatest(F.ceil(F.col("q") / BLOCK), F.lit(1)).cast("int").alias("blocks"), "longest"))
     rows = rows.join(F.broadcast(sizes) if sizes.count() <= 10_000 else sizes, F.col("size") == F.col("_size"))
-    dealt = lambda n: F.pmod(F.xxhash64("id"), F.col(n)).cast("int")
+    dealt = lambda n: F.pmod(F.xxhash64("id"), F.col(n)).cast("int")
 
     def tree(group: pd.DataFrame) -> pd.DataFrame:
         group = group.sort_values("id")

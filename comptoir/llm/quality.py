@@ -61,7 +61,7 @@ def with_repeated_words(docs: DataFrame, window: int = 8) -> DataFrame:
     repeats = F.size(F.array_distinct("_runs")) < F.size("_runs")
     placed = F.sort_array(F.transform("_runs", lambda h, i: F.struct(h.alias("hash"), i.alias("at"))))
     docs = docs.withColumn("_placed", F.when(repeats, placed))
-    same = lambda x, i: F.coalesce(F.get("_placed", i)["hash"] == x["hash"], F.lit(False))
+    same = lambda x, i: F.coalesce(F.get("_placed", i)["hash"] == x["hash"], F.lit(False))
     twice = F.filter("_placed", lambda x, i: same(x, i - 1) | same(x, i + 1))
     covered = F.aggregate(
         F.sort_array(F.transform(twice, lambda x: x["at"])), F.struct(F.lit(0).alias("n"), F.lit(0).alias("end")),
@@ -80,7 +80,7 @@ def with_histograms(docs: DataFrame) -> DataFrame:
     common = [F.size("_known") - F.size(F.array_remove("_known", w)) for w in COMMON_WORDS]
     docs = docs.withColumn("_classes", F.array(*classes, spaces).cast("array<long>")).withColumn(
         "_common", F.array(*common).cast("array<long>"))
-    whole = lambda counts, total: F.concat(counts, F.array(total.cast("long") - _sum(counts)))
+    whole = lambda counts, total: F.concat(counts, F.array(total.cast("long") - _sum(counts)))
     return docs.withColumn("_classes", whole(F.col("_classes"), size)).withColumn(
         "_common", whole(F.col("_common"), F.size("_words"))).drop("_known")
 
@@ -100,7 +100,7 @@ def features(docs: DataFrame, text_col: str = "text") -> DataFrame:
 def _divergence(counts: Column, reference: Column) -> Column:
     """Jensen-Shannon distance (base 2, 0 to 1) of a histogram of counts from reference shares."""
     total = F.greatest(_sum(counts), F.lit(1))
-    part = lambda x, m: F.when(x > 0, x * F.log2(x / m)).otherwise(0.0)
+    part = lambda x, m: F.when(x > 0, x * F.log2(x / m)).otherwise(0.0)
     terms = F.zip_with(counts, reference, lambda c, q: (part(c / total, (c / total + q) / 2) + part(q, (c / total + q) / 2)) / 2)
     return F.sqrt(F.greatest(F.aggregate(terms, F.lit(0.0), lambda a, x: a + x), F.lit(0.0)))
 
