@@ -238,7 +238,7 @@ def merge_order_loads(spark: SparkSession, source, target: str | None = None) ->
     root = target or work_dir(spark, "merged_orders")
     nxt, latest = _next_version(spark, root)
     orders = t.raw("retail_orders")
-    loaded = lambda rows: rows.groupBy("order_id").agg(F.max("created_date").alias("created_date"))
+    loaded = lambda rows: rows.groupBy("order_id").agg(F.max("created_date").alias("created_date"))
     lines = t.raw("order_lines").join(loaded(orders), "order_id", "left")
     current = current_lines = None
     if latest is not None:

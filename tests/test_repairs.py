@@ -27,7 +27,7 @@ def test_two_loads_into_one_target_keep_every_order(spark, sf0001, tmp_path):
 def test_a_folder_with_both_json_forms_loads_every_row_unchanged(spark, tmp_path):
     folder = tmp_path / "in" / "categories"
     folder.mkdir(parents=True)
-    row = lambda i, text: {"category_id": i, "name": f"c{i}", "description": text, "created_date": str(datetime(2024, 1, 1))}
+    row = lambda i, text: {"category_id": i, "name": f"c{i}", "description": text, "created_date": str(datetime(2024, 1, 1))}
     (folder / "array.json").write_text(json.dumps([row(1, ""), row(2, "NULL")]))
     (folder / "lines.json").write_text("\n".join(json.dumps(row(i, None)) for i in (3, 4, 5)))
     done = load_json_exports(spark, str(tmp_path / "in"), str(tmp_path / "out")).collect()
