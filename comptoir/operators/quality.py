@@ -37,18 +37,29 @@ def check_unique(spark: SparkSession, source) -> DataFrame:
     """Repeated values of the six primary keys and of the customer email (as stored and normalised).
 
     ``violations`` counts distinct non-null values seen in more than one row;
-    ``rows_involved`` counts the rows carrying them. Each key is counted with
-    one aggregation (partial counts are combined before the shuffle).
+    ``rows_involved`` counts the rows carrying them. Each table is read once and
+    its values are counted by one aggregation, whatever the number of its keys.
     """
     t = load_tables(spark, source)
-    frames = []
+    by_table: dict[str, list] = {}
     for table, rule, expr in UNIQUE_RULES:
-        key = expr(rule).alias("k")
-        counts = t.raw(table).select(key).where(F.col("k").isNotNull()).groupBy("k").count()
+        by_table.setdefault(table, []).append((rule, expr(rule)))
+    frames = []
+    for table, keys in by_table.items():
+        if len(keys) == 1:
+            values = t.raw(table).select(F.lit(keys[0][0]).alias("rule"), keys[0][1].alias("k"))
+        else:
+            named = [F.struct(F.lit(rule).alias("rule"), key.cast("string").alias("k")) for rule, key in keys]
+            values = t.raw(table).select(F.inline(F.array(*named)))
+        repeated = values.where(F.col("k").isNotNull()).groupBy("rule", "k").count().where(F.col("count") > 1)
+        of_rule = {rule: F.when(F.col("rule") == rule, F.col("count")) for rule, _ in keys}
+        totals = repeated.agg(*[F.count(n).alias(f"{r}_values") for r, n in of_rule.items()],
+                              *[F.coalesce(F.sum(n), F.lit(0)).alias(f"{r}_rows") for r, n in of_rule.items()])
+        stack = ", ".join(f"'{r}', `{r}_values`, `{r}_rows`" for r in of_rule)
         frames.append(
-            counts.where(F.col("count") > 1).agg(
-                F.count(F.lit(1)).alias("violations"), F.coalesce(F.sum("count"), F.lit(0)).alias("rows_involved")
-            ).select(F.lit(table).alias("table_name"), F.lit(rule).alias("rule"), "violations", "rows_involved")
+            totals.selectExpr(f"stack({len(keys)}, {stack}) as (rule, violations, rows_involved)").withColumn(
+                "table_name", F.lit(table)
+            )
         )
     return conform(_union(frames), "table_name string, rule string, violations bigint, rows_involved bigint")
 
@@ -63,15 +74,18 @@ def duplicate_key_rows(spark: SparkSession, source, table: str, rule: str) -> Da
 
 
 def check_foreign_keys(spark: SparkSession, source) -> DataFrame:
-    """Rows whose non-null reference matches no key of the referenced table (anti-joins)."""
+    """Rows whose non-null reference matches no key of the referenced table.
+
+    References are counted per value first, so a value that many rows share is one row of the anti-join.
+    """
     t = load_tables(spark, source)
     frames = []
     for table, column, ref_table, ref_col in FOREIGN_KEYS:
-        keys = t.raw(ref_table).select(F.col(ref_col).alias("_ref")).distinct()
-        vals = t.raw(table).select(F.col(column).alias("_v")).where(F.col("_v").isNotNull())
+        keys = t.raw(ref_table).select(F.col(ref_col).alias("_ref"))
+        vals = t.raw(table).select(F.col(column).alias("_v")).where(F.col("_v").isNotNull()).groupBy("_v").count()
         bad = vals.join(keys, vals["_v"] == keys["_ref"], "left_anti")
         frames.append(
-            bad.agg(F.count(F.lit(1)).alias("violations"), F.count_distinct("_v").alias("missing_keys")).select(
+            bad.agg(F.coalesce(F.sum("count"), F.lit(0)).alias("violations"), F.count(F.lit(1)).alias("missing_keys")).select(
                 F.lit(table).alias("table_name"), F.lit(column).alias("column_name"), "violations", "missing_keys"
             )
         )

@@ -276,6 +276,41 @@ def revenue_growth(spark: SparkSession, source) -> DataFrame:
     )
 
 
+def regional_revenue_growth(spark: SparkSession, source, period: str = "quarter") -> DataFrame:
+    """Live revenue per store region and period, with growth over the period before and the same period a year earlier.
+
+    Orders are summed per store before they meet the stores; those of unknown
+    stores form a group without a region.
+    """
+    if period not in ("month", "quarter", "year"):
+        raise ValueError("period must be month, quarter or year")
+    t = load_tables(spark, source)
+    per_store = t.live_orders("store_id", "order_date", "total_amount").groupBy(
+        "store_id", period_start("order_date", period).alias("period_start")
+    ).agg(F.sum("total_amount").alias("revenue"))
+    sums = per_store.join(t.dim("stores", "store_id", "region"), "store_id", "left").groupBy("region", "period_start").agg(
+        F.sum("revenue").alias("revenue")
+    )
+    out = sums
+    for comparison in ("previous", "year"):
+        earlier = sums.select(
+            F.col("region").alias("_region"), _shift(period, comparison)(F.col("period_start")).alias("_start"),
+            F.col("revenue").alias(f"{comparison}_revenue"),
+        )
+        same = F.col("region").eqNullSafe(F.col("_region")) & (F.col("period_start") == F.col("_start"))
+        out = out.join(earlier, same, "left").drop("_region", "_start").withColumn(
+            f"{comparison}_growth_pct",
+            ratio(F.col("revenue") - F.col(f"{comparison}_revenue"), f"{comparison}_revenue") * 100,
+        )
+    out = out.withColumnsRenamed({"year_revenue": "previous_year_revenue", "year_growth_pct": "yoy_growth_pct",
+                                  "previous_growth_pct": "growth_pct"})
+    return conform(
+        out,
+        "region string, period_start date, revenue decimal(22,2), previous_revenue decimal(22,2), growth_pct double, "
+        "previous_year_revenue decimal(22,2), yoy_growth_pct double",
+    )
+
+
 def customer_acquisition_cost(spark: SparkSession, source) -> DataFrame:
     """Marketing spend per customer registered in the same month."""
     t = load_tables(spark, source)
@@ -338,10 +373,12 @@ def kpi_scorecard(spark: SparkSession, source, as_of: str = DEFAULT_AS_OF) -> Da
     """Five business KPIs against their targets, for the last complete month before ``as_of``."""
     t = load_tables(spark, source)
     m_start = F.add_months(F.trunc(F.to_date(ts_literal(as_of)), "month"), -1)
-    monthly = _monthly_live_revenue(t)
-    cur = monthly.where(F.col("month") == m_start).select(F.col("revenue").alias("cur"))
-    prev = monthly.where(F.col("month") == F.add_months(m_start, -1)).select(F.col("revenue").alias("prev"))
-    growth = one_row(spark, cur.agg(F.max("cur").alias("cur")), prev.agg(F.max("prev").alias("prev"))).select(
+    since, split, until = (F.add_months(m_start, n).cast("timestamp_ntz") for n in (-1, 0, 1))
+    when = F.col("order_date")
+    growth = t.live_orders("order_date", "total_amount").where((when >= since) & (when < until)).agg(
+        F.sum(F.when(when >= split, F.col("total_amount"))).alias("cur"),
+        F.sum(F.when(when < split, F.col("total_amount"))).alias("prev"),
+    ).select(
         F.lit("revenue_growth").alias("kpi"),
         (ratio(F.col("cur") - F.col("prev"), "prev") * 100).alias("value"),
     )
@@ -611,6 +648,17 @@ SELECT m.month, m.revenue, pm.revenue AS previous_month_revenue,
 FROM m LEFT JOIN m pm ON pm.month = m.month - INTERVAL 1 MONTH LEFT JOIN m py ON py.month = m.month - INTERVAL 12 MONTH
 """
 
+REGIONAL_REVENUE_GROWTH_SQL = """
+WITH o AS (SELECT DISTINCT * FROM retail_orders WHERE status <> 'Cancelled'),
+g AS (SELECT s.region, date_trunc('quarter', o.order_date)::DATE AS period_start, sum(o.total_amount) AS revenue
+      FROM o LEFT JOIN stores s ON s.store_id = o.store_id GROUP BY ALL)
+SELECT g.region, g.period_start, g.revenue, p.revenue AS previous_revenue,
+       (g.revenue - p.revenue)::DOUBLE / nullif(p.revenue, 0) * 100 AS growth_pct, y.revenue AS previous_year_revenue,
+       (g.revenue - y.revenue)::DOUBLE / nullif(y.revenue, 0) * 100 AS yoy_growth_pct
+FROM g LEFT JOIN g p ON p.region IS NOT DISTINCT FROM g.region AND p.period_start = g.period_start - INTERVAL 3 MONTH
+       LEFT JOIN g y ON y.region IS NOT DISTINCT FROM g.region AND y.period_start = g.period_start - INTERVAL 12 MONTH
+"""
+
 CUSTOMER_ACQUISITION_COST_SQL = """
 SELECT s.month, s.amount AS spend, count(c.customer_id) AS new_customers,
        s.amount::DOUBLE / nullif(count(c.customer_id), 0) AS cac

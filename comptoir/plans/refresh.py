@@ -42,14 +42,15 @@ def refresh_recent_months_once(spark: SparkSession, t: Tables, target: str, as_o
     touched = o.where((F.col("order_date") >= lo) & (F.col("order_date") < asof)).select(
         month_start("order_date").alias("sales_month")
     ).distinct()
-    fresh = month_store_sales(
-        o.withColumn("sales_month", month_start("order_date")).join(F.broadcast(touched), "sales_month", "left_semi")
-    )
     window_months = spark.range(1).select(
         F.explode(F.sequence(F.trunc(F.to_date(lo), "month"), F.trunc(F.to_date(asof - F.expr("INTERVAL 1 MICROSECOND")), "month"), F.expr("INTERVAL 1 MONTH"))).alias("m")
     )
     written = sorted(str(r["sales_month"]) for r in touched.collect())
     if written:
+        # The range reaches the scan, so a daily run reads the months around its window and not all history.
+        until = F.add_months(F.lit(written[-1]).cast("date"), 1).cast("timestamp_ntz")
+        span = o.where((F.col("order_date") >= ts_literal(written[0])) & (F.col("order_date") < until))
+        fresh = month_store_sales(span.where(month_start("order_date").cast("string").isin(written)))
         mt.overwrite_months(fresh, target, small=True)
     candidates = [str(r["m"]) for r in window_months.collect()]
     gone = [m for m in candidates if m not in written and m in mt.months_in(spark, target)]

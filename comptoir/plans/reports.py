@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from comptoir.functions.expressions import conform, mean, month_start, one_row, ratio_or_zero
+from comptoir.functions.expressions import conform, mean, month_start, one_row, ratio_or_zero, ts_literal
 from comptoir.sources.tables import Tables, load_tables
 
 MONTH_NAMES = [
@@ -152,8 +152,11 @@ def report_top_products(spark: SparkSession, source, n: int = 10) -> DataFrame:
 
 def _filtered_lines(t: Tables, year, region, category, need_category: bool) -> DataFrame:
     j = _line_dates(t).join(t.dim("stores", "store_id", "city", "region"), "store_id")
-    if year is not None:
-        j = j.where(F.year("order_date") == F.lit(int(year)))
+    if year is not None:  # a range of order_date reaches the scan
+        j = j.where(
+            (F.col("order_date") >= ts_literal(f"{int(year):04}-01-01"))
+            & (F.col("order_date") < ts_literal(f"{int(year) + 1:04}-01-01"))
+        )
     if region is not None:
         j = j.where(F.col("region") == F.lit(region))
     if need_category or category is not None:

@@ -425,14 +425,16 @@ def dormant_stock(spark: SparkSession, source, as_of: str = DEFAULT_AS_OF, days:
     asof = ts_literal(as_of)
     since = asof - F.expr(f"INTERVAL {int(days)} DAYS")
     sales = live_order_lines(t, ("order_date",), ("product_id",))
-    recent = sales.where((F.col("order_date") >= since) & (F.col("order_date") < asof)).select("product_id")
-    last = sales.groupBy("product_id").agg(F.max("order_date").alias("last_sale_date"))
+    in_window = (F.col("order_date") >= since) & (F.col("order_date") < asof)
+    sold = sales.groupBy("product_id").agg(
+        F.max("order_date").alias("last_sale_date"), F.coalesce(F.max(in_window), F.lit(False)).alias("recent")
+    )
     p = t.products.where(F.col("stock_quantity") > 0).select(
         "product_id", F.col("name").alias("product_name"), "stock_quantity", "cost"
     )
     out = (
-        p.join(recent, "product_id", "left_anti")
-        .join(last, "product_id", "left")
+        p.join(sold, "product_id", "left")
+        .where(~F.coalesce("recent", F.lit(False)))
         .withColumn("stock_value", F.col("stock_quantity").cast("decimal(10,0)") * F.col("cost"))
     )
     return conform(

@@ -86,6 +86,12 @@ def drop_months(spark: SparkSession, path: str, months: list[str], column: str =
     return dropped
 
 
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder; callers pass only folders that they wrote in this run."""
+    fs, p, _ = _fs(spark, path)
+    fs.delete(p, True)
+
+
 def read_months(spark: SparkSession, path: str, column: str = MONTH_COL) -> DataFrame:
     """Read a month table, with the month as a date column."""
     return spark.read.parquet(path).withColumn(column, F.col(column).cast("date"))

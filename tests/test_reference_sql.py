@@ -76,6 +76,7 @@ CASES = [
     ("comparative_analysis", analyses.comparative_analysis, analyses.COMPARATIVE_ANALYSIS_SQL),
     ("cohort_analysis", analyses.cohort_analysis, analyses.COHORT_ANALYSIS_SQL),
     ("revenue_growth", analyses.revenue_growth, analyses.REVENUE_GROWTH_SQL),
+    ("regional_revenue_growth", analyses.regional_revenue_growth, analyses.REGIONAL_REVENUE_GROWTH_SQL),
     ("customer_acquisition_cost", analyses.customer_acquisition_cost, analyses.CUSTOMER_ACQUISITION_COST_SQL),
     ("inventory_turnover", analyses.inventory_turnover, analyses.INVENTORY_TURNOVER_SQL),
     ("segment_contribution", analyses.segment_contribution, analyses.SEGMENT_CONTRIBUTION_SQL),

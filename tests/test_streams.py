@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import tempfile
+from datetime import datetime
+from decimal import Decimal
 
 from pyspark.sql import functions as F
 
@@ -49,3 +51,32 @@ def test_alert_stream_does_not_depend_on_batch_size(spark, sf0001):
         jobs.stream_revenue_alert(spark, f"{base}/in", f"{run}/state", f"{run}/ckpt", 7, files_per_batch).awaitTermination()
         results.append(sorted(map(tuple, jobs.closed_week_alerts(spark, f"{run}/state").collect())))
     assert results[0] == results[1] and results[0]
+
+
+def test_alert_stream_appends_each_closed_week_once_across_a_restart(spark):
+    base = tempfile.mkdtemp(prefix="comptoir-weeks-")
+
+    def load(day, *orders):
+        """One file of invented orders: (order_id, order_date, amount), created on ``day``."""
+        rows = [(i, datetime.fromisoformat(at), Decimal(amount), "Delivered", datetime.fromisoformat(day)) for i, at, amount in orders]
+        df = spark.createDataFrame(
+            rows, "order_id long, order_date timestamp_ntz, total_amount decimal(12,2), status string, created_date timestamp_ntz")
+        missing = [F.lit(None).cast(t).alias(n) for n, t in ORDERS.columns if n not in df.columns]
+        df.select("*", *missing).select(*ORDERS.column_names).coalesce(1).write.parquet(f"{base}/in/{day}")
+
+    def run():
+        jobs.stream_revenue_alert(spark, f"{base}/in", f"{base}/state", f"{base}/ckpt").awaitTermination()
+        weeks = jobs.closed_week_alerts(spark, f"{base}/state").orderBy("week_start").collect()
+        return [(str(r["week_start"]), str(r["weekly_revenue"]), r["alert"]) for r in weeks]
+
+    # 2024-01-01 is a Monday.
+    load("2024-01-03", (1, "2024-01-02T10:00", "100.00"), (1, "2024-01-02T10:00", "100.00"))
+    load("2024-01-10", (2, "2024-01-09T10:00", "90.00"), (1, "2024-01-02T10:00", "100.00"))
+    assert run() == []
+    load("2024-01-23", (3, "2024-01-22T10:00", "50.00"))
+    first = [("2024-01-01", "100.00", None), ("2024-01-08", "90.00", False)]
+    assert run() == first
+    # Order 4 comes after its week was closed; the week of 15 January has no orders.
+    load("2024-01-30", (4, "2024-01-09T12:00", "999.00"), (5, "2024-01-29T10:00", "70.00"))
+    assert run() == [*first, ("2024-01-15", "0.00", True)]
+    assert run() == [*first, ("2024-01-15", "0.00", True)]
