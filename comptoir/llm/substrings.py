@@ -1,18 +1,39 @@
-"""Removing passages that repeat across documents, line by line.
+"""Removing passages that repeat across documents, on whole lines and inside running text.
 
 Every line is normalised and hashed, digests are grouped over the whole corpus, and the earliest occurrence (smallest
 document id, then first line) stays. Later occurrences go when they form a run of at least ``min_words`` words, so a
 lone common line such as a greeting stays where it is.
+
+Passages that begin or end inside a line are found by their windows of ``min_words`` words: each window that occurred
+earlier goes. Windows inside a run of lines that goes anyway are left out. So that not every word of the corpus needs a row, each window first names the smallest hash of the shorter
+runs in it. Equal windows name equal runs, hence only windows whose run is found twice are hashed and grouped.
 """
 
 from __future__ import annotations
 
+import re
+import unicodedata
+from collections.abc import Iterator
+
+import numpy as np
 import pandas as pd
+import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from comptoir.llm.work import cut, read
 
+#: Scripts written without spaces between words (Thai to Khmer, kana, Chinese characters); each character counts as a word.
+UNSPACED = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"
+MARKS = "".join(c for c in map(chr, range(0x300, 0xFE30)) if unicodedata.category(c)[0] == "M")
+WORD = re.compile(rf"[{UNSPACED}]|[^\W_{UNSPACED}]+(?:[{MARKS}]+[^\W_{UNSPACED}]*)*")
+#: What goes with the last word of a passage on its line.
+TAIL = re.compile(r"[^\w\s]*[^\S\n]*")
+#: An odd factor and its inverse modulo 2**64, for hashes of runs of words from running sums.
+FACTOR = 0x9E3779B97F4A7C15
+INVERSE = pow(FACTOR, -1, 2**64)
+
 
 def line_digests(text: F.Column) -> F.Column:
     """An array with the digest of each line: letters and digits only, in lower case; null for lines without any."""
@@ -38,32 +59,125 @@ def later_occurrences(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     return later.groupBy("id").agg(F.collect_set("line").alias("lines"))
 
 
-def _without_runs(text: str, repeated: set[int], min_words: int) -> tuple[str, list[tuple[int, int]]]:
-    """The text without its runs of repeated lines of ``min_words`` words or more, and the (start, length) of each run."""
-    kept, removed, run = [], [], []
-    at = start = words = 0
+def _run_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
+    """A hash of every run of ``width`` words, from the hashes of the words."""
+    n = len(hashes)
+    powers = np.cumprod(np.full(n, FACTOR, np.uint64))
+    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(hashes * powers)))
+    runs = (sums[width:] - sums[:-width]) * np.cumprod(np.full(n - width + 1, INVERSE, np.uint64))
+    runs = (runs ^ (runs >> np.uint64(32))) * np.uint64(0xBF58476D1CE4E5B9)
+    return (runs ^ (runs >> np.uint64(29))).view(np.int64)
+
+
+def _windows(text: str | None, min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All runs of half a window, the place of the smallest of them in each window, and the hash of each window."""
+    words = WORD.findall(text.lower()) if text else []
+    if len(words) < min_words:
+        return (np.empty(0, np.int64),) * 3
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
+    half = (min_words + 1) // 2
+    runs = _run_hashes(hashes, half)
+    inside = np.lib.stride_tricks.sliding_window_view(runs, min_words - half + 1)
+    return runs, inside.argmin(axis=1) + np.arange(len(inside)), _run_hashes(hashes, min_words)
+
+
+def _inside_line_runs(text: str, repeated: list[int] | None, min_words: int) -> np.ndarray | bool:
+    """For each window whether all its words go with runs of repeated lines."""
+    if not repeated or not (spans := _line_runs(text, {*repeated}, min_words)):
+        return False
+    places = np.array([m.start() for m in WORD.finditer(text)])
+    starts, ends = np.array(spans).T
+    gone = np.concatenate(([0], np.cumsum(np.searchsorted(starts, places, "right") > np.searchsorted(ends, places, "right"))))
+    return gone[min_words:] - gone[:-min_words] == min_words
 
-    def close() -> None:
-        if words >= min_words:
-            removed.append((start, sum(map(len, run))))
-        else:
-            kept.extend(run)
 
+def later_windows(docs: DataFrame, lines: DataFrame, min_words: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """(id, text_hash, starts): the first words (from 0) of the windows of ``min_words`` words that occurred earlier.
+
+    A window that overlaps its own first occurrence, as in a text that repeats one word, does not count.
+    """
+    kind = docs.schema[id_col].dataType.simpleString()
+    slim = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
+    slim = slim.withColumn("text_hash", F.xxhash64("text"))
+
+    def named(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = []
+            for text in batch.column(1):
+                runs, smallest, _ = _windows(text.as_py(), min_words)
+                found.append(runs[np.unique(smallest)])
+            owner = np.repeat(np.arange(len(found)), [len(x) for x in found])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0).take(pa.array(owner)), pa.array(np.concatenate([*found, np.empty(0, np.int64)]))], names=["id", "run"])
+
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(batch.num_rows):
+                runs, smallest, windows = _windows(batch.column(1)[i].as_py(), min_words)
+                starts = np.flatnonzero(np.isin(runs[smallest], batch.column(2)[i].values.to_numpy()) & ~np.bool_(
+                    _inside_line_runs(batch.column(1)[i].as_py(), batch.column(4)[i].as_py(), min_words)))
+                yield pa.RecordBatch.from_arrays(
+                    [*(batch.column(c).take(pa.array(np.full(len(starts), i))) for c in (0, 3)), pa.array(starts.astype(np.int32)),
+                     pa.array(windows[starts])], names=["id", "text_hash", "start", "digest"])
+
+    runs = cut(slim.select("id", "text").mapInArrow(named, f"id {kind}, run long"))
+    twice = runs.groupBy("run").agg(F.count("*").alias("times")).where("times > 1")
+    shared = runs.join(twice, "run").groupBy("id").agg(F.collect_set("run").alias("runs"))
+    marked = slim.join(shared, "id").join(lines, "id", "left").select("id", "text", "runs", "text_hash", "lines")
+    windows = cut(marked.mapInArrow(
+        hashed, f"id {kind}, text_hash long, start int, digest long"))
+    first = windows.groupBy("digest").agg(F.min(F.struct("id", "start")).alias("first"), F.count("*").alias("times"))
+    later = windows.join(first.where("times > 1"), "digest").where(
+        (F.col("id") > F.col("first.id")) | (F.col("start") >= F.col("first.start") + min_words))
+    return later.groupBy("id", "text_hash").agg(F.collect_set("start").alias("starts"))
+
+
+def _line_runs(text: str, repeated: set[int], min_words: int) -> list[tuple[int, int]]:
+    """The (start, end) of each run of repeated lines of ``min_words`` words or more."""
+    found, at, start, words = [], 0, None, 0
     for number, line in enumerate(_lines(text)):
         if number in repeated:
-            if not run:
+            if start is None:
                 start, words = at, 0
-            run.append(line)
-            words += len(line.split())
-        elif run and not line.strip():
-            run.append(line)  # blank lines inside a run go with it
-        else:
-            close()
-            run, words = [], 0
-            kept.append(line)
+            words += len(WORD.findall(line))
+        elif start is not None and line.strip():  # blank lines inside a run go with it
+            found.append((start, at, words))
+            start = None
         at += len(line)
-    close()
-    return "".join(kept), removed
+    if start is not None:
+        found.append((start, at, words))
+    return [(a, b) for a, b, n in found if n >= min_words]
+
+
+def _word_runs(text: str, starts: list[int], min_words: int) -> list[tuple[int, int]]:
+    """The (start, end) of what windows beginning at these words cover, with the marks and spaces that follow."""
+    places, found = [m.span() for m in WORD.finditer(text)], []
+    for first in sorted(starts):
+        if found and first <= found[-1][1]:
+            found[-1][1] = first + min_words
+        else:
+            found.append([first, first + min_words])
+    spans = []
+    for first, last in found:
+        a, b = places[first][0], TAIL.match(text, places[last - 1][1]).end()
+        b = min(b, places[last][0]) if last < len(places) else b
+        if text[b:b + 1] == "\n" and (a == 0 or text[a - 1] == "\n"):
+            b += 1  # nothing of the line is left
+        spans.append((a, b))
+    return spans
+
+
+def _without(text: str, spans: list[tuple[int, int]]) -> tuple[str, list[tuple[int, int]]]:
+    """The text without the spans, and the (start, length) of each removed part."""
+    kept, removed, at = [], [], 0
+    for a, b in sorted(spans):
+        if removed and a <= at:
+            removed[-1] = (removed[-1][0], max(at, b) - removed[-1][0])
+        else:
+            kept.append(text[at:a])
+            removed.append((a, b - a))
+        at = max(at, b)
+    return "".join([*kept, text[at:]]), removed
 
 
 def _lines(text: str) -> list[str]:
@@ -80,14 +194,22 @@ def drop_repeated_passages(docs: DataFrame, min_words: int = 50, id_col: str = "
     """
 
     @F.pandas_udf("text string, removed array<struct<start: long, length: long>>")
-    def cleaned(text: pd.Series, lines: pd.Series) -> pd.DataFrame:
-        done = [(x, []) if x is None or found is None else _without_runs(x, {*found}, min_words) for x, found in zip(text, lines)]
+    def cleaned(text: pd.Series, lines: pd.Series, starts: pd.Series) -> pd.DataFrame:
+        done = []
+        for x, own, inside in zip(text, lines, starts):
+            spans = [] if x is None or own is None else _line_runs(x, {*own}, min_words)
+            spans += [] if x is None or inside is None else _word_runs(x, inside, min_words)
+            done.append(_without(x, spans) if spans else (x, []))
         spans = [[{"start": start, "length": length} for start, length in removed] for _, removed in done]
         return pd.DataFrame({"text": [x for x, _ in done], "removed": spans})
 
-    marks = later_occurrences(docs, id_col, text_col).select(F.col("id").alias("_id"), F.col("lines").alias("_lines"))
-    rows = docs.drop("removed").join(marks, F.col(id_col) == F.col("_id"), "left")
-    rows = rows.withColumn("_done", cleaned(F.col(text_col).cast("string"), "_lines"))
+    lines = cut(later_occurrences(docs, id_col, text_col))
+    marks = lines.select(F.col("id").alias("_id"), F.col("lines").alias("_lines"))
+    inside = later_windows(docs, lines, min_words, id_col, text_col).select(
+        F.col("id").alias("_of"), F.col("text_hash").alias("_hash"), F.col("starts").alias("_starts"))
+    same_text = (F.col(id_col) == F.col("_of")) & (F.xxhash64(F.col(text_col).cast("string")) == F.col("_hash"))
+    rows = docs.drop("removed").join(marks, F.col(id_col) == F.col("_id"), "left").join(inside, same_text, "left")
+    rows = rows.withColumn("_done", cleaned(F.col(text_col).cast("string"), "_lines", "_starts"))
     kept = [F.col("_done.text").alias(c) if c == text_col else F.col(f"`{c}`") for c in docs.columns if c != "removed"]
     return rows.select(*kept, F.col("_done.removed").alias("removed"))
 

@@ -81,10 +81,23 @@ def test_repeated_passages_go_and_their_places_are_kept(docs):
     texts = {r[0]: r[1] for r in ROWS}
     assert found[2]["text"] == found[11]["text"] == "" and found[1]["text"] == texts[1]
     assert found[13]["text"] == words(300, 9) + "\n"
-    for i in (2, 11, 13):
+    assert found[3]["text"] == "x y" and found[12]["text"] == words(500, 60) + "\n"  # parts of a longer line of the first text
+    for i in (2, 3, 11, 12, 13):
         [(start, length)] = found[i]["removed"]
         assert texts[i][:start] + texts[i][start + length:] == found[i]["text"]
-    assert all(found[i]["text"] == texts[i] and found[i]["removed"] == [] for i in (1, 3, 4, 5, 6, 7, 8, 9, 10, 12, None))
+    assert all(found[i]["text"] == texts[i] and found[i]["removed"] == [] for i in (1, 4, 5, 6, 7, 8, 9, 10, None))
+
+
+def test_passages_inside_running_text_go(spark):
+    # Made-up texts: a passage of 52 words, one of 60 Chinese characters and one of 49 words, each inside other text.
+    passage, chinese = words(0, 52), "".join(chr(0x4E00 + 7 * i) for i in range(60))
+    rows = [
+        (1, f"One {passage}. Two\nthree"), (2, f"Four, {passage.upper()}; \"five\" six"), (3, f"甲{chinese}乙"), (4, f"丙{chinese}。丁"),
+        (5, f"Seven {words(0, 49)} eight"), (6, "la " * 120)]
+    found = substrings.drop_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    texts = {r["doc_id"]: r["text"] for r in found}
+    assert (texts[2], texts[4]) == ('Four, "five" six', "丙丁")
+    assert all(texts[i] == text for i, text in rows if i in (1, 3, 5)) and texts[6].split() == ["la"] * 50
 
 
 def test_quality_counts_and_guards(docs):
