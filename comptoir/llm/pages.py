@@ -8,6 +8,7 @@ of its nearest decided neighbour in the same article or page section.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from dataclasses import dataclass
 from html.parser import HTMLParser
 
@@ -33,6 +34,12 @@ FURNITURE = frozenset(
     "ad ads advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment comments consent cookie cookies "
     "copyright disqus footer header masthead menu modal nav navbar navigation newsletter notice pagination pager popup promo "
     "promotion related replies respond share sharing sidebar social sponsor sponsored subscribe toolbar widget".split())
+#: Those of them whose own text may be running text; the others also name layouts around an article.
+WORDY = frozenset(
+    "ad ads advert adverts advertisement advertising alert comment comments consent cookie cookies copyright disqus modal newsletter popup "
+    "promo promotion replies respond sponsor sponsored subscribe".split())
+#: Names such as has-sidebar or no-comments tell what stands beside the text.
+BESIDE = re.compile(r"(?<![\w-])(?:has|no|with|without)[-_][\w-]*")
 #: Frequent function words of English, French, German, Spanish, Italian and Portuguese.
 FUNCTION_WORDS = frozenset(
     "a al an and are as at au auf avec be by che con da das de del dem den der des di die do du e ein eine el en es est et for from "
@@ -49,6 +56,7 @@ class Block:
     linked: int
     section: int
     label: bool | None
+    marks: tuple[int, ...] = ()
 
 
 class BlockReader(HTMLParser):
@@ -56,19 +64,19 @@ class BlockReader(HTMLParser):
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, bool, int]] = []  # element, inside furniture, section
+        self.open: list[tuple[str, bool, int, tuple[int, ...]]] = []  # element, inside furniture, section, marked elements around
         self.blocks: list[Block] = []
         self.parts: list[str] = []
         self.articles: set[int] = set()
-        self.linked = self.links = self.sections = 0
+        self.linked = self.links = self.sections = self.marked = 0
 
     def updatepos(self, i: int, j: int) -> int:
         return j  # line numbers are not needed
 
     def end_block(self) -> None:
         if self.parts and (text := " ".join("".join(self.parts).split())):
-            _, furniture, section = self.open[-1] if self.open else ("", False, 0)
-            self.blocks.append(Block(text, self.linked, section, False if furniture else None))
+            _, furniture, section, marks = self.open[-1] if self.open else ("", False, 0, ())
+            self.blocks.append(Block(text, self.linked, section, False if furniture else None, marks))
         self.parts, self.linked = [], 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -83,18 +91,24 @@ class BlockReader(HTMLParser):
         if tag == "a":
             self.links += 1
         if tag in BLOCKS or tag in UNREAD:
-            _, furniture, section = self.open[-1] if self.open else ("", False, 0)
+            _, furniture, section, marks = self.open[-1] if self.open else ("", False, 0, ())
             inside_article = section in self.articles
             furniture |= tag in UNREAD or tag == "header" and not inside_article
             if attrs and not furniture and tag not in ("html", "body", "article", "main"):
                 named = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role")).lower()
-                furniture = not FURNITURE.isdisjoint(re.findall(r"[a-z]+", named))
+                found = FURNITURE.intersection(re.findall(r"[a-z]+", BESIDE.sub(" ", named)))
+                furniture = not WORDY.isdisjoint(found)
+                if found and not furniture:
+                    self.marked += 1
+                    marks += (self.marked,)
+            if tag == "main":
+                marks = ()
             if tag in ("article", "main", "section"):
                 self.sections += 1
                 section = self.sections
                 if tag != "section" or inside_article:
                     self.articles.add(section)
-            self.open.append((tag, furniture, section))
+            self.open.append((tag, furniture, section, marks))
 
     def handle_endtag(self, tag: str) -> None:
         if tag == "a":
@@ -114,16 +128,31 @@ class BlockReader(HTMLParser):
             self.linked += len(data)
 
 
+def is_running_text(block: Block) -> bool:
+    """Whether a block is long, hardly linked and has the function words of running text."""
+    if len(block.text) < LONG or block.linked > LINKED * len(block.text):
+        return False
+    words = block.text.lower().split()
+    return sum(map(FUNCTION_WORDS.__contains__, words)) >= DENSE * len(words)
+
+
 def decide(blocks: list[Block]) -> None:
-    """First pass: labels the blocks that are clear by themselves."""
-    for b in blocks:
+    """First pass: labels the blocks that are clear by themselves.
+
+    An element named like furniture that holds most of the page's running text is a layout around the article.
+    """
+    running = [b.label is None and is_running_text(b) for b in blocks]
+    inside: Counter[int] = Counter()
+    for b, runs in zip(blocks, running):
+        for mark in b.marks if runs else ():
+            inside[mark] += len(b.text)
+    total = sum(len(b.text) for b, runs in zip(blocks, running) if runs)
+    for b, runs in zip(blocks, running):
         if b.label is None:
-            if b.linked > LINKED * len(b.text):
+            if b.linked > LINKED * len(b.text) or any(2 * inside[m] <= total for m in b.marks):
                 b.label = False
-            elif len(b.text) >= LONG:
-                words = b.text.lower().split()
-                if sum(map(FUNCTION_WORDS.__contains__, words)) >= DENSE * len(words):
-                    b.label = True
+            elif runs:
+                b.label = True
 
 
 def settle(blocks: list[Block], articles: set[int]) -> None:

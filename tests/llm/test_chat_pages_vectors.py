@@ -41,6 +41,16 @@ def test_main_text_of_pages(spark):
     assert all(r["n_chars"] == len(r["text"]) for r in found)
 
 
+def test_layouts_named_after_furniture_keep_their_article():
+    # Made-up pages.
+    text = "The cat is on the mat and it was in a box of the kind that is found in the house."
+    side = '<div class="sidebar"><p>It is one of the things that you can read on the site, in the box on the side.</p></div>'
+    for name in ("content has-sidebar", "no-sidebar", "no-comments", "header-layout", "related"):
+        for article in (f"<p>{text}</p><p>{text}</p>", f"<article><p>{text}</p><p>{text}</p></article>"):
+            assert pages.main_text(f'<body><div class="{name}">{article}{side}</div></body>') == f"{text}\n{text}"
+    assert pages.main_text(f'<div class="share"><main><p>{text}</p></main></div>{side}{side}') == text
+
+
 @pytest.mark.parametrize("relax, least", [(1.0, 1.0), (2.0, 0.9)])
 def test_nearest_vectors_equal_brute_force(spark, relax, least):
     rng = np.random.default_rng(7)
