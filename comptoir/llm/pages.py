@@ -27,6 +27,7 @@ BLOCKS = frozenset(
 UNREAD = frozenset(
     "aside audio button canvas datalist dialog embed footer form head iframe input map menu nav noscript object option select "
     "script style svg template textarea title video".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 #: Elements without an end tag.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Words in class, id and role that mark page furniture and reader comments.
@@ -57,6 +58,7 @@ class Block:
     section: int
     label: bool | None
     marks: tuple[int, ...] = ()
+    heading: bool = False
 
 
 class BlockReader(HTMLParser):
@@ -68,6 +70,7 @@ class BlockReader(HTMLParser):
         self.blocks: list[Block] = []
         self.parts: list[str] = []
         self.articles: set[int] = set()
+        self.heading = False
         self.linked = self.links = self.sections = self.marked = 0
 
     def updatepos(self, i: int, j: int) -> int:
@@ -76,14 +79,15 @@ class BlockReader(HTMLParser):
     def end_block(self) -> None:
         if self.parts and (text := " ".join("".join(self.parts).split())):
             _, furniture, section, marks = self.open[-1] if self.open else ("", False, 0, ())
-            self.blocks.append(Block(text, self.linked, section, False if furniture else None, marks))
-        self.parts, self.linked = [], 0
+            self.blocks.append(Block(text, self.linked, section, False if furniture else None, marks, self.heading))
+        self.parts, self.linked, self.heading = [], 0, False
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "br":
             self.parts.append(" ")
         if tag in BLOCKS:
             self.end_block()
+            self.heading = tag in HEADINGS
             if tag in ("p", "li", "td", "th", "tr", "dt", "dd") and self.open and self.open[-1][0] == tag:
                 self.open.pop()
         if tag in VOID:
@@ -158,12 +162,12 @@ def decide(blocks: list[Block]) -> None:
 def settle(blocks: list[Block], articles: set[int]) -> None:
     """Second pass: an undecided block takes the label of the nearest decided one in its section, the earlier on a tie.
 
+    Blocks that are out count as neighbours too. A heading belongs to what follows it, so it looks ahead first.
     A section without any decided block counts as text if it is an article, or if the page has no article.
     """
     sections: dict[int, list[Block]] = {}
     for b in blocks:
-        if b.label is not False:
-            sections.setdefault(b.section, []).append(b)
+        sections.setdefault(b.section, []).append(b)
     for section, own in sections.items():
         fallback = section in articles or not articles
         before, last = [], None
@@ -176,6 +180,8 @@ def settle(blocks: list[Block], articles: set[int]) -> None:
                 after = i
                 continue
             near = [j for j in (before[i], after) if j is not None]
+            if own[i].heading and after is not None:
+                near = [after]
             own[i].label = own[min(near, key=lambda j: abs(j - i))].label if near else fallback
 
 

@@ -51,6 +51,14 @@ def test_layouts_named_after_furniture_keep_their_article():
     assert pages.main_text(f'<div class="share"><main><p>{text}</p></main></div>{side}{side}') == text
 
 
+def test_short_blocks_beside_links_go_with_them():
+    # A made-up page of plain divs.
+    text = "The cat is on the mat and it was in a box of the kind that is found in the house."
+    links = "<div><a href=x>Home</a> <a href=y>News</a></div>"
+    page = f"{links}<div>Log in</div>{links}<h1>Cats</h1><div>{text}</div><div>By A. B.</div><div>{text}</div>{links}<div>All rights reserved</div>"
+    assert pages.main_text(page) == f"Cats\n{text}\nBy A. B.\n{text}"
+
+
 @pytest.mark.parametrize("relax, least", [(1.0, 1.0), (2.0, 0.9)])
 def test_nearest_vectors_equal_brute_force(spark, relax, least):
     rng = np.random.default_rng(7)
