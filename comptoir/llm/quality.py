@@ -19,8 +19,6 @@ COMMON_WORDS = (
 )
 #: Upper-case letters, digits and punctuation; lower-case letters, white space and everything else are three more classes.
 CHARACTER_CLASSES = (r"\p{Lu}", r"\p{N}", r"\p{P}")
-#: A language needs this share of the documents for a reference of its own, which bounds the references to 200.
-LEAST_SHARE = 0.005
 SYMBOLS = "[#*$%&|<>]+"
 
 
@@ -105,48 +103,46 @@ def _divergence(counts: Column, reference: Column) -> Column:
     return F.sqrt(F.greatest(F.aggregate(terms, F.lit(0.0), lambda a, x: a + x), F.lit(0.0)))
 
 
-def language_references(found: DataFrame, lang_col: str = "lang") -> dict[str | None, tuple[list[float], list[float]]]:
-    """Average histograms per language over all rows of ``features``; under None those of the whole corpus.
+def language_references(found: DataFrame, lang_col: str = "lang") -> DataFrame:
+    """(_lang, _references): the average histograms of every language over all rows of ``features``.
 
-    Only languages with at least ``LEAST_SHARE`` of the documents get their own, so at most 200 come to the driver.
+    The row for a null language holds the references of all languages, or its own if no document has a language.
     """
     sizes = {"_classes": len(CHARACTER_CLASSES) + 3, "_common": len(COMMON_WORDS) + 1}
     sums = [F.sum(F.col(c)[i]).alias(f"{c}{i}") for c, n in sizes.items() for i in range(n)]
-    by_language = found.groupBy(F.col(lang_col).cast("string").alias("lang")).agg(F.count("*").alias("docs"), *sums)
-    by_language = cut(by_language)
-    names = [f"{c}{i}" for c, n in sizes.items() for i in range(n)]
-    whole = by_language.agg(F.sum("docs").alias("docs"), *[F.sum(n).alias(n) for n in names]).first()
-    if not whole["docs"]:
-        return {}
-    own = by_language.where(F.col("lang").isNotNull() & (F.col("docs") >= LEAST_SHARE * whole["docs"])).collect()
+    by_language = found.groupBy(F.col(lang_col).cast("string").alias("_lang")).agg(*sums)
 
-    def shares(row, column: str) -> list[float]:
-        counts = [row[f"{column}{i}"] or 0 for i in range(sizes[column])]
-        return [x / max(1, sum(counts)) for x in counts]
+    def shares(column: str) -> Column:
+        counts = F.array(*[F.col(f"{column}{i}") for i in range(sizes[column])])
+        return F.transform(counts, lambda x: x / F.greatest(_sum(counts), F.lit(1)))
 
-    return {None: (shares(whole, "_classes"), shares(whole, "_common"))} | {
-        r["lang"]: (shares(r, "_classes"), shares(r, "_common")) for r in own}
+    own = cut(by_language.select("_lang", F.struct(*[shares(c).alias(c) for c in sizes]).alias("_own")))
+    labelled = own.where("_lang is not null")
+    unlabelled = own.where("_lang is null").crossJoin(labelled.agg(F.collect_list("_own").alias("_all")))
+    return labelled.select("_lang", F.array("_own").alias("_references")).unionByName(
+        unlabelled.select("_lang", F.when(F.size("_all") > 0, F.col("_all")).otherwise(F.array("_own")).alias("_references")))
 
 
 def with_verdicts(
-    found: DataFrame, references: dict, lang_col: str = "lang", min_words: int = 50, most_classes: float = 0.2, most_common: float = 0.35,
+    found: DataFrame, references: DataFrame, lang_col: str = "lang", min_words: int = 50, most_classes: float = 0.2, most_common: float = 0.35,
 ) -> DataFrame:
     """Adds the distances, ``base_failed`` and ``kept`` to rows of ``features``.
 
-    Texts under ``min_words`` words say too little about their histograms, so only the base rules judge them.
+    Texts under ``min_words`` words say too little about their histograms, so only the base rules judge them. A text
+    without a language is compared with the language it is nearest to.
     """
 
-    def reference(i: int) -> Column:
-        pooled = F.array(*map(F.lit, references[None][i]))
-        own = [x for lang, pair in references.items() if lang is not None for x in (F.lit(lang), F.array(*map(F.lit, pair[i])))]
-        return F.coalesce(F.element_at(F.create_map(*own), F.col(lang_col).cast("string")), pooled) if own else pooled
+    def distances(reference: Column) -> Column:
+        classes, common = _divergence(F.col("_classes"), reference["_classes"]), _divergence(F.col("_common"), reference["_common"])
+        return F.struct(
+            F.greatest(classes / most_classes, common / most_common).alias("worst"), classes.alias("classes"), common.alias("common"))
 
     base_failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
-    found = found.withColumn("_q0", reference(0)).withColumn("_q1", reference(1)) if references else found.withColumn(
-        "_q0", F.array(F.lit(0.0))).withColumn("_q1", F.array(F.lit(0.0)))
-    found = found.select(
-        "*", base_failed.alias("base_failed"), _divergence(F.col("_classes"), F.col("_q0")).alias("class_distance"),
-        _divergence(F.col("_common"), F.col("_q1")).alias("word_distance"))
+    # One row per language, so the references fit into every task.
+    found = found.join(F.broadcast(references), F.col(lang_col).cast("string").eqNullSafe(F.col("_lang")), "left")
+    found = found.withColumn("_nearest", F.array_min(F.transform("_references", distances))).select(
+        "*", base_failed.alias("base_failed"), F.col("_nearest.classes").alias("class_distance"),
+        F.col("_nearest.common").alias("word_distance")).drop("_lang", "_references", "_nearest")
     usual = (F.col("class_distance") <= most_classes) & (F.col("word_distance") <= most_common)
     return found.withColumn("kept", ~F.col("base_failed") & ((F.col("n_words") < min_words) | usual))
 
@@ -154,14 +150,14 @@ def with_verdicts(
 def quality_verdicts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang", **limits) -> DataFrame:
     """A row per document with its id, language, counts, distances, ``base_failed`` and ``kept``.
 
-    A null text counts as empty and fails the base rules; a null or rare language is compared with the whole corpus.
+    A null text counts as empty and fails the base rules; a null language is compared with the nearest one.
     Repeated rows are judged each by itself; an empty table gives no rows. ``limits`` are those of ``with_verdicts``.
     """
     slim = docs.select(F.col(id_col), F.col(text_col).alias("text"), F.col(lang_col).alias("lang"))
     found = features(slim).select(
         id_col, "lang", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "_classes", "_common")
     found = cut(found)
-    return with_verdicts(found, language_references(found), "lang", **limits).drop("_classes", "_common", "_q0", "_q1")
+    return with_verdicts(found, language_references(found), "lang", **limits).drop("_classes", "_common")
 
 
 def drop_poor_documents(docs: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:

@@ -107,6 +107,14 @@ def test_quality_counts_and_guards(docs):
     assert found[7]["n_words"] == 60_000 and found[7]["n_repeat_words"] == 0
 
 
+def test_clean_texts_of_rare_languages_stay(spark):
+    # Made-up texts: one in Hindi letters and one without a language among many in Latin letters.
+    latin, hindi = [" ".join(chr(a + i % 20) + 3 * chr(a + i // 20) for i in range(60)) for a in (ord("a"), ord("क"))]
+    rows = [(i, latin, "en") for i in range(400)] + [(900, hindi, "hi"), (901, hindi, None), (902, latin, None), (903, "#1 " * 2 + words(0, 60).upper(), None)]
+    found = quality.quality_verdicts(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    assert {r["doc_id"] for r in found.where(~F.col("kept")).collect()} == {903}
+
+
 def test_repeated_runs_count_each_word_once(spark):
     text = words(0, 12) + " " + words(0, 12) + " end"
     [row] = quality.quality_verdicts(spark.createDataFrame([(1, text + "\na\na", "en")], "doc_id long, text string, lang string")).collect()
