@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from comptoir.llm.work import read
+from comptoir.llm.work import cut, read
 
 WORD = re.compile(r"[^\W\d_]+")
 LONGEST, REMEMBERED = 5, 200_000
@@ -89,18 +89,19 @@ def fit(rows: list[tuple[str, str]], least: int = 2) -> LanguageModel:
 
 
 def training_rows(docs: DataFrame, per_language: int, characters: int, id_col: str, text_col: str, lang_col: str) -> list[tuple[str, str]]:
-    """Up to ``per_language`` labelled texts for each of the 100 most frequent languages, picked by a hash of the id.
+    """Up to ``per_language`` labelled texts of every language, picked by a hash of the id.
 
-    The pick is spread over the corpus and does not depend on how the rows are stored. Only texts of at most
-    ``characters`` characters are picked, each of them whole, so what reaches the driver is bounded.
+    The pick is spread over the corpus and does not depend on how the rows are stored. Longer texts count with their
+    first ``characters`` characters. Beyond 100 languages each gets an equal part of the same total, at least one
+    text, so what reaches the driver is bounded by the number of languages.
     """
-    labelled = docs.where((F.length(text_col) <= characters) & F.col(lang_col).isNotNull()).select(
-        F.col(lang_col).cast("string").alias("lang"), F.xxhash64(F.col(id_col).cast("string")).alias("pick"), F.col(text_col).alias("text"))
-    sizes = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(100).collect()
-    share = F.coalesce(F.element_at(F.create_map(*[
-        x for r in sizes for x in (F.lit(r["lang"]), F.lit(min(1.0, 2 * per_language / r["count"] + 1e-9)))]), F.col("lang")), F.lit(0.0)
-    ) if sizes else F.lit(0.0)
-    few = labelled.where(F.pmod("pick", F.lit(1_000_000)) < share * 1_000_000)
+    labelled = docs.where((F.length(text_col) > 0) & F.col(lang_col).isNotNull()).select(
+        F.col(lang_col).cast("string").alias("lang"), F.xxhash64(F.col(id_col).cast("string")).alias("pick"),
+        F.substring(F.col(text_col), 1, characters).alias("text"))
+    sizes = cut(labelled.groupBy("lang").agg(F.count("*").alias("texts"), F.min("pick").alias("first")))
+    per_language = max(1, min(per_language, 100 * per_language // max(1, sizes.count())))
+    picked = F.pmod("pick", F.lit(1_000_000)) < 2_000_000 * per_language / F.col("texts")
+    few = labelled.join(F.broadcast(sizes), "lang").where(picked | (F.col("pick") == F.col("first")))
     order = Window.partitionBy("lang").orderBy("pick", "text")
     few = few.withColumn("rank", F.row_number().over(order))
     return [(r["lang"], r["text"]) for r in few.where(F.col("rank") <= per_language).select("lang", "text").collect()]

@@ -176,6 +176,13 @@ def test_language_of_held_out_documents(spark, sf001):
     assert right >= 0.95 * n > 0
 
 
+def test_every_labelled_language_is_learned(spark):
+    rows = [(i, f"text{i}", f"l{i % 120}") for i in range(360)] + [(999, "long " * 50, "only long texts")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = language.training_rows(docs, 2, 100, "doc_id", "text", "lang")
+    assert {x for x, _ in found} == {r[2] for r in rows} and max(len(text) for _, text in found) == 100
+
+
 def test_texts_without_letters_have_no_language(docs):
     model = language.fit([("en", "one two w"), ("fr", "été é")] * 2)
     found = {r["doc_id"]: r["lang_pred"] for r in language.identify(docs, model).collect()}
