@@ -124,10 +124,10 @@ class TextEncoder:
 
 
 def pack_bits(ids: np.ndarray, width: int) -> bytes:
-    """The ids with ``width`` bits each, filled up with zeros to a multiple of eight ids."""
+    """The ids with ``width`` bits each (up to 57, or 64), filled up with zeros to a multiple of eight ids."""
     lanes = np.zeros((-(-len(ids) // 8), 8), np.uint64)
     lanes.reshape(-1)[:len(ids)] = ids
-    if width in (8, 16, 32):
+    if width in (8, 16, 32, 64):
         return lanes.astype(f"<u{width // 8}").tobytes()
     packed = np.zeros((len(lanes), width), np.uint8)
     for lane in range(8):
@@ -140,10 +140,11 @@ def pack_bits(ids: np.ndarray, width: int) -> bytes:
 
 def unpack_bits(packed: bytes, width: int) -> np.ndarray:
     """The ids that :func:`pack_bits` stored, with the zeros that fill up the last eight."""
-    if width in (8, 16, 32):
-        return np.frombuffer(packed, f"<u{width // 8}").astype(np.uint32)
+    kind = np.uint32 if width <= 32 else np.uint64
+    if width in (8, 16, 32, 64):
+        return np.frombuffer(packed, f"<u{width // 8}").astype(kind)
     rows = np.frombuffer(packed, np.uint8).reshape(-1, width)
-    lanes = np.empty((len(rows), 8), np.uint32)
+    lanes = np.empty((len(rows), 8), kind)
     for lane in range(8):
         byte, shift = divmod(lane * width, 8)
         bits = np.zeros(len(rows), np.uint64)
