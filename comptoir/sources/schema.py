@@ -69,7 +69,7 @@ PRODUCTS = TableSpec(
     "cost decimal(10,2), stock_quantity int, supplier string, created_date timestamp_ntz",
     required=("product_id", "name", "category_id", "price", "cost"),
     key=("product_id",),
-    clustering=("category_id", "product_id"),
+    clustering=("category_id", "brand"),
     widths={"name": 200, "brand": 100, "supplier": 100},
 )
 
@@ -80,7 +80,7 @@ STORES = TableSpec(
     "created_date timestamp_ntz",
     required=("store_id", "name", "city", "country"),
     key=("store_id",),
-    clustering=("region", "city"),
+    clustering=("country", "region", "city"),
     widths={
         "name": 150, "address": 300, "city": 100, "region": 100, "country": 100,
         "postal_code": 20, "manager_name": 100, "store_type": 50,
@@ -95,7 +95,7 @@ CUSTOMERS = TableSpec(
     "last_login_date timestamp_ntz, is_active boolean, created_date timestamp_ntz",
     required=("customer_id", "first_name", "last_name", "email", "country", "registration_date"),
     key=("customer_id",),
-    clustering=("customer_segment", "region"),
+    clustering=("customer_segment", "country", "registration_date"),
     widths={
         "first_name": 100, "last_name": 100, "email": 255, "phone": 20, "address": 300,
         "city": 100, "region": 100, "country": 100, "postal_code": 20, "gender": 10,

@@ -38,13 +38,15 @@ class Tables:
 
     ``root`` is a folder holding ``<name>.parquet`` for each table; ``frames``
     overrides or supplies tables as DataFrames (hand-built test rows, stream
-    batches, CSV loads).
+    batches, CSV loads). ``unique`` names fact tables that are known to hold no
+    repeated rows; they are read as they are stored, so their bucketing is kept.
     """
 
     spark: SparkSession
     root: str | None = None
     frames: dict[str, DataFrame] = field(default_factory=dict)
     broadcast_max_rows: int = BROADCAST_MAX_ROWS
+    unique: frozenset[str] = frozenset()
     _cache: dict[str, DataFrame] = field(default_factory=dict, repr=False)
     _small: dict[str, bool] = field(default_factory=dict, repr=False)
 
@@ -75,7 +77,7 @@ class Tables:
         """A copy of the bundle with some tables replaced."""
         merged = dict(self.frames)
         merged.update(frames)
-        return Tables(self.spark, self.root, merged, self.broadcast_max_rows)
+        return Tables(self.spark, self.root, merged, self.broadcast_max_rows, self.unique - frames.keys())
 
     @property
     def categories(self) -> DataFrame:
@@ -110,7 +112,7 @@ class Tables:
             src = self.raw("retail_orders").select(*wanted)
             if live:
                 src = src.where(F.col("status") != "Cancelled")
-        return src.repartition("order_id").dropDuplicates()
+        return src if "retail_orders" in self.unique else src.repartition("order_id").dropDuplicates()
 
     @property
     def orders(self) -> DataFrame:
@@ -132,7 +134,7 @@ class Tables:
         """
         if "__lines" not in self._cache:
             raw = self.raw("order_lines")
-            deduped = raw.repartition("order_id").dropDuplicates()
+            deduped = raw if "order_lines" in self.unique else raw.repartition("order_id").dropDuplicates()
             self._cache["__lines"] = deduped.withColumn("line_total", line_total())
         return self._cache["__lines"]
 

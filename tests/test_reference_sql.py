@@ -6,10 +6,14 @@ import pytest
 
 from comptoir.operators import governance, quality
 from comptoir.sources import files, generate
-from comptoir.plans import analyses, logs, marts, measures, rankings, refresh, reports, scenarios, views
+from comptoir.plans import (
+    analyses, curation, logs, marts, measures, rankings, recommendations, refresh, reports, scenarios, views,
+)
 from sql_comparison import assert_same_rows, duck
 
 CASES = [
+    ("curate_sales_facts", curation.curate_sales_facts, curation.CURATE_SALES_FACTS_SQL),
+    ("product_recommendations", recommendations.product_recommendations, recommendations.PRODUCT_RECOMMENDATIONS_SQL),
     ("stockout_risk_per_day", scenarios.stockout_risk_per_day, scenarios.STOCKOUT_RISK_PER_DAY_SQL),
     ("churn_alert_previous_window", analyses.churn_alert_previous_window, analyses.CHURN_ALERT_PREVIOUS_WINDOW_SQL),
     ("order_line_totals", views.order_line_totals, views.ORDER_LINE_TOTALS_SQL),
