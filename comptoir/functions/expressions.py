@@ -54,18 +54,6 @@ def mean(c: Column | str) -> Column:
     return F.try_divide(F.sum(x).cast("double"), F.count(x).cast("double"))
 
 
-def round_half_up(x: Column, places: int) -> Column:
-    """Round an exact decimal quotient half up, returned as double."""
-    return F.round(x, places).cast("double")
-
-
-def decimal_ratio(num: Column | str, den: Column | str, scale: int = 10) -> Column:
-    """num / den kept decimal (for rounding half up exactly); null on a zero divisor."""
-    n = col_of(num).cast("decimal(30,4)")
-    d = col_of(den).cast("decimal(30,4)")
-    return F.when(d != 0, n / d).cast(f"decimal(38,{scale})")
-
-
 def pct_rounded(num: Column | str, den: Column | str, places: int = 2) -> Column:
     """num / den × 100 rounded half up to ``places`` as double; null on a zero divisor."""
     return ratio_rounded(num, den, places, 100)
@@ -110,6 +98,15 @@ def period_start(ts: Column | str, period: str) -> Column:
     return d if unit is None else F.trunc(d, unit)
 
 
+#: White space as it surrounds typed text: blanks, tabs, line breaks and the no-break space.
+WHITE_SPACE = " \t\n\x0b\x0c\r\u00a0"
+
+
+def strip(text: Column | str) -> Column:
+    """The text without white space at its ends."""
+    return F.trim(col_of(text), F.lit(WHITE_SPACE))
+
+
 def full_name(first="first_name", last="last_name") -> Column:
     """first || ' ' || last (null when either part is null)."""
     return F.concat(col_of(first), F.lit(" "), col_of(last))

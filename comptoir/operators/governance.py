@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from comptoir.functions.expressions import conform, month_start, ratio
+from comptoir.functions.expressions import conform, month_start, ratio, strip
 from comptoir.sources.schema import CUSTOMERS
 from comptoir.sources.tables import load_tables
 
@@ -50,7 +50,7 @@ def mask_pii(spark: SparkSession, source) -> DataFrame:
 
 
 def _same_user(col: Column, user: str) -> Column:
-    return F.lower(F.trim(col)) == F.lit(user.strip().lower())
+    return F.lower(strip(col)) == F.lit(user.strip().lower())
 
 
 def store_manager_scope(spark: SparkSession, source, user: str) -> tuple[DataFrame, DataFrame]:

@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from comptoir.functions.expressions import conform, one_row, ratio
+from comptoir.functions.expressions import conform, one_row, ratio, strip
 from comptoir.sources.schema import FOREIGN_KEYS, RETAIL_TABLES, domain_rules
 from comptoir.sources.tables import load_tables
 
@@ -25,7 +25,7 @@ UNIQUE_RULES = [
     ("retail_orders", "order_id", F.col),
     ("order_lines", "order_item_id", F.col),
     ("customers", "email", F.col),
-    ("customers", "email_normalized", lambda _: F.lower(F.trim(F.col("email")))),
+    ("customers", "email_normalized", lambda _: F.lower(strip("email"))),
 ]
 
 

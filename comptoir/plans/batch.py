@@ -7,6 +7,8 @@ reported as failed. Check violations are data, not failures.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from comptoir.operators import quality
@@ -17,6 +19,8 @@ from comptoir.sources.files import load_csv_exports
 from comptoir.sources.schema import RETAIL_TABLES
 from comptoir.sources.tables import Tables
 
+LOG = logging.getLogger(__name__)
+
 
 def _loaded_tables(spark: SparkSession, root: str) -> Tables:
     """The six tables as written by the CSV load under ``root``."""
@@ -34,6 +38,7 @@ def nightly_batch(
         try:
             rows = fn()
         except Exception:
+            LOG.exception("step %s failed", step)
             report.append((step, "failed", 0))
             return False
         report.append((step, "ok", int(rows)))

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from comptoir.functions.expressions import conform
+from comptoir.functions.expressions import conform, strip
 from comptoir.sources.schema import AUDIT_LOG
 from comptoir.sources.tables import load_tables
 from comptoir.session import work_dir
@@ -42,7 +42,7 @@ def usage_metrics(spark: SparkSession, source) -> DataFrame:
         F.min(F.when(is_resp, F.col("created_at"))).alias("resp_at"),
         F.max(F.when(is_req, F.get_json_object("request_context", "$.user"))).alias("user"),
         F.max(F.when(is_resp & (F.get_json_object("response_data", "$.status") == "error"), 1)).alias("err"),
-        F.min(F.when(is_req, F.lower(F.trim(F.col("request_message"))))).alias("question"),
+        F.min(F.when(is_req, F.lower(strip("request_message")))).alias("question"),
     ).where(F.col("req_at").isNotNull())
     per = per.withColumn("day", F.to_date("req_at")).withColumn(
         "secs", F.timestamp_diff("MICROSECOND", F.col("req_at"), F.col("resp_at")) / F.lit(1_000_000.0)

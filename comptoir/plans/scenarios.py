@@ -18,6 +18,7 @@ from comptoir.functions.expressions import (
     mean,
     pct_rounded,
     ratio,
+    strip,
     ts_literal,
 )
 from comptoir.plans.marts import live_order_lines
@@ -479,7 +480,7 @@ def customer_lookup(
     t = load_tables(spark, source)
     c = t.customers
     if email is not None:
-        c = c.where(F.lower(F.trim(F.col("email"))) == F.lit(email.strip().lower()))
+        c = c.where(F.lower(strip("email")) == F.lit(email.strip().lower()))
     else:
         cid = DEFAULT_LOOKUP_CUSTOMER if customer_id is None else int(customer_id)
         c = c.where(F.col("customer_id") == F.lit(cid))

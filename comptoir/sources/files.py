@@ -132,7 +132,7 @@ def typed_rows(raw: DataFrame, spec: TableSpec, from_text: bool = True) -> DataF
                 txt = F.trim(txt)
                 txt = F.when(txt.isin(NULL_TOKENS), F.lit(None)).otherwise(txt)
         else:
-            txt = F.lit(None).cast("string")
+            txt = F.lit(spec.defaults.get(name)).cast("string")
         val = txt if typ == "string" else txt.try_cast(typ)
         typed.append(val.alias(name))
         bad.append(txt.isNotNull() & val.isNull())

@@ -44,6 +44,8 @@ class TableSpec:
     key: tuple[str, ...]
     clustering: tuple[str, ...]
     widths: dict[str, int] = field(default_factory=dict)
+    #: Values of columns that an input lacks altogether; a null in a column that is there stays null.
+    defaults: dict[str, object] = field(default_factory=dict)
 
     @property
     def columns(self) -> list[tuple[str, str]]:
@@ -71,6 +73,7 @@ PRODUCTS = TableSpec(
     key=("product_id",),
     clustering=("category_id", "brand"),
     widths={"name": 200, "brand": 100, "supplier": 100},
+    defaults={"stock_quantity": 0},
 )
 
 STORES = TableSpec(
@@ -85,6 +88,7 @@ STORES = TableSpec(
         "name": 150, "address": 300, "city": 100, "region": 100, "country": 100,
         "postal_code": 20, "manager_name": 100, "store_type": 50,
     },
+    defaults={"country": "France", "store_type": "Standard"},
 )
 
 CUSTOMERS = TableSpec(
@@ -101,6 +105,7 @@ CUSTOMERS = TableSpec(
         "city": 100, "region": 100, "country": 100, "postal_code": 20, "gender": 10,
         "customer_segment": 50,
     },
+    defaults={"country": "France", "customer_segment": "Standard", "is_active": True},
 )
 
 ORDERS = TableSpec(
@@ -113,6 +118,7 @@ ORDERS = TableSpec(
     key=("order_id",),
     clustering=("order_date", "store_id"),
     widths={"status": 50, "payment_method": 50},
+    defaults={"status": "Pending", "discount_amount": 0, "tax_amount": 0},
 )
 
 ORDER_LINES = TableSpec(
@@ -122,6 +128,7 @@ ORDER_LINES = TableSpec(
     required=("order_item_id", "order_id", "product_id", "quantity", "unit_price"),
     key=("order_item_id",),
     clustering=("order_id", "product_id"),
+    defaults={"discount_percent": 0},
 )
 
 AUDIT_LOG = TableSpec(

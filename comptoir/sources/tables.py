@@ -52,7 +52,7 @@ class Tables:
 
     # -- raw tables -------------------------------------------------------
     def raw(self, name: str) -> DataFrame:
-        """The table as stored, with its declared column types."""
+        """The table as stored, with its declared column types; an absent column takes its declared default, or null."""
         if name in self._cache:
             return self._cache[name]
         if name in self.frames:
@@ -66,7 +66,7 @@ class Tables:
             present = set(df.columns)
             df = df.select(
                 *[
-                    (F.col(n) if n in present else F.lit(None)).cast(t).alias(n)
+                    (F.col(n) if n in present else F.lit(spec.defaults.get(n))).cast(t).alias(n)
                     for n, t in spec.columns
                 ]
             )

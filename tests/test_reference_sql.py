@@ -7,11 +7,13 @@ import pytest
 from comptoir.operators import governance, quality
 from comptoir.sources import files, generate
 from comptoir.plans import (
-    analyses, curation, logs, marts, measures, rankings, recommendations, refresh, reports, scenarios, views,
+    analyses, curation, customers, logs, marts, measures, rankings, recommendations, refresh, report_model, reports, scenarios, views,
 )
 from sql_comparison import assert_same_rows, duck
 
 CASES = [
+    ("report_measures", report_model.report_measures, report_model.REPORT_MEASURES_SQL),
+    ("unify_customers", customers.unify_customers, customers.UNIFY_CUSTOMERS_SQL),
     ("curate_sales_facts", curation.curate_sales_facts, curation.CURATE_SALES_FACTS_SQL),
     ("product_recommendations", recommendations.product_recommendations, recommendations.PRODUCT_RECOMMENDATIONS_SQL),
     ("stockout_risk_per_day", scenarios.stockout_risk_per_day, scenarios.STOCKOUT_RISK_PER_DAY_SQL),
