@@ -38,7 +38,7 @@ TAIL, FORMAT = "<qqqi4s", b"bids"
 #: A block is closed once it has this many ids.
 BLOCK_IDS = 1 << 16
 #: Bytes of text that are encoded together, and words remembered at most, which bound the memory of a task.
-TEXT_BYTES, REMEMBERED = 8 << 20, 600_000
+TEXT_BYTES, REMEMBERED = 4 << 20, 400_000
 
 SPACE = r"[\s\x{0b}\x{1c}-\x{1f}\x{85}\pZ]"
 #: White space whose blanks stand before more of it or before the end, so that cutting there would change the tokens.
@@ -249,6 +249,7 @@ def write_token_files(
                     if held >= BLOCK_IDS:
                         close_block()
                         waiting, held = [], 0
+                pa.default_memory_pool().release_unused()
         if encoder is None:
             return
         if waiting:
