@@ -18,12 +18,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from comptoir.llm import quotient_filters as qf
-from comptoir.llm.token_files import pack_bits, unpack_bits
+from comptoir.llm.token_files import in_slices, pack_bits, unpack_bits
 from comptoir.llm.work import cut, read, running_totals
 from comptoir.session import work_dir
 
 #: Bytes of text that become one round of chunks, and keys a shard holds at most; both bound the memory of a task.
-CHUNK_BYTES, SHARD_KEYS = 48 << 20, 1 << 21
+CHUNK_BYTES, SHARD_KEYS = 12 << 20, 1 << 20
 MARKS = b".,;:!?\n\x0b\x0c\r"
 #: What each byte of a text becomes: small letters, a blank between words, a line break between pieces.
 BYTES = np.arange(256, dtype=np.uint8)
@@ -37,13 +37,13 @@ def numbered_words(texts: list[pa.Array]) -> tuple[np.ndarray, pa.Array, np.ndar
 
     The most frequent word has the number 1.
     """
-    joined = b"\n".join(b"\n".join(t.cast(pa.binary()).to_pylist()) for t in texts)
-    data = BYTES[np.frombuffer(b"\n" + joined + b"\n", np.uint8)]
+    joined = b"\n".join([b"", *(x for t in texts for x in t.cast(pa.binary()).to_pylist()), b""])
+    data = BYTES[np.frombuffer(joined, np.uint8)]
     inside = (data != 32) & (data != 10)
     edges = np.flatnonzero(inside[1:] != inside[:-1]) + 1
     starts, ends = edges[::2], edges[1::2]
-    pieces = np.searchsorted(np.flatnonzero(data == 10), starts)
-    offsets = np.concatenate(([0], np.cumsum(ends - starts))).astype(np.int64)
+    pieces = np.searchsorted(np.flatnonzero(data == 10), starts).astype(np.int32)
+    offsets = np.concatenate(([0], np.cumsum(ends - starts)))
     words = pa.Array.from_buffers(pa.large_string(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(data[inside])])
     coded = words.dictionary_encode()
     codes = coded.indices.to_numpy(zero_copy_only=False)
@@ -74,14 +74,16 @@ def word_chunks(docs: DataFrame, lang_col: str, text_col: str) -> DataFrame:
                     chunk += 1
 
         for batch in batches:
-            batch = batch.filter(batch.column(1).is_valid())
-            langs = batch.column(0).dictionary_encode()
-            for i, lang in enumerate(langs.dictionary.to_pylist()):
-                waiting[lang].append(batch.column(1).filter(pc.equal(langs.indices, i)))
-            held += batch.column(1).nbytes
-            if held >= CHUNK_BYTES:
-                yield from close()
-                waiting, held = defaultdict(list), 0
+            for some in in_slices(batch, 1, CHUNK_BYTES // 4):
+                some = some.filter(some.column(1).is_valid())
+                langs = some.column(0).dictionary_encode()
+                for i, lang in enumerate(langs.dictionary.to_pylist()):
+                    waiting[lang].append(some.column(1).filter(pc.equal(langs.indices, i)))
+                held += some.column(1).nbytes
+                if held >= CHUNK_BYTES:
+                    yield from close()
+                    waiting, held = defaultdict(list), 0
+                    pa.default_memory_pool().release_unused()
         yield from close()
 
     slim = docs.select(F.coalesce(F.col(lang_col).cast("string"), F.lit("und")).alias("lang"), F.col(text_col).cast("string").alias("text"))

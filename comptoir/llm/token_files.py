@@ -194,7 +194,7 @@ class TokenFile:
         return self.ids(int(self.starts[number]), int(self.starts[number + 1]))
 
 
-def _in_slices(batch: pa.RecordBatch, column: int, size: int) -> Iterator[pa.RecordBatch]:
+def in_slices(batch: pa.RecordBatch, column: int, size: int) -> Iterator[pa.RecordBatch]:
     """The rows of a batch, few enough at a time for their texts to have about ``size`` bytes."""
     ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False))
     cuts = np.flatnonzero(np.diff(ends // size, prepend=0)) if len(ends) else []
@@ -231,7 +231,7 @@ def write_token_files(
             first_ids.append(first_ids[-1] + held)
 
         for batch in batches:
-            for some in _in_slices(batch, 1, TEXT_BYTES):
+            for some in in_slices(batch, 1, TEXT_BYTES):
                 if encoder is None:
                     encoder = TextEncoder(shared.value)
                     system, path = open_folder(folder)
