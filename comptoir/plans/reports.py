@@ -37,6 +37,24 @@ def calendar_table(spark: SparkSession, start: str = "2020-01-01", end: str = "2
     )
 
 
+def calendar_sales(spark: SparkSession, source, start: str = "2020-01-01", end: str = "2026-12-31") -> DataFrame:
+    """One row per day with its calendar attributes, orders and line revenue; days without orders have zeros.
+
+    Lines are reduced to their order before orders are added up by day, so neither total is inflated.
+    """
+    t = load_tables(spark, source)
+    revenue = t.lines.groupBy("order_id").agg(F.sum("line_total").alias("revenue"))
+    sales = t.order_cols("order_date").join(revenue, "order_id", "left").groupBy(F.to_date("order_date").alias("date")).agg(
+        F.count("*").alias("total_orders"), F.sum("revenue").alias("total_revenue"))
+    days = calendar_table(spark, start, end).select(
+        "date", "year", F.col("month_name").alias("month"), F.col("month").alias("month_number"), "quarter",
+        F.col("weekday").alias("day_of_week"), F.col("weekday_name").alias("day_name"))
+    out = days.join(sales, "date", "left").withColumns({c: F.coalesce(c, F.lit(0)) for c in ("total_orders", "total_revenue")})
+    return conform(
+        out, "date date, year int, month string, month_number int, quarter string, day_of_week int, day_name string, "
+        "total_orders bigint, total_revenue decimal(22,2)")
+
+
 def _line_dates(t: Tables) -> DataFrame:
     """Lines of known orders with the order's date (co-partitioned join on order_id)."""
     o = t.order_cols("customer_id", "store_id", "order_date")
@@ -329,3 +347,14 @@ FROM l JOIN o ON o.order_id = l.order_id JOIN stores s ON s.store_id = o.store_i
 JOIN products p ON p.product_id = l.product_id JOIN categories c ON c.category_id = p.category_id
 GROUP BY c.name
 """
+
+CALENDAR_SALES_SQL = """
+WITH o AS (SELECT DISTINCT order_id, order_date::DATE AS date FROM retail_orders),
+l AS (SELECT order_id, sum(round(quantity * unit_price * (100 - discount_percent) * 0.01, 2)) AS revenue
+      FROM (SELECT DISTINCT * FROM order_lines) GROUP BY 1),
+d AS (SELECT date, count(*) AS orders, coalesce(sum(revenue), 0) AS revenue FROM o LEFT JOIN l USING (order_id) GROUP BY 1)
+SELECT g.date::DATE AS date, year(g.date) AS year, monthname(g.date) AS month, month(g.date) AS month_number,
+       'Q' || quarter(g.date) AS quarter, dayofweek(g.date) + 1 AS day_of_week, dayname(g.date) AS day_name,
+       coalesce(d.orders, 0) AS total_orders, coalesce(d.revenue, 0) AS total_revenue
+FROM generate_series(DATE '2020-01-01', DATE '2026-12-31', INTERVAL 1 DAY) g(date) LEFT JOIN d ON d.date = g.date::DATE
+"""

@@ -7,11 +7,15 @@ import pytest
 from comptoir.operators import governance, quality
 from comptoir.sources import files, generate
 from comptoir.plans import (
-    analyses, curation, customers, logs, marts, measures, rankings, recommendations, refresh, report_model, reports, scenarios, views,
+    analyses, curation, customers, logs, marts, measures, productivity, rankings, recommendations, refresh, report_model, reports,
+    scenarios, views,
 )
 from sql_comparison import assert_same_rows, duck
 
 CASES = [
+    ("calendar_table", reports.calendar_sales, reports.CALENDAR_SALES_SQL),
+    ("category_stock_turnover", productivity.category_stock_turnover, productivity.CATEGORY_STOCK_TURNOVER_SQL),
+    ("store_floor_productivity", productivity.store_floor_productivity, productivity.STORE_FLOOR_PRODUCTIVITY_SQL),
     ("report_measures", report_model.report_measures, report_model.REPORT_MEASURES_SQL),
     ("unify_customers", customers.unify_customers, customers.UNIFY_CUSTOMERS_SQL),
     ("curate_sales_facts", curation.curate_sales_facts, curation.CURATE_SALES_FACTS_SQL),
