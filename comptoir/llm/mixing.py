@@ -90,12 +90,19 @@ def mixed_order(
     return rows.select(id_col, "source", "bytes", "block", slot.cast("long").alias("slot"), (F.col("before") % block_bytes).alias("place"))
 
 
-def in_mixed_order(docs: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
-    """``docs`` sorted over all partitions by their place in the mix; rows without an id come last."""
-    order = mixed_order(docs, id_col=id_col, **options).where(F.col(id_col).isNotNull()).groupBy(F.col(id_col).alias("_id")).agg(
-        F.min(F.struct("slot", "place")).alias("_at"))
+def in_mixed_order(
+    docs: DataFrame, id_col: str = "doc_id", position_col: str | None = None, block_bytes: int = 65_536, **options,
+) -> DataFrame:
+    """``docs`` sorted over all partitions by their place in the mix; rows without an id come last.
+
+    With ``position_col`` that place is added as a long of this name, null without an id, so that later steps can keep
+    the order of the mix after the table has been written and read again.
+    """
+    order = mixed_order(docs, id_col=id_col, block_bytes=block_bytes, **options).where(F.col(id_col).isNotNull()).groupBy(
+        F.col(id_col).alias("_id")).agg(F.min(F.col("slot") * block_bytes + F.col("place")).alias("_at"))
     placed = docs.join(order, F.col(id_col) == F.col("_id"), "left").withColumn("_last", F.col("_at").isNull())
-    return placed.orderBy("_last", "_at").select(*[docs[c] for c in docs.columns])
+    position = [F.col("_at").alias(position_col)] if position_col else []
+    return placed.orderBy("_last", "_at").select(*[docs[c] for c in docs.columns if c != position_col], *position)
 
 
 def source_mix(spark: SparkSession, root: str) -> DataFrame:

@@ -21,7 +21,10 @@ from tokenizers import Tokenizer
 from comptoir.llm.work import cut, read
 
 #: What is known of a piece; a bin carries the records of its pieces as bytes, so a round moves them without reading them.
-PIECE = np.dtype([("id", "<i8"), ("no_id", "<i8"), ("piece", "<i8"), ("start", "<i8"), ("length", "<i8"), ("crc", "<i8")])
+PIECE = np.dtype([
+    ("id", "<i8"), ("no_id", "<i8"), ("piece", "<i8"), ("start", "<i8"), ("length", "<i8"), ("crc", "<i8"), ("position", "<i8")])
+#: The position of documents that have none: after all others.
+LAST = 2**63 - 1
 #: Items that are packed together at most, which bounds the memory of a task.
 GROUP = 50_000
 TEXTS, REMEMBERED = 500, 400_000
@@ -121,7 +124,9 @@ def _in_groups(batches: Iterator[tuple[np.ndarray, list[bytes]]], capacity: int)
         yield _pack(np.concatenate(lengths), records, capacity)
 
 
-def tokenized_bins(docs: DataFrame, definition: str, capacity: int, id_col: str, text_col: str) -> DataFrame:
+def tokenized_bins(
+    docs: DataFrame, definition: str, capacity: int, id_col: str, text_col: str, position_col: str | None = None,
+) -> DataFrame:
     """(length, pieces): the documents of each partition as token pieces, packed."""
     shared = docs.sparkSession.sparkContext.broadcast(definition)
 
@@ -132,14 +137,15 @@ def tokenized_bins(docs: DataFrame, definition: str, capacity: int, id_col: str,
                 some = batch.slice(at, TEXTS)
                 ids, places = words.encode(some.column(1))
                 found = []
-                for doc, a, b in zip(some.column(0).to_pylist(), places[:-1], places[1:]):
+                for doc, position, a, b in zip(some.column(0).to_pylist(), some.column(2).to_pylist(), places[:-1], places[1:]):
                     own = np.append(ids[a:b], np.uint32(0)).astype("<u4")
-                    found += [(doc or 0, doc is None, k, start, len(part := own[start:start + capacity]), zlib.crc32(part))
+                    found += [(doc or 0, doc is None, k, start, len(part := own[start:start + capacity]), zlib.crc32(part), position)
                               for k, start in enumerate(range(0, len(own), capacity))]
                 rows = np.array(found, PIECE)
                 yield rows["length"], [rows[i:i + 1].tobytes() for i in range(len(rows))]
 
-    slim = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
+    position = F.coalesce(F.col(position_col).cast("long"), F.lit(LAST)) if position_col else F.lit(LAST)
+    slim = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"), position.alias("position"))
     return slim.mapInArrow(lambda batches: _in_groups(pieces(batches), capacity), "length long, pieces binary")
 
 
@@ -154,18 +160,38 @@ def merged_bins(bins: DataFrame, capacity: int, groups: int) -> DataFrame:
     return dealt.mapInArrow(lambda batches: _in_groups(items(batches), capacity), "length long, pieces binary")
 
 
+def in_order(bins: DataFrame) -> DataFrame:
+    """The bins sorted over all partitions, each by the position of its longest piece.
+
+    That piece fills most of a sequence, so a stretch of sequences holds the sources as the documents' order has them.
+    Pieces of one document follow each other.
+    """
+
+    def placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            parts = (np.frombuffer(x, PIECE) for x in batch.column(0).to_pylist())
+            longest = np.array([x[x["length"].argmax()] for x in parts], PIECE)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array(longest["position"]), pa.array(longest["piece"])], names=["pieces", "position", "piece"])
+
+    rows = bins.select("pieces").mapInArrow(placed, "pieces binary, position long, piece long")
+    return rows.orderBy("position", "piece").select("pieces")
+
+
 def pack_documents(
     docs: DataFrame, tokenizer_file: str, capacity: int = 2048, nearly_full: float = 0.995, id_col: str = "doc_id", text_col: str = "text",
+    position_col: str | None = None,
 ) -> DataFrame:
     """A row per piece: id, piece, start, length, ids_crc32, sequence_id, offset.
 
     A document is its token ids and a closing 0; only documents longer than ``capacity`` are cut, into pieces of that
     length and a rest. A null text counts as empty, so every row takes at least one token. Repeated rows are packed as
-    often as they occur; a row without an id keeps a null id.
+    often as they occur; a row without an id keeps a null id. With ``position_col`` the sequence ids rise with the
+    documents' positions, so reading the sequences by their id keeps the order of the documents.
     """
     with open(tokenizer_file, encoding="utf-8") as file:
         definition = file.read()
-    left = cut(tokenized_bins(docs, definition, capacity, id_col, text_col))
+    left = cut(tokenized_bins(docs, definition, capacity, id_col, text_col, position_col))
     done, enough = [], int(nearly_full * capacity)
     before = None
     while True:
@@ -194,6 +220,8 @@ def pack_documents(
                 [*columns, pa.array(sequence), pa.array(offset)],
                 names=["id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"])
 
+    if position_col:
+        bins = cut(in_order(bins))
     numbered = bins.select(F.monotonically_increasing_id().alias("sequence_id"), "pieces")
     rows = numbered.mapInArrow(
         unpacked, "id long, piece long, start long, length long, ids_crc32 long, sequence_id long, offset long")

@@ -1,7 +1,7 @@
 """From raw documents to packed training sequences: each stage writes a table that the next one reads.
 
 Poor documents go first, then near copies, then passages that repeat across documents. What is left is put in the order
-of the source mix and packed into sequences of tokens.
+of the source mix and packed into sequences of tokens that follow this order.
 """
 
 from __future__ import annotations
@@ -32,13 +32,14 @@ def drop_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, stored in the order of the source mix."""
-    return mixing.in_mixed_order(docs)
+    """All documents in the order of the source mix, with their ``position`` in it."""
+    return mixing.in_mixed_order(docs, position_col="position")
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The pieces of all documents with their places in sequences of 2048 tokens."""
-    return packing.pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    """The pieces of all documents in sequences of 2048 tokens, numbered in the order of the source mix."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return packing.pack_documents(docs, tokenizer, position_col="position" if "position" in docs.columns else None)
 
 
 STAGES = [

@@ -170,6 +170,20 @@ def test_the_mix_holds_every_row(docs):
     assert mixing.in_mixed_order(docs).count() == len(ROWS) and mixing.in_mixed_order(docs).columns == docs.columns
 
 
+def test_sequences_follow_the_order_of_the_mix(spark, tmp_path):
+    rows = [(i, words(i, 150), "large" if i % 8 else "small") for i in range(400)] + [(None, words(0, 150), "large")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(5)
+    mixing.in_mixed_order(docs, position_col="position", block_bytes=2_000).write.parquet(f"{tmp_path}/mixed")
+    mixed = spark.read.parquet(f"{tmp_path}/mixed").repartition(3)
+    position = {r["doc_id"]: r["position"] for r in mixed.collect()}
+    assert position.pop(None) is None and len(set(position.values())) == 400
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    found = packing.pack_documents(mixed, file, capacity=1_000, position_col="position").toPandas()
+    longest = found.sort_values(["sequence_id", "length", "offset"], ascending=[True, False, True]).groupby("sequence_id").doc_id.first()
+    places = [position.get(i, 2**63 - 1) for i in longest]
+    assert len(found) == len(rows) and len(places) > 100 and places == sorted(places)
+
+
 def test_language_of_held_out_documents(spark, sf001):
     found = language.document_languages(spark, sf001).join(spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "lang"), "doc_id")
     [(right, n)] = found.where("held_out").agg(F.sum((F.col("lang") == F.col("lang_pred")).cast("int")), F.count("*")).collect()
