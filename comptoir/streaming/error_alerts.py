@@ -25,6 +25,8 @@ from comptoir.sources.schema import AUDIT_LOG
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 ALERTS = "request_id bigint, agent_name string, failed_at timestamp_ntz, asked_at timestamp_ntz, user string, request_message string"
+#: Stored bytes of the log per batch of the stream; over a million rows.
+BATCH_BYTES = 32 * 1024 * 1024
 FAILURE, QUESTION = ["agent_name", "failed_at"], ["asked_at", "user", "request_message"]
 #: Times travel as text, which keeps them exact.
 KNOWN = "failed boolean, agent_name string, failed_at string, asked boolean, asked_at string, user string, request_message string"
@@ -52,20 +54,25 @@ def _match(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> It
     failure, (asked, *question) = known[:2], known[2:]
     before = failed, asked
     for batch in batches:
-        for row in batch.astype(object).where(batch.notna(), None).to_dict("records"):
-            if row["failed"] and not failed:
-                failed, failure = True, [row[c] for c in FAILURE]
-            if row["asked"] and not asked:
-                asked, question = True, [row[c] for c in QUESTION]
+        # Most groups hold one or two rows, for which plain values are much faster than operations on the whole frame.
+        for row in zip(*(batch[c].tolist() for c in ["failed", *FAILURE, "asked", *QUESTION])):
+            has_failed, agent, failed_at, has_asked, *asking = (None if pd.isna(v) else v for v in row)
+            if has_failed and not failed:
+                failed, failure = True, [agent, failed_at]
+            if has_asked and not asked:
+                asked, question = True, asking
     if (failed, asked) != before:
         state.update((failed, *failure, asked, *question))
         if failed:
             yield pd.DataFrame([[key[0], *failure, *question, asked]], columns=["request_id", *FAILURE, *QUESTION, "complete"])
 
 
-def stream_alerts(spark: SparkSession, log: str, alerts: str, checkpoint: str, files_per_batch: int = 1, available_now: bool = True):
+def stream_alerts(spark: SparkSession, log: str, alerts: str, checkpoint: str, files_per_batch: int | None = None, available_now: bool = True):
     """Start the alert stream over the log files under ``log``; returns the running (or finished) query.
 
+    A batch takes the waiting files up to ``BATCH_BYTES``, or ``files_per_batch`` files if that is given. A batch costs
+    some seconds whatever it holds, so a log of many small files is read in a few batches.
+
     Every batch writes its alerts to a folder of its own under ``alerts``, so a batch that runs again after a failure
     replaces what it wrote. Started again with the same ``checkpoint``, the stream goes on where it stopped.
     """
@@ -73,7 +80,8 @@ def stream_alerts(spark: SparkSession, log: str, alerts: str, checkpoint: str, f
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").partitionBy("complete").parquet(f"{alerts}/batch_id={batch_id}")
 
-    rows = spark.readStream.schema(AUDIT_LOG.ddl).option("maxFilesPerTrigger", files_per_batch).parquet(log)
+    limit = ("maxFilesPerTrigger", files_per_batch) if files_per_batch else ("maxBytesPerTrigger", BATCH_BYTES)
+    rows = spark.readStream.schema(AUDIT_LOG.ddl).option(*limit).parquet(log)
     matched = questions_and_failures(rows).groupBy("request_id").applyInPandasWithState(
         _match, "request_id long, agent_name string, failed_at string, asked_at string, user string, request_message string, complete boolean",
         KNOWN, "append", GroupStateTimeout.NoTimeout)

@@ -50,6 +50,15 @@ def test_each_alert_is_written_once(spark, odd):
     base = tempfile.mkdtemp(prefix="comptoir-errors-")
     log = spark.read.parquet(f"{odd}/audit_log.parquet").select(*AUDIT_LOG.column_names)
     write_parts(log.unionByName(log), f"{base}/log", range(4), 4)
-    ea.stream_alerts(spark, f"{base}/log", f"{base}/alerts", f"{base}/checkpoint").awaitTermination()
+    ea.stream_alerts(spark, f"{base}/log", f"{base}/alerts", f"{base}/checkpoint", 1).awaitTermination()
     complete = spark.read.parquet(f"{base}/alerts").where("cast(complete as boolean)")
     assert complete.count() == complete.select("request_id").distinct().count() > 0
+
+
+def test_many_small_files_take_one_batch(spark, sf001):
+    base = tempfile.mkdtemp(prefix="comptoir-errors-")
+    log = spark.read.parquet(f"{sf001}/audit_log.parquet").select(*AUDIT_LOG.column_names)
+    write_parts(log, f"{base}/log", range(6), 6)
+    ea.stream_alerts(spark, f"{base}/log", f"{base}/alerts", f"{base}/checkpoint").awaitTermination()
+    assert [n for n in os.listdir(f"{base}/checkpoint/commits") if n.isdigit()] == ["0"]
+    assert_same_rows(ea.error_alerts(spark, f"{base}/alerts"), duck(sf001), ea.STREAM_ERROR_ALERTS_SQL)
