@@ -8,7 +8,8 @@ DataFrames directly) and gives the *deduplicated* views the analyses use:
 
 Both deduplications are hash-partitioned on ``order_id``, so a later join of
 orders to lines on ``order_id`` reuses that partitioning instead of shuffling
-the largest table a second time.
+the largest table a second time. The number of partitions follows the stored
+size of the two tables, so the memory of a task does not grow with them.
 
 Dimension tables of fixed size (categories, products, stores) are broadcast
 only after a size check (:meth:`Tables.dim`); customers grow with the data and
@@ -23,11 +24,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from comptoir.functions.expressions import line_total
+from comptoir.session import input_bytes
 from comptoir.sources.schema import ALL_TABLES
 
 #: Largest row count of a dimension that is broadcast to every task.
 BROADCAST_MAX_ROWS = 1_000_000
 
+#: Stored bytes of orders and lines per partition: some 250,000 lines, which take a few hundred MB in a task that
+#: removes repeats, joins and aggregates them.
+FACT_BYTES_PER_PARTITION = 4 * 1024 * 1024
+
 # Results of the dimension size checks of tables read from folders, for this process.
 _SIZE_CHECKS: dict[tuple[str, str, int], bool] = {}
 
@@ -40,6 +46,8 @@ class Tables:
     overrides or supplies tables as DataFrames (hand-built test rows, stream
     batches, CSV loads). ``unique`` names fact tables that are known to hold no
     repeated rows; they are read as they are stored, so their bucketing is kept.
+    ``fact_bytes`` is the stored size of orders and lines, looked up under ``root``
+    if not given.
     """
 
     spark: SparkSession
@@ -47,6 +55,7 @@ class Tables:
     frames: dict[str, DataFrame] = field(default_factory=dict)
     broadcast_max_rows: int = BROADCAST_MAX_ROWS
     unique: frozenset[str] = frozenset()
+    fact_bytes: int | None = None
     _cache: dict[str, DataFrame] = field(default_factory=dict, repr=False)
     _small: dict[str, bool] = field(default_factory=dict, repr=False)
 
@@ -77,7 +86,7 @@ class Tables:
         """A copy of the bundle with some tables replaced."""
         merged = dict(self.frames)
         merged.update(frames)
-        return Tables(self.spark, self.root, merged, self.broadcast_max_rows, self.unique - frames.keys())
+        return Tables(self.spark, self.root, merged, self.broadcast_max_rows, self.unique - frames.keys(), self.fact_bytes)
 
     @property
     def categories(self) -> DataFrame:
@@ -96,6 +105,18 @@ class Tables:
         return self.raw("customers")
 
     # -- deduplicated facts ----------------------------------------------
+    def spread(self, facts: DataFrame, key: str = "order_id") -> DataFrame:
+        """Orders or lines hash-partitioned on ``key``, in a number of partitions that follows their stored size.
+
+        Tables that need no more partitions than there are cores are left to adaptive execution.
+        """
+        if self.fact_bytes is None:
+            self.fact_bytes = 0 if self.root is None else input_bytes(self.spark, self.root)
+        partitions = -(-self.fact_bytes // FACT_BYTES_PER_PARTITION)
+        if partitions <= self.spark.sparkContext.defaultParallelism:
+            return facts.repartition(key)
+        return facts.repartition(partitions, key)
+
     def order_cols(self, *cols: str, live: bool = False) -> DataFrame:
         """Orders projected to ``cols``, one row per order_id.
 
@@ -112,7 +133,7 @@ class Tables:
             src = self.raw("retail_orders").select(*wanted)
             if live:
                 src = src.where(F.col("status") != "Cancelled")
-        return src if "retail_orders" in self.unique else src.repartition("order_id").dropDuplicates()
+        return src if "retail_orders" in self.unique else self.spread(src).dropDuplicates()
 
     @property
     def orders(self) -> DataFrame:
@@ -134,7 +155,7 @@ class Tables:
         """
         if "__lines" not in self._cache:
             raw = self.raw("order_lines")
-            deduped = raw if "order_lines" in self.unique else raw.repartition("order_id").dropDuplicates()
+            deduped = raw if "order_lines" in self.unique else self.spread(raw).dropDuplicates()
             self._cache["__lines"] = deduped.withColumn("line_total", line_total())
         return self._cache["__lines"]
 

@@ -6,7 +6,8 @@ import pytest
 
 from comptoir.operators import quality
 from comptoir.plans import analyses, marts, rankings, reports, scenarios, views
-from comptoir.session import scale_settings
+from comptoir.session import input_bytes, scale_settings
+from comptoir.sources import tables
 
 
 def physical(df) -> str:
@@ -55,3 +56,10 @@ def test_scale_settings_grow_with_input():
     assert int(small["spark.sql.shuffle.partitions"]) >= 64
     assert int(large["spark.sql.shuffle.partitions"]) >= 8000
     assert int(large["spark.sql.shuffle.partitions"]) > int(small["spark.sql.shuffle.partitions"])
+
+
+def test_fact_partitions_follow_the_stored_size(spark, sf001, monkeypatch):
+    monkeypatch.setattr(tables, "FACT_BYTES_PER_PARTITION", input_bytes(spark, sf001) // 40)
+    t = tables.Tables(spark, sf001)
+    for facts in (t.lines, t.orders, t.live_orders("store_id")):
+        assert facts.rdd.getNumPartitions() in (40, 41)
