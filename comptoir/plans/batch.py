@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from comptoir.operators import quality
 from comptoir.plans import analyses, marts, refresh
-from comptoir.session import work_dir
+from comptoir.session import input_bytes, work_dir
 from comptoir.sources import month_tables as mt
 from comptoir.sources.files import load_csv_exports
 from comptoir.sources.schema import RETAIL_TABLES
@@ -24,7 +24,8 @@ LOG = logging.getLogger(__name__)
 
 def _loaded_tables(spark: SparkSession, root: str) -> Tables:
     """The six tables as written by the CSV load under ``root``."""
-    return Tables(spark, None, {s.name: spark.read.parquet(f"{root}/{s.name}") for s in RETAIL_TABLES})
+    frames = {s.name: spark.read.parquet(f"{root}/{s.name}") for s in RETAIL_TABLES}
+    return Tables(spark, None, frames, fact_bytes=input_bytes(spark, root, suffix=""))
 
 
 def nightly_batch(

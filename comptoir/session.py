@@ -83,13 +83,15 @@ def local_path(path: str) -> str:
 TARGET_PARTITION_BYTES = 256 * 1024 * 1024
 
 
-def input_bytes(spark: SparkSession, root: str, tables: tuple[str, ...] = ("retail_orders", "order_lines")) -> int:
+def input_bytes(
+    spark: SparkSession, root: str, tables: tuple[str, ...] = ("retail_orders", "order_lines"), suffix: str = ".parquet",
+) -> int:
     """Bytes on storage of the given tables under ``root`` (a listing, no scan)."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     total = 0
     for t in tables:
-        p = jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/{t}.parquet")
+        p = jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/{t}{suffix}")
         fs = p.getFileSystem(conf)
         if fs.exists(p):
             total += fs.getContentSummary(p).getLength()
