@@ -246,8 +246,8 @@ def merge_order_loads(spark: SparkSession, source, target: str | None = None) ->
         current = conform(spark.read.parquet(f"{latest}/retail_orders"), ORDERS.ddl)
         current_lines = conform(spark.read.parquet(f"{latest}/order_lines"), ORDER_LINES.ddl).join(loaded(current), "order_id", "left")
         current_lines = current_lines.select(*lines.columns)
-    merged = merge_latest(current, orders, "order_id", "created_date")
-    merged_lines = merge_latest(current_lines, lines, "order_item_id", "created_date").drop("created_date")
+    merged = merge_latest(current, t.spread(orders), "order_id", "created_date")
+    merged_lines = merge_latest(current_lines, t.spread(lines, "order_item_id"), "order_item_id", "created_date").drop("created_date")
     merged.write.mode("errorifexists").parquet(f"{nxt}/retail_orders")
     merged_lines.write.mode("errorifexists").parquet(f"{nxt}/order_lines")
     return conform(spark.read.parquet(f"{nxt}/retail_orders"), ORDERS.ddl)
