@@ -39,6 +39,8 @@ TAIL, FORMAT = "<qqqi4s", b"bids"
 BLOCK_IDS = 1 << 16
 #: Bytes of text that are encoded together, and words remembered at most, which bound the memory of a task.
 TEXT_BYTES, REMEMBERED = 4 << 20, 400_000
+#: Rows that Spark hands to Python at once: whole texts are large, and both sides hold them.
+BATCH_SETTING, BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch", 1000
 
 SPACE = r"[\s\x{0b}\x{1c}-\x{1f}\x{85}\pZ]"
 #: White space whose blanks stand before more of it or before the end, so that cutting there would change the tokens.
@@ -266,7 +268,12 @@ def write_token_files(
     written = slim.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(
         write, "file long, name string, tokens long, documents long")
     spark, listed = docs.sparkSession, folder.rstrip("/") + "/files"
-    written.write.parquet(f"{listed}.unordered")
+    usual = spark.conf.get(BATCH_SETTING)
+    spark.conf.set(BATCH_SETTING, str(BATCH_ROWS if int(usual) <= 0 else min(int(usual), BATCH_ROWS)))
+    try:
+        written.write.parquet(f"{listed}.unordered")
+    finally:
+        spark.conf.set(BATCH_SETTING, usual)
     # One row for each file, so that this window stays small.
     earlier = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
     files = spark.read.parquet(f"{listed}.unordered").withColumn("start", F.coalesce(F.sum("tokens").over(earlier), F.lit(0)))

@@ -68,3 +68,18 @@ def test_an_empty_table_gives_no_files(spark):
     folder = work_dir(spark, "tokens")
     assert token_files.write_token_files(spark.createDataFrame([], "doc_id long, text string"), definition(), folder).count() == 0
     assert token_files.read_token_files(spark, folder).count() == 0
+
+
+def test_few_texts_at_a_time_reach_a_task(spark, monkeypatch):
+    slices = token_files.in_slices
+
+    def checked(batch, column, size):
+        assert batch.num_rows <= 1000
+        return slices(batch, column, size)
+
+    monkeypatch.setattr(token_files, "in_slices", checked)
+    usual = spark.conf.get(token_files.BATCH_SETTING)
+    docs = spark.range(2_500).coalesce(1).selectExpr("id AS doc_id", "'a text' AS text")
+    files = token_files.write_token_files(docs, definition(), work_dir(spark, "tokens"))
+    assert files.agg({"documents": "sum"}).first()[0] == 2_500
+    assert spark.conf.get(token_files.BATCH_SETTING) == usual
