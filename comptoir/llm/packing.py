@@ -8,7 +8,9 @@ or a round merges hardly anything.
 from __future__ import annotations
 
 import os
+import re
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from comptoir.llm.token_files import TEXT_BYTES, byte_letters, in_slices
 from comptoir.llm.work import cut, read
 
 #: What is known of a piece; a bin carries the records of its pieces as bytes, so a round moves them without reading them.
@@ -27,8 +30,10 @@ PIECE = np.dtype([
 LAST = 2**63 - 1
 #: Items that are packed together at most, which bounds the memory of a task.
 GROUP = 50_000
-TEXTS, REMEMBERED = 500, 400_000
+#: Words remembered at most.
+REMEMBERED = 400_000
 SEPARATOR = "<|startoftext|>"
+SMALL = "abcdefghijklmnopqrstuvwxyzßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"
 
 
 class WordTokenizer:
@@ -41,42 +46,58 @@ class WordTokenizer:
     def __init__(self, definition: str) -> None:
         self.tokenizer = Tokenizer.from_str(definition)
         self.separator = self.tokenizer.token_to_id(SEPARATOR)
-        self.known: dict[str, np.ndarray] = {}
+        self.model, self.letters = self.tokenizer.model, byte_letters()
+        normal, split = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        whole = [x for x, _ in split.pre_tokenize_str(normal.normalize_str(SMALL) if normal else SMALL)] if split else []
+        #: Words that reach the model in one piece, written in the letters of byte-level vocabularies.
+        self.one_piece = re.compile(f"[{SMALL}]+" if whole == [self._in_byte_letters(SMALL)] else "(?!)")
+        self.known: dict[str, bytes] = {}
 
-    def _encode(self, texts: list[str]) -> list[np.ndarray]:
-        return [np.array(x.ids, np.uint32) for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    def _in_byte_letters(self, word: str) -> str:
+        return word if word.isascii() else word.encode().decode("latin-1").translate(self.letters)
+
+    def _encode(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
 
     def learn(self, words: list[str]) -> None:
-        """Encodes the words, many at a time with a special token between them."""
-        plain = [w for w in words if "<|" not in w]
-        for w in set(words).difference(plain):
-            self.known[w] = self._encode([w])[0]
+        """Encodes the words: those of small letters by the model alone, others many at a time with a special token between them."""
+        plain = []
+        for w in words:
+            if self.one_piece.fullmatch(w):
+                self.known[w] = array("I", [t.id for t in self.model.tokenize(self._in_byte_letters(w))]).tobytes()
+            elif "<|" in w:
+                self.known[w] = self._encode(w).tobytes()
+            else:
+                plain.append(w)
         for i in range(0, len(plain), 200):
             some = plain[i:i + 200]
-            ids = self._encode([SEPARATOR.join(some)])[0]
-            ends = np.flatnonzero(ids == self.separator)
-            for w, own in zip(some, np.split(ids, ends)):
-                self.known[w] = own[1:] if len(own) and own[0] == self.separator else own
+            ids = self._encode(SEPARATOR.join(some))
+            ends = (4 * np.flatnonzero(ids == self.separator)).tolist()
+            ids = ids.tobytes()
+            for w, a, b in zip(some, [0, *(x + 4 for x in ends)], [*ends, len(ids)]):
+                self.known[w] = ids[a:b]
+
+    def _ids(self, words: list[str]) -> list[bytes]:
+        """The ids of each word as bytes; a full stop or comma after a letter is a token of its own."""
+        stems, tails = [], []
+        for w in words:
+            tail = w[-1] if len(w) > 1 and w[-1] in ".," and w[-2].isalpha() else ""
+            w = w[:-1] if tail else w
+            stems.append(w.lower() if w.isascii() and "<" not in w else w)
+            tails.append(tail)
+        known = self.known
+        if len(known) > REMEMBERED:
+            known.clear()
+        self.learn([w for w in {*stems, ".", ","} if w not in known])
+        return [known[w] + known[tail] if tail else known[w] for w, tail in zip(stems, tails)]
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts in a row, and where each text begins and ends in them."""
         words = pc.split_pattern(pc.replace_substring(pc.fill_null(texts, ""), "\n", " "), " ")
         coded = words.flatten().dictionary_encode()
-        stems, tails = [], []
-        for w in coded.dictionary.to_pylist():
-            if len(w) > 1 and w[-1] in ".," and w[-2].isalpha():
-                w, tail = w[:-1], w[-1]
-            else:
-                tail = ""
-            stems.append(w.lower() if w.isascii() and "<" not in w else w)
-            tails.append(tail)
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
-        self.learn([w for w in {*stems, ".", ",", ""} if w not in self.known])
-        ends = {"": None, ".": self.known["."], ",": self.known[","]}
-        each = [self.known[w] if not t else np.concatenate((self.known[w], ends[t])) for w, t in zip(stems, tails)]
-        sizes = np.fromiter(map(len, each), np.int64, len(each))
-        table = pa.LargeListArray.from_arrays(np.concatenate(([0], np.cumsum(sizes))), np.concatenate(each) if each else np.empty(0, np.uint32))
+        each = self._ids(coded.dictionary.to_pylist())
+        sizes = np.fromiter(map(len, each), np.int64, len(each)) // 4
+        table = pa.LargeListArray.from_arrays(np.concatenate(([0], np.cumsum(sizes))), np.frombuffer(b"".join(each), np.uint32))
         ids = table.take(coded.indices).flatten().to_numpy(zero_copy_only=False)
         places = np.concatenate(([0], np.cumsum(sizes[coded.indices.to_numpy(zero_copy_only=False)])))
         return ids, places[words.offsets.to_numpy() - words.offsets[0].as_py()]
@@ -133,8 +154,7 @@ def tokenized_bins(
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, list[bytes]]]:
         words = WordTokenizer(shared.value)
         for batch in batches:
-            for at in range(0, batch.num_rows, TEXTS):
-                some = batch.slice(at, TEXTS)
+            for some in in_slices(batch, 1, TEXT_BYTES):
                 ids, places = words.encode(some.column(1))
                 found = []
                 for doc, position, a, b in zip(some.column(0).to_pylist(), some.column(2).to_pylist(), places[:-1], places[1:]):

@@ -7,6 +7,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -154,6 +155,19 @@ def test_words_encode_as_whole_texts_do():
     assert [list(ids[a:b]) for a, b in zip(places, places[1:])] == [whole.encode(x or "", add_special_tokens=False).ids for x in texts]
 
 
+def test_words_of_small_letters_go_to_the_model_alone(monkeypatch):
+    texts = ["the été, thé über.", "", "straße\nça"]
+    name = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    with open(name, encoding="utf-8") as file:
+        words = packing.WordTokenizer(file.read())
+    words.learn([".", ",", ""])
+    monkeypatch.setattr(words, "_encode", None)
+    ids, places = words.encode(pa.array(texts))
+    whole = Tokenizer.from_file(name).encode_batch(texts, add_special_tokens=False)
+    assert [list(ids[a:b]) for a, b in zip(places, places[1:])] == [x.ids for x in whole]
+    assert len(words.encode(pa.array([""]))[0]) == 0
+
+
 def test_sources_stay_within_a_block_of_their_weights():
     slots = mixing.quotas({"a": 0.61, "b": 0.27, "c": 0.119, None: 0.001})
     order = mixing.period_order(slots)
