@@ -205,11 +205,12 @@ def drop_repeated_passages(docs: DataFrame, min_words: int = 50, id_col: str = "
 
     lines = cut(later_occurrences(docs, id_col, text_col))
     marks = lines.select(F.col("id").alias("_id"), F.col("lines").alias("_lines"))
-    inside = later_windows(docs, lines, min_words, id_col, text_col).select(
-        F.col("id").alias("_of"), F.col("text_hash").alias("_hash"), F.col("starts").alias("_starts"))
-    same_text = (F.col(id_col) == F.col("_of")) & (F.xxhash64(F.col(text_col).cast("string")) == F.col("_hash"))
-    rows = docs.drop("removed").join(marks, F.col(id_col) == F.col("_id"), "left").join(inside, same_text, "left")
-    rows = rows.withColumn("_done", cleaned(F.col(text_col).cast("string"), "_lines", "_starts"))
+    # One row per id, so both joins use the same partitioning and the texts are shuffled once.
+    inside = later_windows(docs, lines, min_words, id_col, text_col).groupBy(F.col("id").alias("_of")).agg(
+        F.map_from_entries(F.collect_list(F.struct("text_hash", "starts"))).alias("_by_text"))
+    rows = docs.drop("removed").join(marks, F.col(id_col) == F.col("_id"), "left").join(inside, F.col(id_col) == F.col("_of"), "left")
+    starts = F.try_element_at("_by_text", F.xxhash64(F.col(text_col).cast("string")))
+    rows = rows.withColumn("_done", cleaned(F.col(text_col).cast("string"), "_lines", starts))
     kept = [F.col("_done.text").alias(c) if c == text_col else F.col(f"`{c}`") for c in docs.columns if c != "removed"]
     return rows.select(*kept, F.col("_done.removed").alias("removed"))
 

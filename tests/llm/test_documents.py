@@ -101,6 +101,13 @@ def test_passages_inside_running_text_go(spark):
     assert all(texts[i] == text for i, text in rows if i in (1, 3, 5)) and texts[6].split() == ["la"] * 50
 
 
+def test_passages_are_removed_with_one_shuffle_of_the_texts(spark):
+    rows = spark.createDataFrame([(i, words(0, 60), "kept") for i in range(3)], "doc_id long, text string, other string")
+    plan = substrings.drop_repeated_passages(rows)._jdf.queryExecution().optimizedPlan()
+    joins = re.findall(r"Join LeftOuter, (.*)", plan.toString())
+    assert len(joins) == 2 and not any("hash" in condition for condition in joins)
+
+
 def test_quality_counts_and_guards(docs):
     found = {r["doc_id"]: r for r in quality.quality_verdicts(docs).collect()}
     assert len(found) == len(ROWS)
