@@ -7,13 +7,16 @@ lone common line such as a greeting stays where it is.
 Passages that begin or end inside a line are found by their windows of ``min_words`` words: each window that occurred
 earlier goes. Windows inside a run of lines that goes anyway are left out. So that not every word of the corpus needs a row, each window first names the smallest hash of the shorter
 runs in it. Equal windows name equal runs, hence only windows whose run is found twice are hashed and grouped.
+
+Both steps compare the documents of a task with each other first. What is settled there is not compared again, so a
+passage of every document sends one row from some hundred of them to its group, and each row is written once.
 """
 
 from __future__ import annotations
 
 import re
 import unicodedata
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -21,6 +24,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from comptoir.llm.work import cut, read
 
@@ -33,6 +37,8 @@ TAIL = re.compile(r"[^\w\s]*[^\S\n]*")
 #: An odd factor and its inverse modulo 2**64, for hashes of runs of words from running sums.
 FACTOR = 0x9E3779B97F4A7C15
 INVERSE = pow(FACTOR, -1, 2**64)
+#: Rows of runs or windows that a task compares with each other at once.
+ROWS_AT_ONCE = 250_000
 
 
 def line_digests(text: F.Column) -> F.Column:
@@ -91,44 +97,88 @@ def _inside_line_runs(text: str, repeated: list[int] | None, min_words: int) ->
     return gone[min_words:] - gone[:-min_words] == min_words
 
 
+def _gathered(found: Iterable[tuple]) -> Iterator[list[np.ndarray]]:
+    """The (document, array, ...) of several documents as long arrays, with the document of each element first."""
+    held, rows = [], 0
+    for document, *arrays in found:
+        held.append((np.full(len(arrays[0]), document), *arrays))
+        rows += len(arrays[0])
+        if rows >= ROWS_AT_ONCE:
+            yield [np.concatenate(x) for x in zip(*held)]
+            held, rows = [], 0
+    if rows:
+        yield [np.concatenate(x) for x in zip(*held)]
+
+
+def _group_keys(hashes: np.ndarray, settled: np.ndarray) -> np.ndarray:
+    """The hashes, but the row's number for each settled row, so that these rows spread over all tasks."""
+    return np.where(settled, np.arange(len(hashes)), hashes)
+
+
+def _occurred_earlier(documents: np.ndarray, starts: np.ndarray, digests: np.ndarray, min_words: int) -> np.ndarray:
+    """For each window whether an equal one of these stands in a smaller document or, without overlap, earlier in its own."""
+    order = np.lexsort((starts, documents, digests))
+    new = np.concatenate(([True], np.diff(digests[order]) != 0))
+    first = order[np.maximum.accumulate(np.where(new, np.arange(len(order)), 0))]
+    earlier = np.empty(len(order), bool)
+    earlier[order] = (documents[order] > documents[first]) | (starts[order] >= starts[first] + min_words)
+    return earlier
+
+
 def later_windows(docs: DataFrame, lines: DataFrame, min_words: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(id, text_hash, starts): the first words (from 0) of the windows of ``min_words`` words that occurred earlier.
 
+    ``text_hash`` tells the texts of one id apart; it is 0 where an id has one row only.
     A window that overlaps its own first occurrence, as in a text that repeats one word, does not count.
     """
     kind = docs.schema[id_col].dataType.simpleString()
     slim = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
-    slim = slim.withColumn("text_hash", F.xxhash64("text"))
 
     def named(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def smallest_runs(batch: pa.RecordBatch) -> Iterator[tuple]:
+            for i in range(batch.num_rows):
+                text = batch.column(1)[i].as_py()
+                runs, smallest, _ = _windows(text, min_words)
+                stays = ~np.bool_(_inside_line_runs(text, batch.column(2)[i].as_py(), min_words))
+                yield i, runs[np.unique(smallest[np.broadcast_to(stays, smallest.shape)])]
+
         for batch in batches:
-            found = []
-            for text in batch.column(1):
-                runs, smallest, _ = _windows(text.as_py(), min_words)
-                found.append(runs[np.unique(smallest)])
-            owner = np.repeat(np.arange(len(found)), [len(x) for x in found])
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(pa.array(owner)), pa.array(np.concatenate([*found, np.empty(0, np.int64)]))], names=["id", "run"])
+            for documents, runs in _gathered(smallest_runs(batch)):
+                _, first, group, times = np.unique(runs, return_index=True, return_inverse=True, return_counts=True)
+                again = np.ones(len(runs), bool)
+                again[first] = False
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).take(pa.array(documents)), pa.array(runs), pa.array(_group_keys(runs, again)), pa.array(times[group])],
+                    names=["id", "run", "key", "times"])
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        def shared_windows(batch: pa.RecordBatch) -> Iterator[tuple]:
             for i in range(batch.num_rows):
-                runs, smallest, windows = _windows(batch.column(1)[i].as_py(), min_words)
+                text = batch.column(1)[i].as_py()
+                runs, smallest, windows = _windows(text, min_words)
                 starts = np.flatnonzero(np.isin(runs[smallest], batch.column(2)[i].values.to_numpy()) & ~np.bool_(
-                    _inside_line_runs(batch.column(1)[i].as_py(), batch.column(4)[i].as_py(), min_words)))
+                    _inside_line_runs(text, batch.column(4)[i].as_py(), min_words)))
+                yield i, starts.astype(np.int32), windows[starts]
+
+        for batch in batches:
+            places = np.unique(batch.column(0).to_numpy(zero_copy_only=False), return_inverse=True)[1]
+            for documents, starts, digests in _gathered(shared_windows(batch)):
+                later = _occurred_earlier(places[documents], starts, digests, min_words)
                 yield pa.RecordBatch.from_arrays(
-                    [*(batch.column(c).take(pa.array(np.full(len(starts), i))) for c in (0, 3)), pa.array(starts.astype(np.int32)),
-                     pa.array(windows[starts])], names=["id", "text_hash", "start", "digest"])
-
-    runs = cut(slim.select("id", "text").mapInArrow(named, f"id {kind}, run long"))
-    twice = runs.groupBy("run").agg(F.count("*").alias("times")).where("times > 1")
-    shared = runs.join(twice, "run").groupBy("id").agg(F.collect_set("run").alias("runs"))
-    marked = slim.join(shared, "id").join(lines, "id", "left").select("id", "text", "runs", "text_hash", "lines")
-    windows = cut(marked.mapInArrow(
-        hashed, f"id {kind}, text_hash long, start int, digest long"))
-    first = windows.groupBy("digest").agg(F.min(F.struct("id", "start")).alias("first"), F.count("*").alias("times"))
-    later = windows.join(first.where("times > 1"), "digest").where(
-        (F.col("id") > F.col("first.id")) | (F.col("start") >= F.col("first.start") + min_words))
+                    [*(batch.column(c).take(pa.array(documents)) for c in (0, 3)), pa.array(starts), pa.array(_group_keys(digests, later)),
+                     pa.array(later)], names=["id", "text_hash", "start", "key", "later"])
+
+    # Both passes over the texts read the same shuffle by id.
+    texts = slim.join(lines, "id", "left").select("id", "text", "lines")
+    runs = texts.mapInArrow(named, f"id {kind}, run long, key long, times long")
+    twice = runs.withColumn("times", F.sum("times").over(Window.partitionBy("key"))).where("times > 1")
+    shared = twice.groupBy("id").agg(F.collect_set("run").alias("runs"))
+    text_hash = F.when(F.count("*").over(Window.partitionBy("id")) > 1, F.xxhash64("text")).otherwise(0)
+    marked = texts.join(shared, "id").select("id", "text", "runs", text_hash.alias("text_hash"), "lines")
+    windows = marked.mapInArrow(hashed, f"id {kind}, text_hash long, start int, key long, later boolean")
+    up_to_here = Window.partitionBy("key", "later").orderBy("id", "start").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    later = windows.withColumn("first", F.first(F.struct("id", "start")).over(up_to_here)).where(
+        F.col("later") | (F.col("id") > F.col("first.id")) | (F.col("start") >= F.col("first.start") + min_words))
     return later.groupBy("id", "text_hash").agg(F.collect_set("start").alias("starts"))
 
 
@@ -206,10 +256,10 @@ def drop_repeated_passages(docs: DataFrame, min_words: int = 50, id_col: str = "
     lines = cut(later_occurrences(docs, id_col, text_col))
     marks = lines.select(F.col("id").alias("_id"), F.col("lines").alias("_lines"))
     # One row per id, so both joins use the same partitioning and the texts are shuffled once.
-    inside = later_windows(docs, lines, min_words, id_col, text_col).groupBy(F.col("id").alias("_of")).agg(
-        F.map_from_entries(F.collect_list(F.struct("text_hash", "starts"))).alias("_by_text"))
+    inside = cut(later_windows(docs, lines, min_words, id_col, text_col).groupBy(F.col("id").alias("_of")).agg(
+        F.map_from_entries(F.collect_list(F.struct("text_hash", "starts"))).alias("_by_text")))
     rows = docs.drop("removed").join(marks, F.col(id_col) == F.col("_id"), "left").join(inside, F.col(id_col) == F.col("_of"), "left")
-    starts = F.try_element_at("_by_text", F.xxhash64(F.col(text_col).cast("string")))
+    starts = F.coalesce(F.try_element_at("_by_text", F.xxhash64(F.col(text_col).cast("string"))), F.try_element_at("_by_text", F.lit(0).cast("long")))
     rows = rows.withColumn("_done", cleaned(F.col(text_col).cast("string"), "_lines", starts))
     kept = [F.col("_done.text").alias(c) if c == text_col else F.col(f"`{c}`") for c in docs.columns if c != "removed"]
     return rows.select(*kept, F.col("_done.removed").alias("removed"))

@@ -108,6 +108,19 @@ def test_passages_are_removed_with_one_shuffle_of_the_texts(spark):
     assert len(joins) == 2 and not any("hash" in condition for condition in joins)
 
 
+def test_windows_are_found_with_one_shuffle_of_the_texts(spark):
+    rows = spark.createDataFrame([(i, f"{words(1000 + 100 * i, 9)} {words(0, 60)}") for i in range(3)], "doc_id long, text string")
+    found = substrings.later_windows(rows, substrings.later_occurrences(rows), 50)
+    assert {r["id"]: sorted(r["starts"]) for r in found.collect()} == {1: [*range(9, 20)], 2: [*range(9, 20)]}
+    assert "ReusedExchange" in found._jdf.queryExecution().executedPlan().toString()
+
+
+def test_texts_of_one_id_lose_their_own_passages(spark):
+    rows = [(1, words(0, 60)), (2, f"{words(100, 3)} {words(0, 60)}"), (2, f"{words(200, 7)} {words(0, 60)}"), (3, f"{words(0, 60)} end")]
+    found = substrings.drop_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(r["text"].strip() for r in found) == sorted([words(0, 60), words(100, 3), words(200, 7), "end"])
+
+
 def test_quality_counts_and_guards(docs):
     found = {r["doc_id"]: r for r in quality.quality_verdicts(docs).collect()}
     assert len(found) == len(ROWS)
