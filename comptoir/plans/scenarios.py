@@ -407,7 +407,7 @@ def follow_on_purchase(spark: SparkSession, source, days: int = 30) -> DataFrame
         F.col("b_lo") - F.col("a_hi") <= F.lit(width)
     )
     followers = (
-        a.join(b, ["customer_id", "bucket"])
+        t.spread(a, "customer_id", "bucket").join(t.spread(b, "customer_id", "bucket"), ["customer_id", "bucket"])
         .where((F.col("category_a") != F.col("category_b")) & follows)
         .select("category_a", "category_b", "customer_id")
         .distinct()

@@ -105,17 +105,18 @@ class Tables:
         return self.raw("customers")
 
     # -- deduplicated facts ----------------------------------------------
-    def spread(self, facts: DataFrame, key: str = "order_id") -> DataFrame:
-        """Orders or lines hash-partitioned on ``key``, in a number of partitions that follows their stored size.
+    def spread(self, facts: DataFrame, *keys: str) -> DataFrame:
+        """Orders or lines hash-partitioned on ``keys`` (order_id if none are given), in a number of partitions that follows their stored size.
 
         Tables that need no more partitions than there are cores are left to adaptive execution.
         """
+        keys = keys or ("order_id",)
         if self.fact_bytes is None:
             self.fact_bytes = 0 if self.root is None else input_bytes(self.spark, self.root)
         partitions = -(-self.fact_bytes // FACT_BYTES_PER_PARTITION)
         if partitions <= self.spark.sparkContext.defaultParallelism:
-            return facts.repartition(key)
-        return facts.repartition(partitions, key)
+            return facts.repartition(*keys)
+        return facts.repartition(partitions, *keys)
 
     def order_cols(self, *cols: str, live: bool = False) -> DataFrame:
         """Orders projected to ``cols``, one row per order_id.

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from comptoir.operators import quality
@@ -63,3 +65,9 @@ def test_fact_partitions_follow_the_stored_size(spark, sf001, monkeypatch):
     t = tables.Tables(spark, sf001)
     for facts in (t.lines, t.orders, t.live_orders("store_id")):
         assert facts.rdd.getNumPartitions() in (40, 41)
+
+
+def test_purchases_of_customers_meet_in_partitions_that_follow_the_stored_size(spark, sf001, monkeypatch):
+    monkeypatch.setattr(tables, "FACT_BYTES_PER_PARTITION", input_bytes(spark, sf001) // 40)
+    plan = physical(scenarios.follow_on_purchase(spark, sf001))
+    assert len(re.findall(r"hashpartitioning\(customer_id#\d+L?, bucket#\d+L?, 4[01]\)", plan)) == 2
