@@ -309,7 +309,7 @@ def seasonal_analysis(spark: SparkSession, source) -> DataFrame:
         F.sum("line_total").alias("r"), F.sum("quantity").alias("q")
     )
     d = F.col("order_date")
-    agg = per_pair.groupBy(
+    per_pair = per_pair.select(
         "category_id",
         "category_name",
         F.year(d).alias("year"),
@@ -317,11 +317,18 @@ def seasonal_analysis(spark: SparkSession, source) -> DataFrame:
         F.quarter(d).alias("quarter"),
         F.weekofyear(d).alias("week_of_year"),
         F.dayofweek(d).alias("day_of_week"),
-    ).agg(
+        "customer_id", "r", "q",
+    )
+    keys = per_pair.columns[:7]
+    # Then one row per customer, category and day, so the day's customers become a plain count too.
+    per_customer = t.spread(per_pair, *keys, "customer_id").groupBy(*keys, "customer_id").agg(
+        F.sum("r").alias("r"), F.sum("q").alias("q"), F.count(F.lit(1)).alias("n")
+    )
+    agg = per_customer.groupBy(*keys).agg(
         F.sum("r").alias("revenue"),
         F.sum("q").alias("units_sold"),
-        F.count(F.lit(1)).alias("order_count"),
-        F.count_distinct("customer_id").alias("customer_count"),
+        F.sum("n").alias("order_count"),
+        F.count("customer_id").alias("customer_count"),
     )
     cy = Window.partitionBy("category_id", "year")
     prev = Window.partitionBy("category_id", "month").orderBy("year", "week_of_year", "day_of_week")

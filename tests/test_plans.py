@@ -71,3 +71,15 @@ def test_purchases_of_customers_meet_in_partitions_that_follow_the_stored_size(s
     monkeypatch.setattr(tables, "FACT_BYTES_PER_PARTITION", input_bytes(spark, sf001) // 40)
     plan = physical(scenarios.follow_on_purchase(spark, sf001))
     assert len(re.findall(r"hashpartitioning\(customer_id#\d+L?, bucket#\d+L?, 4[01]\)", plan)) == 2
+
+
+@pytest.mark.parametrize("mart", [marts.seasonal_analysis])
+def test_marts_count_customers_in_partitions_that_follow_the_stored_size(spark, sf001, monkeypatch, mart):
+    monkeypatch.setattr(tables, "FACT_BYTES_PER_PARTITION", input_bytes(spark, sf001) // 40)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = physical(mart(spark, sf001))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    by_customer = re.findall(r"hashpartitioning\(([^()]*customer_id#\d+L?[^()]*), (\d+)\)", plan)
+    assert by_customer and all(n in ("40", "41") for _, n in by_customer)
