@@ -71,16 +71,23 @@ def monthly_sales_summary(spark: SparkSession, source, grain: str = "joined") ->
     )
     o = orders.join(per_order, "order_id")
     weight = F.col("n_lines") if grain == "joined" else F.lit(1)
-    by_order = o.groupBy("sales_month", "store_id").agg(
-        F.count(F.lit(1)).alias("total_orders"),
-        F.count_distinct("customer_id").alias("unique_customers"),
+    buyer = ["sales_month", "store_id", "customer_id"]
+    by_order = t.spread(o, *buyer).groupBy(*buyer).agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.sum("revenue").alias("revenue"),
+        F.sum(F.col("total_amount") * weight).alias("amount"),
+        F.sum(weight).alias("weight"),
+        F.sum("units").alias("units"),
+        F.sum(F.col("discount_amount") * weight).alias("discounts"),
+        F.sum(F.col("tax_amount") * weight).alias("tax"),
+    ).groupBy("sales_month", "store_id").agg(
+        F.sum("orders").alias("total_orders"),
+        F.count("customer_id").alias("unique_customers"),
         F.sum("revenue").alias("total_revenue"),
-        F.try_divide(
-            F.sum(F.col("total_amount") * weight).cast("double"), F.sum(weight).cast("double")
-        ).alias("avg_order_value"),
+        F.try_divide(F.sum("amount").cast("double"), F.sum("weight").cast("double")).alias("avg_order_value"),
         F.sum("units").alias("total_units_sold"),
-        F.sum(F.col("discount_amount") * weight).alias("total_discounts"),
-        F.sum(F.col("tax_amount") * weight).alias("total_tax"),
+        F.sum("discounts").alias("total_discounts"),
+        F.sum("tax").alias("total_tax"),
     )
     by_product = (
         orders.select("order_id", "sales_month", "store_id")
@@ -121,7 +128,7 @@ def customer_segment_analysis(spark: SparkSession, source, as_of: str = DEFAULT_
         ]
         if label == "12m":
             cols.append(F.count(F.when(inside, 1)).alias("cnt_12m"))
-    per_customer = o.groupBy("customer_id").agg(
+    per_customer = t.spread(o, "customer_id").groupBy("customer_id").agg(
         F.count(F.when(live, 1)).alias("live_orders"), *cols
     )
     c = t.customers.select("customer_id", "customer_segment", "country", "region")
@@ -183,7 +190,7 @@ def product_category_performance(spark: SparkSession, source) -> DataFrame:
     )
     keys = ["category_id", "category_name", "brand", "sales_month"]
     # One row per order and group first, on the join's order_id partitioning (no shuffle): the orders of a
-    # group become a plain count and only customers need a distinct count; products are counted apart.
+    # group become a plain count. Then one row per customer and group, to count customers; products are counted apart.
     per_order = j.groupBy("order_id", "customer_id", *keys).agg(
         F.sum("quantity").alias("q"),
         F.sum("line_total").alias("r"),
@@ -196,8 +203,12 @@ def product_category_performance(spark: SparkSession, source) -> DataFrame:
         F.count("unit_cost").alias("cn"),
         F.sum("stock_quantity").alias("st"),
     )
-    by_order = per_order.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("total_orders"),
+    sums = ("q", "r", "c", "ps", "pn", "ls", "ln", "cs", "cn", "st")
+    per_customer = t.spread(per_order, *keys, "customer_id").groupBy(*keys, "customer_id").agg(
+        F.count(F.lit(1)).alias("n"), *[F.sum(s).alias(s) for s in sums]
+    )
+    by_order = per_customer.groupBy(*keys).agg(
+        F.sum("n").alias("total_orders"),
         F.sum("q").alias("total_units_sold"),
         F.sum("r").alias("total_revenue"),
         F.sum("c").alias("total_cost"),
@@ -205,7 +216,7 @@ def product_category_performance(spark: SparkSession, source) -> DataFrame:
         F.try_divide(F.sum("ls").cast("double"), F.sum("ln").cast("double")).alias("avg_list_price"),
         F.try_divide(F.sum("cs").cast("double"), F.sum("cn").cast("double")).alias("avg_cost"),
         F.sum("st").alias("total_stock"),
-        F.count_distinct("customer_id").alias("unique_customers"),
+        F.count("customer_id").alias("unique_customers"),
     )
     by_product = j.select(*keys, "product_id").groupBy(*keys).agg(
         F.count_distinct("product_id").alias("unique_products")
@@ -244,7 +255,9 @@ def regional_store_performance(spark: SparkSession, source, populations: dict |
     Orders must match a customer on file. They are first reduced to one row per
     (store, quarter, customer), which is what the semi-join to customers and
     the distinct counts need, so the growing customer table never meets raw
-    orders.
+    orders. All rows of a customer lie in one partition from then on; each
+    customer is marked once per place and quarter, so that stores and customers
+    are counted from one row per store and quarter.
     """
     t = load_tables(spark, source)
     pops = CITY_POPULATION if populations is None else populations
@@ -252,17 +265,26 @@ def regional_store_performance(spark: SparkSession, source, populations: dict |
         "customer_id", "store_id", quarter_start("order_date").alias("sales_quarter"), "total_amount"
     )
     stores = t.dim("stores", "store_id", "country", "region", "city", "surface_m2")
-    per = o.groupBy("store_id", "sales_quarter", "customer_id").agg(
+    per = t.spread(o, "customer_id").groupBy("store_id", "sales_quarter", "customer_id").agg(
         F.count(F.lit(1)).alias("n_orders"), F.sum("total_amount").alias("amount")
     )
     per = per.join(t.customers.select("customer_id"), "customer_id", "left_semi").join(stores, "store_id")
-    agg = per.groupBy("country", "region", "city", "sales_quarter").agg(
-        F.count_distinct("store_id").alias("store_count"),
+    place = ["country", "region", "city", "sales_quarter"]
+    visits = F.row_number().over(Window.partitionBy("customer_id", *place).orderBy("store_id"))
+    per_store = per.withColumn("first_visit", (visits == 1).cast("bigint")).groupBy(*place, "store_id").agg(
+        F.sum("n_orders").alias("n_orders"),
+        F.sum("first_visit").alias("customers"),
+        F.sum("amount").alias("amount"),
+        F.sum(F.col("surface_m2").cast("bigint") * F.col("n_orders")).alias("surface"),
+        F.sum(F.when(F.col("surface_m2").isNotNull(), F.col("n_orders"))).alias("surface_orders"),
+    )
+    agg = per_store.groupBy(*place).agg(
+        F.count("store_id").alias("store_count"),
         F.sum("n_orders").alias("total_orders"),
-        F.count_distinct("customer_id").alias("unique_customers"),
+        F.sum("customers").alias("unique_customers"),
         F.sum("amount").alias("total_revenue"),
-        F.sum(F.col("surface_m2").cast("bigint") * F.col("n_orders")).alias("total_surface_m2"),
-        F.sum(F.when(F.col("surface_m2").isNotNull(), F.col("n_orders"))).alias("_surface_orders"),
+        F.sum("surface").alias("total_surface_m2"),
+        F.sum("surface_orders").alias("_surface_orders"),
     )
     pop = F.lit(DEFAULT_POPULATION)
     for city, n in pops.items():

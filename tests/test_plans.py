@@ -73,7 +73,7 @@ def test_purchases_of_customers_meet_in_partitions_that_follow_the_stored_size(s
     assert len(re.findall(r"hashpartitioning\(customer_id#\d+L?, bucket#\d+L?, 4[01]\)", plan)) == 2
 
 
-@pytest.mark.parametrize("mart", [marts.seasonal_analysis])
+@pytest.mark.parametrize("mart", [build for _, build in marts.MARTS])
 def test_marts_count_customers_in_partitions_that_follow_the_stored_size(spark, sf001, monkeypatch, mart):
     monkeypatch.setattr(tables, "FACT_BYTES_PER_PARTITION", input_bytes(spark, sf001) // 40)
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
