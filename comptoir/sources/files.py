@@ -23,6 +23,8 @@ from comptoir.sources.schema import ALL_TABLES, RETAIL_TABLES, TableSpec
 #: Text that a CSV export uses for null (after trimming).
 NULL_TOKENS = ["", "NULL", "null", "\\N"]
 TS_FORMAT = "yyyy-MM-dd HH:mm:ss"
+#: Rows that one task sorts and writes as one file of a clustered table.
+CLUSTERED_ROWS_PER_FILE = 1_000_000
 
 
 def _ts_text(c) -> F.Column:
@@ -46,12 +48,15 @@ def _write_counted(df: DataFrame, writer_fn) -> int:
     return int(obs.get["n"])
 
 
-def export_tables(spark: SparkSession, source, target: str | None = None, fmt: str = "csv") -> DataFrame:
+def export_tables(
+    spark: SparkSession, source, target: str | None = None, fmt: str = "csv", compression: str = "none"
+) -> DataFrame:
     """Write each non-empty retail table as a folder of UTF-8 CSV (with header) or JSON Lines files.
 
     CSV quotes fields holding commas, quotes or line breaks and doubles quotes;
     null is an empty unquoted field and an empty string is ``""``. JSON keeps
-    every key, writing null as null. Returns (table_name, rows_written).
+    every key, writing null as null. ``compression`` names a codec for the files,
+    such as ``gzip``. Returns (table_name, rows_written).
     """
     from comptoir.sources.tables import load_tables
 
@@ -67,7 +72,7 @@ def export_tables(spark: SparkSession, source, target: str | None = None, fmt: s
         if fmt == "csv":
             n = _write_counted(
                 out,
-                lambda d: d.write.mode("overwrite").option("header", True).option("quote", '"').option(
+                lambda d: d.write.mode("overwrite").option("compression", compression).option("header", True).option("quote", '"').option(
                     "escape", '"'
                 ).option("nullValue", "").option("emptyValue", '""').option("encoding", "UTF-8").option(
                     "dateFormat", "yyyy-MM-dd"
@@ -76,7 +81,7 @@ def export_tables(spark: SparkSession, source, target: str | None = None, fmt: s
         elif fmt == "json":
             n = _write_counted(
                 out,
-                lambda d: d.write.mode("overwrite").option("ignoreNullFields", False).option(
+                lambda d: d.write.mode("overwrite").option("compression", compression).option("ignoreNullFields", False).option(
                     "dateFormat", "yyyy-MM-dd"
                 ).option("encoding", "UTF-8").json(path),
             )
@@ -86,14 +91,14 @@ def export_tables(spark: SparkSession, source, target: str | None = None, fmt: s
     return spark.createDataFrame(rows, "table_name string, rows_written bigint")
 
 
-def export_tables_csv(spark: SparkSession, source, target: str | None = None) -> DataFrame:
+def export_tables_csv(spark: SparkSession, source, target: str | None = None, compression: str = "none") -> DataFrame:
     """CSV export of each non-empty retail table (see :func:`export_tables`)."""
-    return export_tables(spark, source, target, "csv")
+    return export_tables(spark, source, target, "csv", compression)
 
 
-def export_tables_json(spark: SparkSession, source, target: str | None = None) -> DataFrame:
+def export_tables_json(spark: SparkSession, source, target: str | None = None, compression: str = "none") -> DataFrame:
     """JSON Lines export of each non-empty retail table (see :func:`export_tables`)."""
-    return export_tables(spark, source, target, "json")
+    return export_tables(spark, source, target, "json", compression)
 
 
 def read_export(spark: SparkSession, path: str, spec: TableSpec, fmt: str = "csv") -> DataFrame:
@@ -148,10 +153,17 @@ def with_line_total(df: DataFrame, spec: TableSpec) -> DataFrame:
     return df.withColumn("line_total", line_total()) if spec.name == "order_lines" else df
 
 
-def write_clustered(df: DataFrame, spec: TableSpec, path: str, fmt: str = "parquet") -> None:
-    """Write a table range-partitioned and sorted by its clustering keys."""
+def write_clustered(df: DataFrame, spec: TableSpec, path: str, fmt: str = "parquet", rows: int = 0) -> None:
+    """Write a table range-partitioned and sorted by its clustering keys.
+
+    The number of partitions follows the given number of ``rows``, so that a task can sort its part in memory; tables
+    that need no more partitions than there are cores are left to adaptive execution.
+    """
     keys = list(spec.clustering)
-    df.repartitionByRange(*keys).sortWithinPartitions(*keys).write.mode("overwrite").format(fmt).save(path)
+    files = -(-rows // CLUSTERED_ROWS_PER_FILE)
+    many = files > df.sparkSession.sparkContext.defaultParallelism
+    ranges = df.repartitionByRange(files, *keys) if many else df.repartitionByRange(*keys)
+    ranges.sortWithinPartitions(*keys).write.mode("overwrite").format(fmt).save(path)
 
 
 def _load(spark: SparkSession, spec: TableSpec, raw: DataFrame, target: str, from_text: bool) -> tuple[int, int, int]:
@@ -164,11 +176,12 @@ def _load(spark: SparkSession, spec: TableSpec, raw: DataFrame, target: str, fro
     good = with_line_total(typed.where(~F.col("_rejected")).drop("_rejected", "_raw"), spec)
     loaded_path = f"{target}/{spec.name}"
     quarantine_path = f"{target}/_quarantine/{spec.name}"
-    write_clustered(good, spec, loaded_path)
+    n_read = raw.count()
+    write_clustered(good, spec, loaded_path, rows=n_read)
     typed.where(F.col("_rejected")).select("_raw.*").write.mode("overwrite").parquet(quarantine_path)
     n_loaded = spark.read.parquet(loaded_path).count()
     n_bad = spark.read.parquet(quarantine_path).count()
-    return raw.count(), n_loaded, n_bad
+    return n_read, n_loaded, n_bad
 
 
 def read_csv_table(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:

@@ -7,6 +7,7 @@ from datetime import datetime
 
 from comptoir.functions.expressions import pct_rounded
 from comptoir.plans.refresh import merge_order_loads
+from comptoir.sources import files
 from comptoir.sources.files import load_json_exports
 from comptoir.sources.generate import generate_categories
 from comptoir.sources.tables import Tables
@@ -36,6 +37,24 @@ def test_a_folder_with_both_json_forms_loads_every_row_unchanged(spark, tmp_path
     assert texts == {1: "", 2: "NULL", 3: None, 4: None, 5: None}
 
 
+def test_compressed_exports_load_every_row(spark, sf0001, tmp_path):
+    for fmt, load in (("csv", files.load_csv_exports), ("json", load_json_exports)):
+        source = tmp_path / fmt
+        written = files.export_tables(spark, sf0001, str(source), fmt, "gzip").collect()
+        assert all(f.name.endswith(f".{fmt}.gz") for f in source.glob("*/part-*"))
+        loaded = load(spark, str(source), str(tmp_path / f"{fmt}_loaded")).collect()
+        assert {(r["table_name"], r["rows_loaded"]) for r in loaded} == {tuple(r) for r in written}
+
+
+def test_a_larger_load_is_sorted_in_more_parts(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(files, "CLUSTERED_ROWS_PER_FILE", 10)
+    folder = tmp_path / "in" / "categories"
+    folder.mkdir(parents=True)
+    (folder / "lines.json").write_text("\n".join(json.dumps({"category_id": i, "name": f"c{i}"}) for i in range(400)))
+    assert [tuple(r) for r in load_json_exports(spark, str(tmp_path / "in"), str(tmp_path / "out")).collect()] == [("categories", 400, 400, 0)]
+    assert len(list((tmp_path / "out" / "categories").glob("part-*"))) >= 30
+
+
 def test_as_many_categories_as_asked_for(spark):
     for n in (1, 15, 30, 70):
         rows = generate_categories(spark, n).collect()
